@@ -64,24 +64,6 @@ def table_name_from_source(source: Column | str, default: str = "unknown") -> Co
     return F.when(found == "", F.lit(default)).otherwise(found)
 
 
-def percent_text(numerator: Column, denominator: Column, scale: int = 2) -> Column:
-    """``100 * n / d`` in exact decimals, rounded half-up, as text with ``%``.
-
-    NULL when the denominator is zero.
-    """
-    ratio = F.try_divide(numerator.cast("decimal(38,0)") * F.lit(100), denominator.cast("decimal(38,0)"))
-    return F.format_string(f"%.{scale}f%%", F.round(ratio, scale))
-
-
-def rounded_rate_percent(numerator: Column, denominator: Column) -> Column:
-    """``100 * round(n / d, 2)`` in exact decimals: whole percents, as profiling does.
-
-    NULL when the denominator is zero.
-    """
-    ratio = F.try_divide(numerator.cast("decimal(38,0)"), denominator.cast("decimal(38,0)"))
-    return (F.round(ratio, 2) * F.lit(100)).cast("decimal(10,2)")
-
-
 def hash_bucket_choice(key: Column | str, values: Sequence[str], salt: str) -> Column:
     """Pick one of ``values`` repeatably from a key.
 
