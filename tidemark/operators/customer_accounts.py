@@ -90,10 +90,9 @@ def stage_rows(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     Values keep commas, quotes and spaces as they are; there is no text hand-off
     that could shift columns. Returns ``(staged, rejected)``.
     """
-    extra = [c for c in cleaned.columns if c not in CLEANED_COLUMNS]
+    lead = [c for c in cleaned.columns if c not in CLEANED_COLUMNS[1:]]
     staged = cleaned.where(F.col("created_at").isNotNull()).select(
-        *extra,
-        *[c for c in ("snapshot_id",) if c in cleaned.columns],
+        *lead,
         F.col("customer_id").cast("bigint").alias("customer_id"),
         "gender",
         "state",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import cleaning, profiling
+from tidemark.plans import cleaning, profiling, sync
 
 JOBS = {
     # cleaning
@@ -33,4 +33,18 @@ JOBS = {
     "customers_by_account_type": profiling.customers_by_account_type,
     "conform_profile_types": profiling.conform_profile_types,
     "raw_profile_report": profiling.raw_profile_report,
+    # sync
+    "stage_clean_rows": sync.stage_clean_rows,
+    "missing_live_accounts": sync.missing_live_accounts,
+    "soft_delete_missing": sync.soft_delete_missing,
+    "upsert_snapshot_rows": sync.upsert_snapshot_rows,
+    "sync_snapshot_into_store": sync.sync_snapshot_into_store,
+    "store_change_feed": sync.store_change_feed,
+    "snapshot_change_feed": sync.snapshot_change_feed,
+    "derived_key_collisions": sync.derived_key_collisions,
+    "replay_snapshot_history": sync.replay_snapshot_history,
+    "sync_outcome_counts": sync.sync_outcome_counts,
+    "year_change_ghosts": sync.year_change_ghosts,
+    "customer_account_summary": sync.customer_account_summary,
+    "live_accounts_rollup": sync.live_accounts_rollup,
 }

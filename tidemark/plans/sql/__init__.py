@@ -3,7 +3,9 @@
 Each ``<job>.sql`` file computes the job's result directly over the raw tables,
 registered as views under their table names. Tests run both and compare. The
 placeholder ``/*US_STATES*/`` expands to a ``VALUES`` list of postal codes and
-canonical state names.
+canonical state names; ``/*CLEANED_ROWS*/``, ``/*STAGED_ROWS*/`` and
+``/*SYNCED_STORE*/`` expand to the text of the SQL computing those rows, so the
+later steps of the pipeline build on the earlier ones.
 """
 
 from __future__ import annotations
@@ -24,6 +26,16 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
+INCLUDES = {
+    "/*CLEANED_ROWS*/": "clean_customer_accounts",
+    "/*STAGED_ROWS*/": "stage_clean_rows",
+    "/*SYNCED_STORE*/": "sync_snapshot_into_store",
+}
+
+
 def load(name: str) -> str:
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for marker, included in INCLUDES.items():
+        if marker in text:
+            text = text.replace(marker, load(included))
     return text.replace(PLACEHOLDER, us_states_values())
