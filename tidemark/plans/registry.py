@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tidemark.plans import cleaning, profiling, sync
+from tidemark.plans import changes, cleaning, profiling, sync
+from tidemark.streaming import changes as change_streams
 
 JOBS = {
     # cleaning
@@ -47,4 +48,14 @@ JOBS = {
     "year_change_ghosts": sync.year_change_ghosts,
     "customer_account_summary": sync.customer_account_summary,
     "live_accounts_rollup": sync.live_accounts_rollup,
+    # change records
+    "late_change_records": changes.late_change_records,
+    "change_table_materialize": changes.change_table_materialize,
+    "approx_change_lag_quantiles": changes.approx_change_lag_quantiles,
+    "change_batches": change_streams.change_batches,
+    "change_counts_per_batch": change_streams.change_counts_per_batch,
+    "change_digest": change_streams.change_digest,
+    "daily_change_digest": change_streams.daily_change_digest,
+    "dedup_redelivered_changes": change_streams.dedup_redelivered_changes,
+    "watermarked_change_counts": change_streams.watermarked_change_counts,
 }
