@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import changes, cleaning, profiling, sync
+from tidemark.plans import approx, changes, cleaning, feed, profiling, snapshots, sync
 from tidemark.streaming import changes as change_streams
 
 JOBS = {
@@ -58,4 +58,26 @@ JOBS = {
     "daily_change_digest": change_streams.daily_change_digest,
     "dedup_redelivered_changes": change_streams.dedup_redelivered_changes,
     "watermarked_change_counts": change_streams.watermarked_change_counts,
+    # snapshot analytics
+    "account_lifecycle": snapshots.account_lifecycle,
+    "customer_attribute_history": snapshots.customer_attribute_history,
+    "state_migration_matrix": snapshots.state_migration_matrix,
+    "snapshot_diff_counts": snapshots.snapshot_diff_counts,
+    "quarantine_bad_accounts": snapshots.quarantine_bad_accounts,
+    "conflicting_customer_rows": snapshots.conflicting_customer_rows,
+    "shared_account_numbers": snapshots.shared_account_numbers,
+    "top_customers_by_accounts": snapshots.top_customers_by_accounts,
+    "account_age_histogram": snapshots.account_age_histogram,
+    "exact_duplicate_lines": snapshots.exact_duplicate_lines,
+    "customer_entity_clusters": snapshots.customer_entity_clusters,
+    # approximate statistics
+    "approx_customers_by_state": approx.approx_customers_by_state,
+    "heavy_hitter_owners": approx.heavy_hitter_owners,
+    "sampled_null_percent": approx.sampled_null_percent,
+    # person feed
+    "person_feed_flatten": feed.person_feed_flatten,
+    "person_feed_export": feed.person_feed_export,
+    "person_csv_export": feed.person_csv_export,
+    "feed_duplicate_persons": feed.feed_duplicate_persons,
+    "feed_customer_matching": feed.feed_customer_matching,
 }
