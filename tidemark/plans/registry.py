@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from tidemark.plans import approx, changes, cleaning, feed, profiling, snapshots, sync
+from tidemark.plans import approx, changes, cleaning, clusters, feed, layout, profiling, snapshots, sync
+from tidemark.streaming import alerts
 from tidemark.streaming import changes as change_streams
+from tidemark.streaming import ingest
 
 JOBS = {
     # cleaning
@@ -80,4 +82,12 @@ JOBS = {
     "person_csv_export": feed.person_csv_export,
     "feed_duplicate_persons": feed.feed_duplicate_persons,
     "feed_customer_matching": feed.feed_customer_matching,
+    # cluster status events
+    "cluster_lifecycle_durations": clusters.cluster_lifecycle_durations,
+    "clusters_left_waiting": clusters.clusters_left_waiting,
+    "cluster_failures_daily": clusters.cluster_failures_daily,
+    "cluster_state_alerts": alerts.cluster_state_alerts,
+    # layout and ingestion
+    "accounts_by_year_layout": layout.accounts_by_year_layout,
+    "snapshot_ingest_stream": ingest.snapshot_ingest_stream,
 }

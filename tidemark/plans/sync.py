@@ -171,6 +171,39 @@ def _applied_log(spark: SparkSession, state_dir: str) -> list[int]:
         return []
 
 
+def apply_snapshot(
+    spark: SparkSession, root: str, state_dir: str, current: DataFrame, snapshot_id: int, as_of: str
+) -> DataFrame:
+    """Sync one snapshot into ``current`` and record it under ``state_dir``.
+
+    Writes the merge (rows with outcomes), the new store version and the
+    change records, then logs the snapshot as applied. Every write replaces
+    its own folder, so repeating a step after a failure is harmless. Returns
+    the new store version.
+    """
+    cleaned, kept = _snapshot_inputs(spark, root, snapshot_id)
+    merged = M.merge_snapshot(current, kept, M.account_numbers(cleaned), as_of)
+    merge_path = f"{state_dir}/merges/snapshot_id={snapshot_id}"
+    merged.write.mode("overwrite").parquet(merge_path)
+    merged = spark.read.parquet(merge_path)
+    version = f"{state_dir}/store/v={snapshot_id}"
+    M.store_rows(merged).write.mode("overwrite").parquet(version)
+    M.merge_changes(merged).write.mode("overwrite").parquet(f"{state_dir}/changes/snapshot_id={snapshot_id}")
+    spark.createDataFrame([(snapshot_id, as_of)], "snapshot_id int, as_of string").write.mode("append").parquet(
+        f"{state_dir}/applied"
+    )
+    return spark.read.schema(STORE).parquet(version)
+
+
+def current_store(spark: SparkSession, root: str, state_dir: str) -> tuple[DataFrame, int | None]:
+    """The newest applied store version and its snapshot id (the initial store if none)."""
+    applied = _applied_log(spark, state_dir)
+    last = max(applied) if applied else None
+    if last is None:
+        return tables.account_store(spark, root), None
+    return spark.read.schema(STORE).parquet(f"{state_dir}/store/v={last}"), last
+
+
 def replay(
     spark: SparkSession,
     root: str,
@@ -184,26 +217,11 @@ def replay(
     restart). Returns the current store: the newest applied version.
     """
     use_utc(spark)
-    applied = _applied_log(spark, state_dir)
-    last = max(applied) if applied else None
-    current = (
-        spark.read.schema(STORE).parquet(f"{state_dir}/store/v={last}") if last is not None else tables.account_store(spark, root)
-    )
+    current, last = current_store(spark, root, state_dir)
     for snapshot_id, as_of in snapshot_dates(spark, root):
         if last is not None and snapshot_id <= last:
             continue
-        cleaned, kept = _snapshot_inputs(spark, root, snapshot_id)
-        merged = M.merge_snapshot(current, kept, M.account_numbers(cleaned), as_of)
-        merge_path = f"{state_dir}/merges/snapshot_id={snapshot_id}"
-        merged.write.mode("overwrite").parquet(merge_path)
-        merged = spark.read.parquet(merge_path)
-        version = f"{state_dir}/store/v={snapshot_id}"
-        M.store_rows(merged).write.mode("overwrite").parquet(version)
-        M.merge_changes(merged).write.mode("overwrite").parquet(f"{state_dir}/changes/snapshot_id={snapshot_id}")
-        spark.createDataFrame([(snapshot_id, as_of)], "snapshot_id int, as_of string").write.mode("append").parquet(
-            f"{state_dir}/applied"
-        )
-        current = spark.read.schema(STORE).parquet(version)
+        current = apply_snapshot(spark, root, state_dir, current, snapshot_id, as_of)
         last = snapshot_id
         if stop_after is not None and snapshot_id >= stop_after:
             break
