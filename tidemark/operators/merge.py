@@ -166,6 +166,6 @@ def diff_by_key(before: DataFrame, after: DataFrame, key: Sequence[str] = STORE_
 
 def apply_changes(before: DataFrame, changes: DataFrame, key: Sequence[str] = STORE_KEY) -> DataFrame:
     """Apply change records to a keyed table: the inverse of :func:`diff_by_key`."""
-    untouched = before.join(changes.select(*key), list(key), "left_anti")
+    untouched = before.join(changes.select(*key), list(key), "left_anti").select(*before.columns)
     upserts = changes.where(F.col("event_name") != "REMOVE").select("new_image.*")
     return untouched.unionByName(upserts.select(*before.columns))

@@ -58,5 +58,7 @@ def _ordinal_by_ranges(df: DataFrame, group: Sequence[str], order: Sequence[str]
     counts = ranged.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = local.join(offsets, ["_slice", *group], "inner")
+    l, o = local.alias("l"), offsets.alias("o")
+    cond = [F.col("l._slice") == F.col("o._slice")] + [F.col(f"l.{g}").eqNullSafe(F.col(f"o.{g}")) for g in group]
+    joined = l.join(o, cond, "inner").select("l.*", "o._offset")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_slice", "_local", "_offset")
