@@ -20,8 +20,13 @@ from pyspark.sql import types as T
 def table_stream(
     spark: SparkSession, root: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read table ``name`` of folder ``root`` (``<name>.parquet`` files) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read table ``name`` of folder ``root`` as a stream.
+
+    The table's files are ``<name>.parquet`` and later arrivals
+    ``<name>-<part>.parquet``; each new file is picked up once.
+    """
+    pattern = "{" + f"{name}.parquet,{name}-*.parquet" + "}"
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
