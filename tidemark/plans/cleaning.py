@@ -17,6 +17,7 @@ from tidemark.operators import customer_accounts as ca
 from tidemark.session import use_utc, work_dir
 from tidemark.sinks.files import create_table_as, ensure_database, save_table, write_csv
 from tidemark.sources import tables
+from tidemark.sources.files import STAGED_NULL
 
 ACCOUNT_FIELDS = ["customer_id", "account_number", "type_of_account", "created_at"]
 CUSTOMER_TEXT = ["first_name", "last_name", "gender", "state"]
@@ -42,7 +43,7 @@ def clean_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
     ensure_database(spark, database, location=f"{out}/warehouse")
     save_table(cleaned, f"{database}.customer_accounts", fmt="orc")
     result = spark.table(f"{database}.customer_accounts")
-    write_csv(result, f"{out}/processed", header=False)
+    write_csv(result, f"{out}/processed", header=False, null_value=STAGED_NULL)
     create_table_as(result, f"{database}.customer_accounts_copy")
     return result
 
