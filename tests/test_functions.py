@@ -159,3 +159,11 @@ def test_table_name_from_source(spark):
     ]
     got = [r[0] for r in one_col(spark, sources).select(table_name_from_source("v")).collect()]
     assert got == ["customer_account", "customer-archive", "unknown", "unknown"]
+
+
+def test_string_udf_sees_none_for_null(spark):
+    from tidemark.functions.udf import string_udf
+
+    shout = string_udf(lambda s: None if s is None else s.upper() + "!")
+    got = [r[0] for r in one_col(spark, ["a", None, ""]).select(shout("v")).collect()]
+    assert got == ["A!", None, "!"]
