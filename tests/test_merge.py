@@ -39,13 +39,13 @@ def frames(spark):
         ],
         STORE,
     )
-    present = staged.select("account_number").union(spark.createDataFrame([("A9",)], "account_number string"))
-    return target, staged, present
+    rejected = spark.createDataFrame([store_row("A9", None, created=None)], STORE)
+    return target, staged, staged.unionByName(rejected)
 
 
 def test_sync_cases(spark):
-    target, staged, present = frames(spark)
-    merged = M.merge_snapshot(target, M.one_per_key(staged), M.account_numbers(present), AS_OF)
+    target, _, snapshot = frames(spark)
+    merged = M.merge_snapshot(target, snapshot, AS_OF)
     got = {(r["account_number"], r["created_at_year"]): r for r in merged.collect()}
     outcome = {k: r["outcome"] for k, r in got.items()}
     assert outcome == {
@@ -70,6 +70,19 @@ def test_sync_cases(spark):
     assert got[("A8", 2022)]["customer_id"] == 4
 
 
+def test_upsert_only_and_soft_delete_only(spark):
+    target, _, snapshot = frames(spark)
+    upserted = {r["account_number"]: r for r in M.merge_snapshot(target, snapshot, AS_OF, soft_delete=False).collect()
+                if r["created_at_year"] == 2020}
+    assert upserted["A3"]["deleted_at"] is None and upserted["A2"]["state"] == "Texas"
+    deleted = {(r["account_number"], r["created_at_year"]): r for r in
+               M.merge_snapshot(target, snapshot, AS_OF, upsert=False).collect()}
+    assert deleted[("A3", 2020)]["deleted_at"] == AS_OF
+    assert deleted[("A2", 2020)]["state"] == "Ohio"
+    assert deleted[("A5", 2020)]["deleted_at"] == "2026-01-01"
+    assert ("A7", 2021) not in deleted
+
+
 def test_one_per_key_orders_nulls_last(spark):
     rows = spark.createDataFrame(
         [store_row("K", 2020, cid=None), store_row("K", 2020, cid=2), store_row("K", 2020, cid=1)], STORE
@@ -78,8 +91,8 @@ def test_one_per_key_orders_nulls_last(spark):
 
 
 def test_changes_match_diff_and_replay_back(spark):
-    target, staged, present = frames(spark)
-    merged = M.merge_snapshot(target, M.one_per_key(staged), M.account_numbers(present), AS_OF)
+    target, _, snapshot = frames(spark)
+    merged = M.merge_snapshot(target, snapshot, AS_OF)
     after = M.store_rows(merged)
     changes = M.merge_changes(merged)
     assert spark_rows(changes) == spark_rows(M.diff_by_key(target, after))
@@ -89,19 +102,18 @@ def test_changes_match_diff_and_replay_back(spark):
 
 
 def test_sync_is_idempotent(spark):
-    target, staged, present = frames(spark)
-    kept = M.one_per_key(staged)
-    once = M.store_rows(M.merge_snapshot(target, kept, M.account_numbers(present), AS_OF))
+    target, _, snapshot = frames(spark)
+    once = M.store_rows(M.merge_snapshot(target, snapshot, AS_OF))
     once = spark.createDataFrame(once.collect(), STORE)
-    twice = M.merge_snapshot(once, kept, M.account_numbers(present), "2026-03-08")
+    twice = M.merge_snapshot(once, snapshot, "2026-03-08")
     assert M.merge_changes(twice).count() == 0
     assert spark_rows(M.store_rows(twice)) == spark_rows(once)
 
 
 def test_empty_snapshot_soft_deletes_every_live_row(spark):
     target, _, _ = frames(spark)
-    empty = spark.createDataFrame([], "account_number string")
-    merged = M.merge_snapshot(target, None, empty, AS_OF)
+    empty = spark.createDataFrame([], STORE)
+    merged = M.merge_snapshot(target, empty, AS_OF)
     rows = {r["account_number"]: r["deleted_at"] for r in merged.collect()}
     assert rows["A4"] == "2026-01-01" and rows["A5"] == "2026-01-01"
     assert all(v == AS_OF for k, v in rows.items() if k not in ("A4", "A5"))

@@ -81,17 +81,19 @@ def clean_customer_accounts(
     return out.select(*lead, *rest)
 
 
-def stage_rows(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stage_rows(cleaned: DataFrame, keep_rejects: bool = False):
     """Project cleaned rows onto the store's nine typed columns.
 
     ``created_at`` becomes ISO-8601 UTC text with milliseconds and ``Z``,
     ``created_at_year`` a BIGINT and ``deleted_at`` NULL. Rows with a NULL
     ``created_at`` cannot form a key; they are returned separately as rejects.
     Values keep commas, quotes and spaces as they are; there is no text hand-off
-    that could shift columns. Returns ``(staged, rejected)``.
+    that could shift columns. Returns ``(staged, rejected)``, or with
+    ``keep_rejects`` one DataFrame of all rows in store columns where rejects
+    have a NULL ``created_at`` and ``created_at_year``.
     """
     lead = [c for c in cleaned.columns if c not in CLEANED_COLUMNS[1:]]
-    staged = cleaned.where(F.col("created_at").isNotNull()).select(
+    projected = cleaned.select(
         *lead,
         F.col("customer_id").cast("bigint").alias("customer_id"),
         "gender",
@@ -103,5 +105,8 @@ def stage_rows(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("created_at_year").cast("bigint").alias("created_at_year"),
         F.lit(None).cast("string").alias("deleted_at"),
     )
+    if keep_rejects:
+        return projected
+    staged = projected.where(F.col("created_at").isNotNull())
     rejected = cleaned.where(F.col("created_at").isNull())
     return staged, rejected

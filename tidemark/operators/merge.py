@@ -11,15 +11,16 @@ full snapshot:
 No row is physically removed. A store row whose account number reappears under
 another year is left as it is.
 
-Plan shape. Staged rows are first reduced to one per key with a ``max`` over a
-struct, which Spark pre-aggregates map-side, so a key shared by many rows (two
-same-year legacy accounts of a large customer) collapses before the shuffle.
-The snapshot's account numbers are reduced to distinct values the same way.
-Then the store, the kept rows and the account numbers are unioned and
-shuffled once by ``account_number``; a window flags account numbers present in
-the snapshot and a grouping by the full key, which reuses that partitioning,
-pairs each key's old and new row. Every group is bounded by the number of
-creation years of one account, so no group grows with the data.
+Plan shape. The snapshot's rows are first reduced to one per key with a
+``max`` over a struct, which Spark pre-aggregates map-side, so a key shared by
+many rows (two same-year legacy accounts of a large customer) collapses before
+the shuffle; rows that cannot be stored (no creation year) still leave one
+row per account number, which marks it present. Then the store and the
+reduced snapshot are unioned and shuffled once by ``account_number``; a window
+flags account numbers present in the snapshot and a grouping by the full key,
+which reuses that partitioning and sort, pairs each key's old and new row.
+Every group is bounded by the number of creation years of one account, so no
+group grows with the data.
 """
 
 from __future__ import annotations
@@ -68,46 +69,59 @@ def account_numbers(rows: DataFrame) -> DataFrame:
 
 def merge_snapshot(
     target: DataFrame,
-    kept: DataFrame | None,
-    present: DataFrame | None,
+    snapshot: DataFrame,
     as_of: str,
     soft_delete: bool = True,
+    upsert: bool = True,
 ) -> DataFrame:
-    """Merge ``kept`` rows (one per key) into ``target`` and report each key.
-
-    ``present`` lists the snapshot's account numbers; live target rows missing
-    from it are stamped with ``as_of`` when ``soft_delete`` is on. ``kept``
-    may be None for a soft delete alone. Returns one row per key of the result:
-    the nine store columns, ``old_image`` (the target row or NULL) and
-    ``outcome`` (inserted, updated, unchanged, revived, soft_deleted or
-    untouched).
+    """Merge one snapshot's staged rows into ``target`` and report each key.
+
+    ``snapshot`` holds the snapshot's rows in store columns, rejects included:
+    a row whose ``created_at_year`` is NULL cannot be stored but its account
+    number still counts as present. With ``soft_delete``, live target rows
+    whose account number the snapshot lacks are stamped with ``as_of``; with
+    ``upsert``, the best row per key (see :func:`one_per_key`) replaces or
+    adds the store row. Returns one row per key of the result: the nine store
+    columns, ``old_image`` (the target row or NULL) and ``outcome``
+    (inserted, updated, unchanged, revived, soft_deleted or untouched).
     """
-    t = target.select(*STORE_COLUMNS, F.lit("T").alias("_src"))
-    parts = [t]
-    if kept is not None:
-        new = kept.select(*STORE_COLUMNS).withColumn("deleted_at", F.lit(None).cast("string"))
-        parts.append(new.withColumn("_src", F.lit("S")))
-    if soft_delete and present is not None:
-        p = present.select("account_number")
-        for c in STORE_COLUMNS:
-            if c != "account_number":
-                p = p.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
-        parts.append(p.select(*STORE_COLUMNS, F.lit("P").alias("_src")))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-
-    by_account = Window.partitionBy("account_number")
-    is_present = F.when(F.col("_src") == "P", F.lit(1)).otherwise(F.lit(0))
-    flagged = union.withColumn("_present", F.max(is_present).over(by_account))
-    rows = flagged.where(F.col("_src") != "P")
-    paired = rows.groupBy(*STORE_KEY).agg(
-        F.max(F.when(F.col("_src") == "T", row_struct())).alias("old"),
-        F.max(F.when(F.col("_src") == "S", row_struct())).alias("new"),
+    rest = [c for c in STORE_COLUMNS if c not in STORE_KEY and c not in KEEP_ORDER and c != "deleted_at"]
+    packed = F.struct(*[F.col(c) for c in KEEP_ORDER], *[F.col(c) for c in rest])
+    full_key = F.col("created_at_year").isNotNull()
+    # One row per (account number, year) of the snapshot, combined map-side.
+    groups = snapshot.where(F.col("account_number").isNotNull()).groupBy(*STORE_KEY).agg(
+        F.max(F.when(full_key, packed)).alias("_best")
+    )
+    best = F.struct(
+        *[
+            F.lit(None).cast("string").alias(c) if c == "deleted_at"
+            else F.col(c) if c in STORE_KEY
+            else F.col(f"_best.{c}").alias(c)
+            for c in STORE_COLUMNS
+        ]
+    )
+    new_rows = groups.select(*STORE_KEY, F.lit("S").alias("_src"), F.when(F.col("_best").isNotNull(), best).alias("_row"))
+    old_rows = target.select(*STORE_KEY, F.lit("T").alias("_src"), row_struct().alias("_row"))
+    union = old_rows.unionByName(new_rows)
+
+    # One shuffle by account number; ordering the window by year as well lets
+    # the pairing aggregate below reuse its sort.
+    by_account = (
+        Window.partitionBy("account_number")
+        .orderBy("created_at_year")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    is_new = F.col("_src") == "S"
+    flagged = union.withColumn("_present", F.max(is_new.cast("int")).over(by_account))
+    paired = flagged.where(full_key).groupBy(*STORE_KEY).agg(
+        F.max(F.when(F.col("_src") == "T", F.col("_row"))).alias("old"),
+        F.max(F.when(is_new, F.col("_row"))).alias("new"),
         F.max("_present").alias("present"),
     )
+    if not upsert:
+        paired = paired.withColumn("new", F.lit(None).cast(old_rows.schema["_row"].dataType))
     old_live = F.col("old").isNotNull() & F.col("old.deleted_at").isNull()
-    missing = old_live & (F.col("present") == 0) if (soft_delete and present is not None) else F.lit(False)
+    missing = old_live & (F.col("present") == 0) if soft_delete else F.lit(False)
     stamped_old = F.col("old").withField("deleted_at", F.lit(as_of))
     result = F.when(F.col("new").isNotNull(), F.col("new")).when(missing, stamped_old).otherwise(F.col("old"))
     outcome = (
@@ -118,7 +132,9 @@ def merge_snapshot(
         .when(missing, F.lit(SOFT_DELETED))
         .otherwise(F.lit(UNTOUCHED))
     )
-    out = paired.select(result.alias("_row"), F.col("old").alias("old_image"), outcome.alias("outcome"))
+    out = paired.where(F.col("old").isNotNull() | F.col("new").isNotNull()).select(
+        result.alias("_row"), F.col("old").alias("old_image"), outcome.alias("outcome")
+    )
     return out.select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS], "old_image", "outcome")
 
 

@@ -49,11 +49,10 @@ def _as_of(spark: SparkSession, root: str, snapshot_id: int) -> str:
     raise ValueError(f"no manifest for snapshot {snapshot_id}")
 
 
-def _snapshot_inputs(spark: SparkSession, root: str, snapshot_id: int):
+def snapshot_rows(spark: SparkSession, root: str, snapshot_id: int) -> DataFrame:
+    """One snapshot's cleaned rows in store columns, rejects included (NULL year)."""
     cleaned = cleaned_rows(spark, root).where(F.col("snapshot_id") == snapshot_id)
-    staged, _ = stage_rows(cleaned)
-    kept = M.one_per_key(staged.drop("snapshot_id"))
-    return cleaned, kept
+    return stage_rows(cleaned, keep_rejects=True).drop("snapshot_id")
 
 
 def stage_clean_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -80,26 +79,21 @@ def missing_live_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def soft_delete_missing(spark: SparkSession, root: str) -> DataFrame:
     """The store with live rows missing from snapshot 1 stamped with its date."""
-    use_utc(spark)
-    cleaned = cleaned_rows(spark, root).where(F.col("snapshot_id") == FIRST_SNAPSHOT)
-    merged = M.merge_snapshot(
-        tables.account_store(spark, root), None, M.account_numbers(cleaned), _as_of(spark, root, FIRST_SNAPSHOT)
-    )
+    rows = snapshot_rows(spark, root, FIRST_SNAPSHOT)
+    merged = M.merge_snapshot(tables.account_store(spark, root), rows, _as_of(spark, root, FIRST_SNAPSHOT), upsert=False)
     return M.store_rows(merged)
 
 
 def upsert_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
     """The store with snapshot 1's staged rows inserted or replacing rows by key."""
-    _, kept = _snapshot_inputs(spark, root, FIRST_SNAPSHOT)
-    merged = M.merge_snapshot(tables.account_store(spark, root), kept, None, "", soft_delete=False)
+    rows = snapshot_rows(spark, root, FIRST_SNAPSHOT)
+    merged = M.merge_snapshot(tables.account_store(spark, root), rows, "", soft_delete=False)
     return M.store_rows(merged)
 
 
 def _sync_first(spark: SparkSession, root: str) -> DataFrame:
-    cleaned, kept = _snapshot_inputs(spark, root, FIRST_SNAPSHOT)
-    return M.merge_snapshot(
-        tables.account_store(spark, root), kept, M.account_numbers(cleaned), _as_of(spark, root, FIRST_SNAPSHOT)
-    )
+    rows = snapshot_rows(spark, root, FIRST_SNAPSHOT)
+    return M.merge_snapshot(tables.account_store(spark, root), rows, _as_of(spark, root, FIRST_SNAPSHOT))
 
 
 def sync_snapshot_into_store(spark: SparkSession, root: str) -> DataFrame:
@@ -181,8 +175,7 @@ def apply_snapshot(
     its own folder, so repeating a step after a failure is harmless. Returns
     the new store version.
     """
-    cleaned, kept = _snapshot_inputs(spark, root, snapshot_id)
-    merged = M.merge_snapshot(current, kept, M.account_numbers(cleaned), as_of)
+    merged = M.merge_snapshot(current, snapshot_rows(spark, root, snapshot_id), as_of)
     merge_path = f"{state_dir}/merges/snapshot_id={snapshot_id}"
     merged.write.mode("overwrite").parquet(merge_path)
     merged = spark.read.parquet(merge_path)
