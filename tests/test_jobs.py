@@ -174,3 +174,41 @@ def test_replay_reports_are_consistent(spark, sf001):
 def test_every_sql_file_is_loadable():
     for name in reference_sql.available():
         assert "/*" not in reference_sql.load(name).replace("/*US_STATES*/", "")
+
+
+def test_feed_matching_finds_variants_and_prefers_close_small_ids(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tidemark.sources.tables import TABLE_SCHEMAS
+
+    root = tmp_path / "feed"
+    root.mkdir()
+    # made-up people: spelling, accent, case and state-code variants of customers
+    customers = [
+        (1, 10, "Anna", "Kowalski", "female", "TX"),
+        (1, 11, "Anna", "Kowalski", "female", "Texas"),
+        (1, 12, "Jon", "Miller", "male", "OHIO"),
+        (1, 13, "Zed", "Quorn", "male", "Iowa"),
+    ]
+    spark.createDataFrame(customers, TABLE_SCHEMAS["customer_snapshots"]).write.parquet(str(root / "customer_snapshots.parquet"))
+
+    def person(uuid, first, last, state):
+        return {
+            "gender": "x", "name": {"title": "Mx", "first": first, "last": last},
+            "location": {"street": {"number": 1, "name": "A"}, "city": "c", "state": state, "postcode": "1"},
+            "email": "e", "login": {"uuid": uuid, "username": "u"}, "registered": {"date": "2020-01-01", "age": 1},
+            "nat": "US",
+        }
+
+    pages = [{"fetch_id": 1, "results": [
+        person("u1", "Ánna", "KOWALSKI", "texas"),
+        person("u2", "John", "Miler", "Ohio"),
+        person("u3", "Zed", "Quorn", "Utah"),
+        person("u4", "Zed", "Quorn", "nowhere"),
+    ]}]
+    pq.write_table(pa.Table.from_pylist(pages), str(root / "person_feed.parquet"))
+    got = {r["uuid"]: r for r in feed.feed_customer_matching(spark, str(root)).collect()}
+    assert got["u1"]["customer_id"] == 10 and got["u1"]["exact"] is True
+    assert got["u2"]["customer_id"] == 12 and got["u2"]["name_distance"] == 2
+    assert got["u3"]["customer_id"] is None and got["u4"]["customer_id"] is None
