@@ -2,7 +2,8 @@
 and the ordered replay of every snapshot into the account store.
 
 The replay keeps its state in a folder: one store version per applied
-snapshot (``store/v=<n>``), the change records of each sync
+snapshot (``store/snapshot_id=<n>``: the store rows with each key's outcome
+and previous row), the change records of each sync
 (``changes/snapshot_id=<n>``) and a log of applied snapshots (``applied``).
 A version is written before its log entry, so a run stopped at any point and
 restarted resumes after the last logged snapshot; re-applying a snapshot whose
@@ -103,8 +104,9 @@ def sync_snapshot_into_store(spark: SparkSession, root: str) -> DataFrame:
     """
     merged = _sync_first(spark, root)
     out = work_dir(spark, "sync_snapshot_into_store")
-    M.store_rows(merged).write.mode("overwrite").parquet(f"{out}/store/v={FIRST_SNAPSHOT}")
-    return spark.read.schema(STORE).parquet(f"{out}/store/v={FIRST_SNAPSHOT}")
+    version = store_version_path(out, FIRST_SNAPSHOT)
+    M.store_rows(merged).write.mode("overwrite").parquet(version)
+    return spark.read.schema(STORE).parquet(version)
 
 
 def store_change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -170,22 +172,24 @@ def apply_snapshot(
 ) -> DataFrame:
     """Sync one snapshot into ``current`` and record it under ``state_dir``.
 
-    Writes the merge (rows with outcomes), the new store version and the
-    change records, then logs the snapshot as applied. Every write replaces
-    its own folder, so repeating a step after a failure is harmless. Returns
-    the new store version.
+    Writes the new store version (store rows with each key's outcome and
+    previous row) and the change records, then logs the snapshot as applied.
+    Every write replaces its own folder, so repeating a step after a failure
+    is harmless. Returns the new store version's rows.
     """
     merged = M.merge_snapshot(current, snapshot_rows(spark, root, snapshot_id), as_of)
-    merge_path = f"{state_dir}/merges/snapshot_id={snapshot_id}"
-    merged.write.mode("overwrite").parquet(merge_path)
-    merged = spark.read.parquet(merge_path)
-    version = f"{state_dir}/store/v={snapshot_id}"
-    M.store_rows(merged).write.mode("overwrite").parquet(version)
+    version = store_version_path(state_dir, snapshot_id)
+    merged.write.mode("overwrite").parquet(version)
+    merged = spark.read.parquet(version)
     M.merge_changes(merged).write.mode("overwrite").parquet(f"{state_dir}/changes/snapshot_id={snapshot_id}")
     spark.createDataFrame([(snapshot_id, as_of)], "snapshot_id int, as_of string").write.mode("append").parquet(
         f"{state_dir}/applied"
     )
-    return spark.read.schema(STORE).parquet(version)
+    return M.store_rows(merged)
+
+
+def store_version_path(state_dir: str, snapshot_id: int) -> str:
+    return f"{state_dir}/store/snapshot_id={snapshot_id}"
 
 
 def current_store(spark: SparkSession, root: str, state_dir: str) -> tuple[DataFrame, int | None]:
@@ -194,7 +198,7 @@ def current_store(spark: SparkSession, root: str, state_dir: str) -> tuple[DataF
     last = max(applied) if applied else None
     if last is None:
         return tables.account_store(spark, root), None
-    return spark.read.schema(STORE).parquet(f"{state_dir}/store/v={last}"), last
+    return spark.read.parquet(store_version_path(state_dir, last)).select(*STORE_COLUMNS), last
 
 
 def replay(
@@ -231,7 +235,7 @@ def sync_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     state = work_dir(spark, "sync_outcome_counts")
     replay(spark, root, state)
-    merges = spark.read.parquet(f"{state}/merges")
+    merges = spark.read.parquet(f"{state}/store")
     outcomes = merges.groupBy("snapshot_id").agg(
         *[F.count_if(F.col("outcome") == o).alias(o) for o in (M.INSERTED, M.UPDATED, M.UNCHANGED, M.REVIVED, M.SOFT_DELETED)],
         F.count(F.lit(1)).alias("store_rows"),
