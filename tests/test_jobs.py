@@ -1,4 +1,4 @@
-"""Jobs without exact reference SQL, checked by brute force, bounds or laws."""
+"""Jobs without exact DuckDB SQL, checked by brute force, bounds or laws."""
 
 import csv
 import glob
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import duck, spark_rows
 from tidemark.functions.states import canonical_state
 from tidemark.plans import approx, changes, feed, layout, profiling, snapshots, sync
-from tidemark.plans import sql as reference_sql
+from tidemark.plans import sql as duck_sql
 from tidemark.sources import tables
 
 
@@ -33,7 +33,7 @@ def test_approx_customers_by_state_within_bounds(spark, sf01):
         assert abs(got[k] - n) <= allowed, (k, got[k], n)
 
 
-def test_heavy_hitters_meet_the_contract(spark, sf01):
+def test_heavy_hitters_meet_their_bounds(spark, sf01):
     got = {(r[0], r[1]): r[2] for r in approx.heavy_hitter_owners(spark, sf01).collect()}
     accounts = tables.account_snapshots(spark, sf01).where(F.col("customer_id").isNotNull())
     n = {r[0]: r[1] for r in accounts.groupBy("snapshot_id").count().collect()}
@@ -172,8 +172,8 @@ def test_replay_reports_are_consistent(spark, sf001):
 
 
 def test_every_sql_file_is_loadable():
-    for name in reference_sql.available():
-        assert "/*" not in reference_sql.load(name).replace("/*US_STATES*/", "")
+    for name in duck_sql.available():
+        assert "/*" not in duck_sql.load(name).replace("/*US_STATES*/", "")
 
 
 def test_feed_matching_finds_variants_and_prefers_close_small_ids(spark, tmp_path):
@@ -212,3 +212,19 @@ def test_feed_matching_finds_variants_and_prefers_close_small_ids(spark, tmp_pat
     assert got["u1"]["customer_id"] == 10 and got["u1"]["exact"] is True
     assert got["u2"]["customer_id"] == 12 and got["u2"]["name_distance"] == 2
     assert got["u3"]["customer_id"] is None and got["u4"]["customer_id"] is None
+
+
+def test_audits_agree_with_outcome_counts(spark, sf001):
+    from tidemark.plans import audits
+
+    counts = {r["snapshot_id"]: r for r in sync.sync_outcome_counts(spark, sf001).collect()}
+    for r in audits.snapshot_sync_digest(spark, sf001).collect():
+        c = counts[r["snapshot_id"]]
+        assert r["inserts"] == c["inserted"] and r["removes"] == 0
+        assert r["modifies"] == c["updated"] + c["revived"] + c["soft_deleted"]
+    report = {r["snapshot_id"]: r for r in audits.store_integrity_report(spark, sf001).collect()}
+    assert sorted(report) == [0, 1, 2, 3]
+    for sid, r in report.items():
+        assert r["duplicate_keys"] == 0 and r["null_key_rows"] == 0 and r["lost_keys"] == 0 and r["restamped_rows"] == 0
+        if sid:
+            assert r["n_rows"] == counts[sid]["store_rows"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import approx, changes, cleaning, clusters, feed, layout, profiling, snapshots, sync
+from tidemark.plans import approx, audits, changes, cleaning, clusters, feed, layout, profiling, snapshots, sync
 from tidemark.streaming import alerts
 from tidemark.streaming import changes as change_streams
 from tidemark.streaming import ingest
@@ -90,4 +90,8 @@ JOBS = {
     # layout and ingestion
     "accounts_by_year_layout": layout.accounts_by_year_layout,
     "snapshot_ingest_stream": ingest.snapshot_ingest_stream,
+    # audits
+    "snapshot_sync_digest": audits.snapshot_sync_digest,
+    "store_integrity_report": audits.store_integrity_report,
+    "reconcile_store_with_changes": audits.reconcile_store_with_changes,
 }

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""DuckDB SQL stating what several jobs return.
 
 Each ``<job>.sql`` file computes the job's result directly over the raw tables,
 registered as views under their table names. Tests run both and compare. The
