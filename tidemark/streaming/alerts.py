@@ -28,9 +28,19 @@ ALERT_PATTERN = {
 ALERT_SCHEMA = "event_id string, event_time timestamp, cluster_id string, cluster_name string, state string, message string"
 
 
-def alerts(events: DataFrame) -> DataFrame:
-    """Matching events as alert rows (works on batch and streaming input)."""
-    matched = events.where(matches_pattern(ALERT_PATTERN)).dropDuplicates(["event_id"])
+def alerts(events: DataFrame, dedup_within: str | None = None) -> DataFrame:
+    """Matching events as alert rows (works on batch and streaming input).
+
+    On a stream, de-duplication keeps every alerted event id in the state
+    store. ``dedup_within`` (such as ``"2 days"``) bounds that state with an
+    event-time watermark: repeats arriving later than that after the event
+    are no longer recognised.
+    """
+    matched = events.where(matches_pattern(ALERT_PATTERN))
+    if dedup_within is not None:
+        matched = matched.withWatermark("event_time", dedup_within).dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        matched = matched.dropDuplicates(["event_id"])
     return matched.select(
         "event_id",
         "event_time",
@@ -41,11 +51,11 @@ def alerts(events: DataFrame) -> DataFrame:
     )
 
 
-def run_cluster_state_alerts(spark: SparkSession, root: str, state: str) -> DataFrame:
+def run_cluster_state_alerts(spark: SparkSession, root: str, state: str, dedup_within: str | None = None) -> DataFrame:
     """Stream status events of ``root`` into the alert outbox under ``state``."""
     use_utc(spark)
     stream = table_stream(spark, root, "cluster_status_events", CLUSTER_STATUS_EVENTS)
-    land(alerts(stream), f"{state}/outbox", f"{state}/checkpoints/alerts")
+    land(alerts(stream, dedup_within), f"{state}/outbox", f"{state}/checkpoints/alerts")
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{state}/outbox")
 
 

@@ -17,6 +17,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +60,15 @@ def change_counts_per_batch(spark: SparkSession, root: str) -> DataFrame:
 DIGEST_COLUMNS = ["window_start", "chunk", "table_name", "inserts", "removes", "modifies", "message"]
 
 
-def _emit_closed_windows(spark: SparkSession, state: str, seq: int, lateness_seconds: int | None) -> None:
+def _emit_closed_windows(spark: SparkSession, state: str, seq: int, mark) -> None:
     """Append digests of windows not emitted yet and closed by the watermark.
 
-    Outbox folders are ordered by ``seq``: micro-batch ``b`` writes ``2b`` and
-    the end-of-input flush after batch ``b`` writes ``2b + 1``, so a flush and
-    the next run's first micro-batch never share a folder.
+    ``mark`` is the newest change time seen minus the allowed lateness (None
+    closes every window, at the end of the available input). Outbox folders
+    are ordered by ``seq``: micro-batch ``b`` writes ``2b`` and the
+    end-of-input flush after batch ``b`` writes ``2b + 1``, so a flush and the
+    next run's first micro-batch never share a folder. Only landed records of
+    windows not yet emitted are read (a filter pushed into the scan).
     """
     landed = spark.read.schema(CHANGE_RECORDS).parquet(f"{state}/landing")
     emitted = earlier_batches(spark, f"{state}/outbox", seq, "seq")
@@ -72,30 +77,40 @@ def _emit_closed_windows(spark: SparkSession, state: str, seq: int, lateness_sec
         through = emitted.agg(F.max("window_start")).first()[0]
         if through is not None:
             open_rows = landed.where(F.col("approx_created_at") >= F.lit(through) + F.expr("INTERVAL 1 MINUTE"))
+    if mark is not None:
+        open_rows = open_rows.where(F.col("approx_created_at") < F.date_trunc("minute", F.lit(mark)))
     batched = C.cut_into_batches(C.with_table_name(open_rows))
-    if lateness_seconds is not None:
-        mark = landed.agg(F.max("approx_created_at")).first()[0]
-        if mark is None:
-            return
-        closed_before = F.lit(mark) - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS") - F.expr("INTERVAL 1 MINUTE")
-        batched = batched.where(F.col("window_start") <= closed_before)
     write_batch(C.digest(batched).select(*DIGEST_COLUMNS), f"{state}/outbox", seq, "seq")
 
 
+def _advance_mark(spark: SparkSession, state: str, batch: DataFrame, batch_id: int):
+    """Newest change time seen through ``batch_id``, kept per batch in ``marks``."""
+    newest = batch.agg(F.max("approx_created_at")).first()[0]
+    earlier = earlier_batches(spark, f"{state}/marks", batch_id)
+    before = earlier.agg(F.max("newest")).first()[0] if earlier is not None else None
+    candidates = [t for t in (newest, before) if t is not None]
+    current = max(candidates) if candidates else None
+    write_batch(spark.createDataFrame([(current,)], "newest timestamp"), f"{state}/marks", batch_id)
+    return current
+
+
 def run_change_digest(spark: SparkSession, root: str, state: str, lateness_seconds: int = 3600) -> DataFrame:
     """Stream change records, publish digests of closed batches to the outbox.
 
-    Each micro-batch lands its records, then appends digests of windows older
-    than the newest change time minus ``lateness_seconds``; when the available
-    input is consumed, the remaining windows are closed too. A restart resumes
-    from the checkpoint and neither repeats nor skips a published batch.
-    Returns the outbox.
+    Each micro-batch lands its records and advances the newest change time
+    seen; digests of minutes older than that time minus ``lateness_seconds``
+    are appended to the outbox. When the available input is consumed, the
+    remaining windows are closed too. A restart resumes from the checkpoint
+    and neither repeats nor skips a published batch. Returns the outbox.
     """
     use_utc(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{state}/landing", batch_id)
-        _emit_closed_windows(spark, state, 2 * batch_id, lateness_seconds)
+        newest = _advance_mark(spark, state, batch, batch_id)
+        if newest is not None:
+            mark = newest - dt.timedelta(seconds=lateness_seconds)
+            _emit_closed_windows(spark, state, 2 * batch_id, mark)
 
     stream = table_stream(spark, root, TABLE, CHANGE_RECORDS)
     for_each_batch(stream, f"{state}/checkpoints/digest", on_batch)
