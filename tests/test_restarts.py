@@ -158,3 +158,10 @@ def test_ingest_refuses_a_snapshot_without_accounts(spark, sf001, tmp_path):
     after = ingest.run_snapshot_ingest(spark, folder, state)
     assert spark_rows(after) == spark_rows(before)
     assert os.path.isdir(os.path.join(state, "refused", "snapshot_id=4"))
+
+
+def test_one_plan_history_equals_the_step_by_step_replay(spark, data_dir, tmp_path):
+    for folder in ("sf0.001", "odd", "sf0.01"):
+        root = os.path.join(data_dir, folder)
+        stepwise = sync.replay(spark, root, str(tmp_path / folder))
+        assert spark_rows(sync.final_store(spark, root)) == spark_rows(stepwise), folder

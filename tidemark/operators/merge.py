@@ -25,7 +25,7 @@ group grows with the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -185,3 +185,65 @@ def apply_changes(before: DataFrame, changes: DataFrame, key: Sequence[str] = ST
     untouched = before.join(changes.select(*key), list(key), "left_anti").select(*before.columns)
     upserts = changes.where(F.col("event_name") != "REMOVE").select("new_image.*")
     return untouched.unionByName(upserts.select(*before.columns))
+
+
+def merge_history(target: DataFrame, snapshots: DataFrame, as_of: Mapping[int, str]) -> DataFrame:
+    """The store after merging every snapshot in ``as_of`` in id order, in one plan.
+
+    ``snapshots`` holds the rows of all snapshots in store columns plus
+    ``snapshot_id`` (rejects with a NULL year). The result equals applying
+    :func:`merge_snapshot` once per snapshot, without materialising the
+    versions in between: for each key the newest snapshot holding it gives
+    the row (or, if none, the target row); that row stays live unless a later
+    snapshot lacks its account number, in which case the first such snapshot's
+    date stamps it. A key's history needs only the snapshot ids holding its
+    account, a set no larger than the number of snapshots, gathered in the
+    same single shuffle by account number as a one-snapshot merge.
+    """
+    ids = sorted(as_of)
+    rest = [c for c in STORE_COLUMNS if c not in STORE_KEY and c not in KEEP_ORDER and c != "deleted_at"]
+    packed = F.struct(*[F.col(c) for c in KEEP_ORDER], *[F.col(c) for c in rest])
+    full_key = F.col("created_at_year").isNotNull()
+    groups = (
+        snapshots.where(F.col("account_number").isNotNull() & F.col("snapshot_id").isin(ids))
+        .groupBy("snapshot_id", *STORE_KEY)
+        .agg(F.max(F.when(full_key, packed)).alias("_best"))
+    )
+    best = F.struct(
+        *[
+            F.lit(None).cast("string").alias(c) if c == "deleted_at"
+            else F.col(c) if c in STORE_KEY
+            else F.col(f"_best.{c}").alias(c)
+            for c in STORE_COLUMNS
+        ]
+    )
+    new_rows = groups.select(
+        *STORE_KEY,
+        F.lit("S").alias("_src"),
+        F.col("snapshot_id").cast("int").alias("_n"),
+        F.when(F.col("_best").isNotNull(), best).alias("_row"),
+    )
+    old_rows = target.select(*STORE_KEY, F.lit("T").alias("_src"), F.lit(None).cast("int").alias("_n"), row_struct().alias("_row"))
+    by_account = (
+        Window.partitionBy("account_number")
+        .orderBy("created_at_year")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    flagged = old_rows.unionByName(new_rows).withColumn("_present", F.collect_set("_n").over(by_account))
+    is_new = (F.col("_src") == "S") & F.col("_row").isNotNull()
+    paired = flagged.where(full_key).groupBy(*STORE_KEY).agg(
+        F.max(F.when(F.col("_src") == "T", F.col("_row"))).alias("old"),
+        F.max(F.when(is_new, F.struct(F.col("_n").alias("n"), F.col("_row").alias("row")))).alias("latest"),
+        F.max("_present").alias("present"),
+    )
+    base = F.coalesce(F.col("latest.row"), F.col("old"))
+    after = F.coalesce(F.col("latest.n"), F.lit(0))
+    snapshot_ids = F.array(*[F.lit(int(n)) for n in ids])
+    missing_later = F.filter(snapshot_ids, lambda n: (n > after) & ~F.array_contains(F.col("present"), n))
+    first_missing = F.array_min(missing_later)
+    dates = F.create_map(*[x for n in ids for x in (F.lit(int(n)), F.lit(as_of[n]))])
+    deleted = F.when(base.getField("deleted_at").isNull() & first_missing.isNotNull(), F.element_at(dates, first_missing)).otherwise(
+        base.getField("deleted_at")
+    )
+    final = paired.where(base.isNotNull()).select(base.withField("deleted_at", deleted).alias("_row"))
+    return final.select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS])

@@ -225,6 +225,17 @@ def replay(
     return current
 
 
+def final_store(spark: SparkSession, root: str) -> DataFrame:
+    """The store after every snapshot, computed in one plan without versions.
+
+    Equal to :func:`replay`'s result; used by reports that need only the end
+    state, so they read each raw table once instead of once per snapshot.
+    """
+    use_utc(spark)
+    rows = stage_rows(cleaned_rows(spark, root), keep_rejects=True)
+    return M.merge_history(tables.account_store(spark, root), rows, dict(snapshot_dates(spark, root)))
+
+
 def replay_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """The store after syncing snapshots 1, 2 and 3 in order (fresh state folder)."""
     return replay(spark, root, work_dir(spark, "replay_snapshot_history"))
@@ -259,7 +270,7 @@ def sync_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def year_change_ghosts(spark: SparkSession, root: str) -> DataFrame:
     """Live store rows whose account number is also live under another year."""
-    store = replay_snapshot_history(spark, root)
+    store = final_store(spark, root)
     live = store.where(F.col("deleted_at").isNull())
     w = Window.partitionBy("account_number")
     years = live.withColumn("_lo", F.min("created_at_year").over(w)).withColumn("_hi", F.max("created_at_year").over(w))
@@ -268,7 +279,7 @@ def year_change_ghosts(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_account_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per customer in the synced store: live and deleted counts, live types, years."""
-    store = replay_snapshot_history(spark, root)
+    store = final_store(spark, root)
     live = F.col("deleted_at").isNull()
     return store.groupBy("customer_id").agg(
         F.count_if(live).alias("live_accounts"),
@@ -281,7 +292,7 @@ def customer_account_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def live_accounts_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Live accounts by state and type, with state subtotals and a grand total."""
-    store = replay_snapshot_history(spark, root)
+    store = final_store(spark, root)
     live = store.where(F.col("deleted_at").isNull())
     r = live.rollup("state", "type_of_account").agg(
         F.count(F.lit(1)).alias("n_accounts"),
