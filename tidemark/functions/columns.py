@@ -93,8 +93,3 @@ def pretty_bytes(nbytes: Column | str) -> Column:
     for value, unit in reversed(branches[:-1]):
         expr = F.when(value < 10240, F.concat(value.cast("long").cast("string"), F.lit(" " + unit))).otherwise(expr)
     return F.when(b < 10240, F.concat(b.cast("long").cast("string"), F.lit(" bytes"))).otherwise(expr)
-
-
-def null_safe_row_hash(*cols: Column | str) -> Column:
-    """A 64-bit hash over several columns, NULL-aware; used to group equal rows."""
-    return F.xxhash64(*[_c(c) for c in cols])
