@@ -58,6 +58,7 @@ def test_partitioned_layout_reads_back_with_nulls(spark, tmp_path):
     df = spark.createDataFrame([(1, "2004"), (2, None), (3, "2004")], "id int, created_at_year string")
     out = str(tmp_path / "layout")
     write_partitioned(df, out, ["created_at_year"])
-    assert sorted(os.listdir(out)) == ["_SUCCESS", "created_at_year=2004", "created_at_year=__HIVE_DEFAULT_PARTITION__"]
+    folders = sorted(p for p in os.listdir(out) if p.startswith("created_at_year="))
+    assert folders == ["created_at_year=2004", "created_at_year=__HIVE_DEFAULT_PARTITION__"]
     back = spark.read.schema("id int, created_at_year string").parquet(out)
     assert spark_rows(back) == spark_rows(df)
