@@ -228,3 +228,24 @@ def test_audits_agree_with_outcome_counts(spark, sf001):
         assert r["duplicate_keys"] == 0 and r["null_key_rows"] == 0 and r["lost_keys"] == 0 and r["restamped_rows"] == 0
         if sid:
             assert r["n_rows"] == counts[sid]["store_rows"]
+
+
+def test_null_percent_for_a_snapshot_missing_from_one_table(spark, tmp_path):
+    from tidemark.sources.tables import TABLE_SCHEMAS
+
+    root = tmp_path / "partial"
+    root.mkdir()
+    # made-up rows: snapshot 2 has accounts but no customers
+    spark.createDataFrame([(1, 1, None, "b", "m", "Ohio")], TABLE_SCHEMAS["customer_snapshots"]).write.parquet(
+        str(root / "customer_snapshots.parquet"))
+    spark.createDataFrame([(1, 1, "x", None, None), (2, 1, None, "saving", None)], TABLE_SCHEMAS["account_snapshots"]).write.parquet(
+        str(root / "account_snapshots.parquet"))
+    got = {(r[0], r[1], r[2]): r[3] for r in profiling.null_percent(spark, str(root)).collect()}
+    assert got[(1, "customers", "first_name")] == "100.00%"
+    assert got[(2, "customers", "state")] is None
+    assert got[(2, "accounts", "account_number")] == "100.00%"
+    assert got[(1, "accounts", "type_of_account")] == "100.00%"
+    assert len(got) == 12
+    from tests.helpers import assert_same
+
+    assert_same(profiling.null_percent(spark, str(root)), duck(str(root)), duck_sql.load("null_percent"))
