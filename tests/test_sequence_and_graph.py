@@ -92,3 +92,13 @@ def test_entity_clusters_at_small_scale(spark, sf001):
     for c in want.values():
         sizes[c] = sizes.get(c, 0) + 1
     assert all(r["cluster_size"] == sizes[r["cluster_id"]] for r in got)
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    n = 3000
+    edges = [(f"link{i}", i) for i in range(n)] + [(f"link{i}", i + 1) for i in range(n)]  # a path of n + 1 members
+    df = spark.createDataFrame(edges, "group string, member long")
+    rounds = []
+    got = {r["member"]: r["component"] for r in connected_components(df, rounds=rounds).collect()}
+    assert got == union_find(edges)
+    assert rounds[0] <= 16, rounds
