@@ -22,9 +22,11 @@ def sf01(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-def test_approx_customers_by_state_within_bounds(spark, sf01):
-    got = {(r[0], r[1]): r[2] for r in approx.approx_customers_by_state(spark, sf01).collect()}
-    customers = tables.customer_snapshots(spark, sf01).where(F.col("customer_id").isNotNull())
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_customers_by_state_within_bounds(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = {(r[0], r[1]): r[2] for r in approx.approx_customers_by_state(spark, root).collect()}
+    customers = tables.customer_snapshots(spark, root).where(F.col("customer_id").isNotNull())
     exact = customers.groupBy("snapshot_id", canonical_state("state").alias("s")).agg(F.count_distinct("customer_id"))
     want = {(r[0], r[1]): r[2] for r in exact.collect()}
     assert set(got) == set(want)
@@ -112,9 +114,11 @@ def test_profile_report_agrees_with_single_metrics(spark, sf01):
     assert all(report[(s, "customer_columns")] == "5" for s in (1, 2, 3))
 
 
-def test_person_csv_export_matches_python_csv(spark, sf01):
-    got = {(r["file_id"], r["line_no"]): r for r in feed.person_csv_export(spark, sf01).collect()}
-    lines = tables.person_feed_lines(spark, sf01).collect()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_person_csv_export_matches_python_csv(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = {(r["file_id"], r["line_no"]): r for r in feed.person_csv_export(spark, root).collect()}
+    lines = tables.person_feed_lines(spark, root).collect()
     kinds = ["saving", "checking", "trading", "forex", "retirement"]
     expected = 0
     for r in lines:
