@@ -1,6 +1,6 @@
 -- Change records cut into batches: per UTC minute, chunks of 100 in (change time, event id) order.
 WITH r AS (
-  SELECT date_trunc('minute', timezone('UTC', approx_created_at)) AS window_start, approx_created_at,
+  SELECT timezone('UTC', date_trunc('minute', timezone('UTC', approx_created_at))) AS window_start, approx_created_at,
          row_number() OVER (PARTITION BY date_trunc('minute', timezone('UTC', approx_created_at))
                             ORDER BY approx_created_at, event_id) AS pos
   FROM change_records

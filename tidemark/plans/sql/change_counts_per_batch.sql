@@ -1,6 +1,6 @@
 -- INSERT, REMOVE and MODIFY counts per change batch (minute, chunk of 100).
 WITH r AS (
-  SELECT date_trunc('minute', timezone('UTC', approx_created_at)) AS window_start, event_name,
+  SELECT timezone('UTC', date_trunc('minute', timezone('UTC', approx_created_at))) AS window_start, event_name,
          row_number() OVER (PARTITION BY date_trunc('minute', timezone('UTC', approx_created_at))
                             ORDER BY approx_created_at, event_id) AS pos
   FROM change_records

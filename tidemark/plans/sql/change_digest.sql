@@ -1,6 +1,6 @@
 -- Digest sentence per change batch and table.
 WITH r AS (
-  SELECT date_trunc('minute', timezone('UTC', approx_created_at)) AS window_start, event_name,
+  SELECT timezone('UTC', date_trunc('minute', timezone('UTC', approx_created_at))) AS window_start, event_name,
          coalesce(nullif(regexp_extract(event_source, '/([^/]+)/', 1), ''), 'unknown') AS table_name,
          row_number() OVER (PARTITION BY date_trunc('minute', timezone('UTC', approx_created_at))
                             ORDER BY approx_created_at, event_id) AS pos
