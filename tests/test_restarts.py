@@ -165,3 +165,32 @@ def test_one_plan_history_equals_the_step_by_step_replay(spark, data_dir, tmp_pa
         root = os.path.join(data_dir, folder)
         stepwise = sync.replay(spark, root, str(tmp_path / folder))
         assert spark_rows(sync.final_store(spark, root)) == spark_rows(stepwise), folder
+
+
+def test_watermarked_counts_emit_closed_hours_and_drop_late_records(spark, sf001, tmp_path):
+    import datetime as dt
+
+    folder = str(tmp_path / "in")
+    table = pq.read_table(os.path.join(sf001, "change_records.parquet"))
+    times = sorted(table.column("approx_created_at").to_pylist())
+    cut = times[len(times) // 2]
+    second = landing_with(sf001, folder, "change_records", lambda t: pc.less(t["approx_created_at"], cut))
+    state = str(tmp_path / "state")
+
+    def closed_hours(rows, mark):
+        counts = {}
+        for t in rows:
+            start = t.replace(minute=0, second=0, microsecond=0)
+            counts[start] = counts.get(start, 0) + 1
+        return {s: n for s, n in counts.items() if s + dt.timedelta(hours=1) <= mark}
+
+    first_rows = [t for t in times if t < cut]
+    out = change_streams.run_watermarked_counts(spark, folder, state)
+    got = {r["window_start"].replace(tzinfo=dt.timezone.utc): r["n_records"] for r in out.collect()}
+    assert got == closed_hours(first_rows, max(first_rows) - dt.timedelta(minutes=10))
+    second()
+    out = change_streams.run_watermarked_counts(spark, folder, state)
+    got = {r["window_start"].replace(tzinfo=dt.timezone.utc): r["n_records"] for r in out.collect()}
+    mark_1 = max(first_rows) - dt.timedelta(minutes=10)
+    kept = first_rows + [t for t in times if t >= cut and t >= mark_1]  # records behind the watermark are dropped
+    assert got == closed_hours(kept, max(times) - dt.timedelta(minutes=10))
