@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; use --list")
     if not args.root:
         parser.error("ROOT is required")
-    spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tidemark-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = JOBS[args.job](spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
