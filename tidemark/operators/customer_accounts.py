@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import iso_millis_text
+from tidemark.operators.joins import join_on
 from tidemark.operators.clean import (
     apply_column_rule,
     apply_null_policies,
@@ -37,16 +38,6 @@ CLEANED_COLUMNS = [
 ]
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join on ``keys``; the keys appear once, first.
-
-    NULL and unmatched keys vanish and repeated keys multiply. Hot keys (one
-    customer owning a large share of accounts) are split by adaptive execution's
-    skew-join handling rather than by hand.
-    """
-    return left.join(right, list(keys), "inner")
-
-
 def clean_customer_accounts(
     customers: DataFrame,
     accounts: DataFrame,

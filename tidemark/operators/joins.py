@@ -1,0 +1,72 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Keys holding at least this share of the large side are split off; there can
+# be at most 1 / HOT_SHARE of them.
+HOT_SHARE = 0.01
+# Largest number of small-side rows broadcast for the hot keys.
+MAX_HOT_ROWS = 1_000_000
+
+
+def skew_join_handled(spark: SparkSession) -> bool:
+    """True when adaptive execution will split skewed join partitions itself."""
+    conf = spark.conf
+    return conf.get("spark.sql.adaptive.enabled", "true") == "true" and conf.get(
+        "spark.sql.adaptive.skewJoin.enabled", "true"
+    ) == "true"
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of ``df``'s rows (at most ``1 / share`` rows).
+
+    One aggregation, combined map-side, plus the total row count.
+    """
+    total = df.count()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where((F.col("_n") >= F.lit(share * total)) & (F.lit(total) > 0)).select(*keys)
+
+
+def split_hot_key_join(
+    small: DataFrame,
+    large: DataFrame,
+    keys: Sequence[str],
+    share: float = HOT_SHARE,
+    max_hot_rows: int = MAX_HOT_ROWS,
+) -> DataFrame:
+    """Inner join of ``small`` and ``large`` on ``keys`` with hot keys split off.
+
+    Rows of ``large`` whose key is hot join a broadcast of the few ``small``
+    rows carrying those keys, so no task receives a hot key's whole group;
+    the rest is an ordinary shuffled join. The hot key list has at most
+    ``1 / share`` rows; the broadcast small-side rows are counted first and,
+    beyond ``max_hot_rows``, the hot part is joined by shuffling instead.
+    Output columns and rows are those of ``small.join(large, keys)``.
+    """
+    hot = F.broadcast(hot_keys(large, keys, share))
+    small_hot = small.join(hot, list(keys), "left_semi")
+    small_cold = small.join(hot, list(keys), "left_anti")
+    large_hot = large.join(hot, list(keys), "left_semi")
+    large_cold = large.join(hot, list(keys), "left_anti")
+    side = F.broadcast(small_hot) if small_hot.count() <= max_hot_rows else small_hot
+    hot_part = side.join(large_hot, list(keys), "inner")
+    cold_part = small_cold.join(large_cold, list(keys), "inner")
+    return hot_part.unionByName(cold_part)
+
+
+def join_on(small: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``keys``; the keys appear once, first.
+
+    NULL and unmatched keys vanish and repeated keys multiply. Hot keys of
+    ``large`` (one customer owning a large share of accounts) are split by
+    adaptive execution's skew-join handling when the session has it, and by
+    :func:`split_hot_key_join` otherwise.
+    """
+    if skew_join_handled(small.sparkSession):
+        return small.join(large, list(keys), "inner")
+    return split_hot_key_join(small, large, keys)
