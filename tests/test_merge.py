@@ -1,7 +1,5 @@
 """Keyed merge semantics on rows built here: every case of the sync rules."""
 
-from pyspark.sql import functions as F
-
 from tests.helpers import spark_rows
 from tidemark.operators import merge as M
 from tidemark.schemas import STORE
@@ -125,7 +123,6 @@ def test_remove_records_from_diff(spark):
     diff = {r["account_number"]: r["event_name"] for r in M.diff_by_key(before, after).collect()}
     assert diff == {"R": "REMOVE", "M": "MODIFY"}
     assert spark_rows(M.apply_changes(before, M.diff_by_key(before, after))) == spark_rows(after)
-    assert F is not None
 
 
 def test_split_hot_key_join_equals_the_plain_join(spark):
