@@ -8,6 +8,7 @@ sees the second one.
 import os
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -65,7 +66,9 @@ def test_same_snapshot_twice_changes_nothing(spark, sf001, tmp_path):
     assert spark_rows(twice) == spark_rows(once)
 
 
-def test_change_digest_restart_emits_each_batch_once(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_change_digest_restart_emits_each_batch_once(spark, data_dir, folder, tmp_path):
+    sf001 = os.path.join(data_dir, folder)
     from tidemark.schemas import CHANGE_RECORDS
 
     folder = str(tmp_path / "in")
@@ -83,7 +86,9 @@ def test_change_digest_restart_emits_each_batch_once(spark, sf001, tmp_path):
     assert out.count() == out.select("window_start", "chunk", "table_name").distinct().count()
 
 
-def test_dedup_restart_keeps_earliest_delivery_once(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dedup_restart_keeps_earliest_delivery_once(spark, data_dir, folder, tmp_path):
+    sf001 = os.path.join(data_dir, folder)
     from tidemark.schemas import CHANGE_RECORDS
 
     folder = str(tmp_path / "in")
@@ -101,7 +106,9 @@ def test_dedup_restart_keeps_earliest_delivery_once(spark, sf001, tmp_path):
     assert spark_rows(out) == spark_rows(want)
 
 
-def test_alerts_restart_alert_each_event_once(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_alerts_restart_alert_each_event_once(spark, data_dir, folder, tmp_path):
+    sf001 = os.path.join(data_dir, folder)
     from tidemark.schemas import CLUSTER_STATUS_EVENTS
 
     folder = str(tmp_path / "in")
@@ -117,7 +124,9 @@ def test_alerts_restart_alert_each_event_once(spark, sf001, tmp_path):
     assert spark_rows(out) == spark_rows(want)
 
 
-def test_ingest_restart_applies_each_snapshot_once(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ingest_restart_applies_each_snapshot_once(spark, data_dir, folder, tmp_path):
+    sf001 = os.path.join(data_dir, folder)
     folder = str(tmp_path / "in")
     second = landing_with(sf001, folder, "snapshot_manifests", lambda t: pc.equal(t["snapshot_id"], 1))
     state = str(tmp_path / "state")
