@@ -24,3 +24,32 @@ def test_snapshot_filter_is_pushed_into_the_scan(spark, sf001):
     plan = executed_plan(accounts)
     assert "PushedFilters: [IsNotNull(snapshot_id), EqualTo(snapshot_id,2)]" in plan
     assert "ReadSchema: struct<snapshot_id:int,account_number:string>" in plan
+
+
+def test_later_syncs_join_the_store_without_a_shuffle(spark, sf001, tmp_path):
+    from tidemark.operators import merge as M
+    from tidemark.plans import sync
+
+    state = str(tmp_path / "state")
+    sync.replay(spark, sf001, state, stop_after=1)
+    current, _ = sync.current_store(spark, sf001, state)
+    # plan as for large tables, where nothing is small enough to broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = M.merge_snapshot(current, sync.snapshot_rows(spark, sf001, 2), "2026-03-08")
+        lines = merged._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = [i for i, line in enumerate(lines) if "store_v1" in line]
+    assert scans and all("Bucketed: true" in lines[i] for i in scans)
+    for i in scans:
+        depth = len(lines[i]) - len(lines[i].lstrip(" :+-"))
+        parents = []
+        for j in range(i - 1, -1, -1):
+            d = len(lines[j]) - len(lines[j].lstrip(" :+-"))
+            if d < depth:
+                parents.append(lines[j])
+                depth = d
+        joins = [k for k, p in enumerate(parents) if "Join" in p]
+        assert joins, "the store scan feeds a join"
+        assert not any("Exchange" in p for p in parents[: joins[0]]), "the store side is shuffled"

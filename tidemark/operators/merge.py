@@ -11,16 +11,17 @@ full snapshot:
 No row is physically removed. A store row whose account number reappears under
 another year is left as it is.
 
-Plan shape. The snapshot's rows are first reduced to one per key with a
-``max`` over a struct, which Spark pre-aggregates map-side, so a key shared by
-many rows (two same-year legacy accounts of a large customer) collapses before
-the shuffle; rows that cannot be stored (no creation year) still leave one
-row per account number, which marks it present. Then the store and the
-reduced snapshot are unioned and shuffled once by ``account_number``; a window
-flags account numbers present in the snapshot and a grouping by the full key,
-which reuses that partitioning and sort, pairs each key's old and new row.
-Every group is bounded by the number of creation years of one account, so no
-group grows with the data.
+Plan shape. The snapshot's rows are reduced to one per key with a ``max``
+over a struct, which Spark combines map-side, so a key shared by many rows
+(two same-year legacy accounts of a large customer) collapses before the
+shuffle; then to one row per account holding a map from creation year to row
+(rows without a year leave an empty map, which still marks the account
+present). The store is left-joined to that on the account number, so only the
+snapshot side moves when the store is bucketed by account number, as the
+versions written by the replay are. Each store row is resolved against its
+account's map, and the first row of each account also emits the years the
+store lacks; accounts the store has never seen come from an anti-join. Every
+per-account group is bounded by the number of creation years of one account.
 """
 
 from __future__ import annotations
@@ -30,12 +31,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.schemas import STORE_COLUMNS, STORE_KEY
+from tidemark.schemas import STORE, STORE_COLUMNS, STORE_KEY
 
 # Tie-break among staged rows sharing a key: latest created_at, then the
 # greatest of these columns, NULLs last.
 KEEP_ORDER = ["created_at", "customer_id", "gender", "state", "type_of_account", "name"]
 
+STORE_ROW_TYPE = "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in STORE.fields) + ">"
+
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
@@ -67,32 +70,22 @@ def account_numbers(rows: DataFrame) -> DataFrame:
     return rows.select("account_number").where(F.col("account_number").isNotNull()).distinct()
 
 
-def merge_snapshot(
-    target: DataFrame,
-    snapshot: DataFrame,
-    as_of: str,
-    soft_delete: bool = True,
-    upsert: bool = True,
-) -> DataFrame:
-    """Merge one snapshot's staged rows into ``target`` and report each key.
+def _snapshot_by_account(snapshot: DataFrame) -> DataFrame:
+    """One row per account number of a snapshot with its best row per year.
 
-    ``snapshot`` holds the snapshot's rows in store columns, rejects included:
-    a row whose ``created_at_year`` is NULL cannot be stored but its account
-    number still counts as present. With ``soft_delete``, live target rows
-    whose account number the snapshot lacks are stamped with ``as_of``; with
-    ``upsert``, the best row per key (see :func:`one_per_key`) replaces or
-    adds the store row. Returns one row per key of the result: the nine store
-    columns, ``old_image`` (the target row or NULL) and ``outcome``
-    (inserted, updated, unchanged, revived, soft_deleted or untouched).
+    Rows are first reduced per key with a map-side ``max`` over a struct (the
+    tie-break of :func:`one_per_key`), then gathered per account into a map
+    from year to row; the map holds at most one entry per creation year. An
+    account whose rows all lack a year gets an empty map: it is present but
+    has nothing to store.
     """
     rest = [c for c in STORE_COLUMNS if c not in STORE_KEY and c not in KEEP_ORDER and c != "deleted_at"]
     packed = F.struct(*[F.col(c) for c in KEEP_ORDER], *[F.col(c) for c in rest])
     full_key = F.col("created_at_year").isNotNull()
-    # One row per (account number, year) of the snapshot, combined map-side.
     groups = snapshot.where(F.col("account_number").isNotNull()).groupBy(*STORE_KEY).agg(
         F.max(F.when(full_key, packed)).alias("_best")
     )
-    best = F.struct(
+    row = F.struct(
         *[
             F.lit(None).cast("string").alias(c) if c == "deleted_at"
             else F.col(c) if c in STORE_KEY
@@ -100,41 +93,93 @@ def merge_snapshot(
             for c in STORE_COLUMNS
         ]
     )
-    new_rows = groups.select(*STORE_KEY, F.lit("S").alias("_src"), F.when(F.col("_best").isNotNull(), best).alias("_row"))
-    old_rows = target.select(*STORE_KEY, F.lit("T").alias("_src"), row_struct().alias("_row"))
-    union = old_rows.unionByName(new_rows)
+    entry = F.when(F.col("_best").isNotNull(), F.struct(F.col("created_at_year").alias("k"), row.alias("v")))
+    return groups.groupBy("account_number").agg(F.map_from_entries(F.collect_list(entry)).alias("_new"))
 
-    # One shuffle by account number; ordering the window by year as well lets
-    # the pairing aggregate below reuse its sort.
-    by_account = (
-        Window.partitionBy("account_number")
-        .orderBy("created_at_year")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    is_new = F.col("_src") == "S"
-    flagged = union.withColumn("_present", F.max(is_new.cast("int")).over(by_account))
-    paired = flagged.where(full_key).groupBy(*STORE_KEY).agg(
-        F.max(F.when(F.col("_src") == "T", F.col("_row"))).alias("old"),
-        F.max(F.when(is_new, F.col("_row"))).alias("new"),
-        F.max("_present").alias("present"),
-    )
+
+def _outcome_rows(old: Column, new: Column, present: Column, as_of: str, soft_delete: bool, upsert: bool) -> list[Column]:
     if not upsert:
-        paired = paired.withColumn("new", F.lit(None).cast(old_rows.schema["_row"].dataType))
-    old_live = F.col("old").isNotNull() & F.col("old.deleted_at").isNull()
-    missing = old_live & (F.col("present") == 0) if soft_delete else F.lit(False)
-    stamped_old = F.col("old").withField("deleted_at", F.lit(as_of))
-    result = F.when(F.col("new").isNotNull(), F.col("new")).when(missing, stamped_old).otherwise(F.col("old"))
+        new = F.lit(None).cast(STORE_ROW_TYPE)
+    old_live = old.isNotNull() & old.getField("deleted_at").isNull()
+    missing = old_live & ~present if soft_delete else F.lit(False)
+    stamped = old.withField("deleted_at", F.lit(as_of))
+    result = F.when(new.isNotNull(), new).when(missing, stamped).otherwise(old)
     outcome = (
-        F.when(F.col("new").isNotNull() & F.col("old").isNull(), F.lit(INSERTED))
-        .when(F.col("new").isNotNull() & F.col("old.deleted_at").isNotNull(), F.lit(REVIVED))
-        .when(F.col("new").isNotNull() & F.col("old").eqNullSafe(F.col("new")), F.lit(UNCHANGED))
-        .when(F.col("new").isNotNull(), F.lit(UPDATED))
+        F.when(new.isNotNull() & old.isNull(), F.lit(INSERTED))
+        .when(new.isNotNull() & old.getField("deleted_at").isNotNull(), F.lit(REVIVED))
+        .when(new.isNotNull() & old.eqNullSafe(new), F.lit(UNCHANGED))
+        .when(new.isNotNull(), F.lit(UPDATED))
         .when(missing, F.lit(SOFT_DELETED))
         .otherwise(F.lit(UNTOUCHED))
     )
-    out = paired.where(F.col("old").isNotNull() | F.col("new").isNotNull()).select(
-        result.alias("_row"), F.col("old").alias("old_image"), outcome.alias("outcome")
+    return [result.alias("_row"), old.alias("old_image"), outcome.alias("outcome")]
+
+
+def merge_snapshot(
+    target: DataFrame,
+    snapshot: DataFrame,
+    as_of: str,
+    soft_delete: bool = True,
+    upsert: bool = True,
+) -> DataFrame:
+    """Merge one snapshot's staged rows into ``target`` and report each key.
+
+    ``snapshot`` holds the snapshot's rows in store columns, rejects included:
+    a row whose ``created_at_year`` is NULL cannot be stored but its account
+    number still counts as present. With ``soft_delete``, live target rows
+    whose account number the snapshot lacks are stamped with ``as_of``; with
+    ``upsert``, the best row per key (see :func:`one_per_key`) replaces or
+    adds the store row. Returns one row per key of the result: the nine store
+    columns, ``old_image`` (the target row or NULL) and ``outcome``
+    (inserted, updated, unchanged, revived, soft_deleted or untouched).
+
+    Plan: the snapshot is reduced to one row per account (a map from year to
+    row) and the target is left-joined to it on the account number. The join
+    keeps the target's partitioning, so a target stored bucketed by account
+    number is not shuffled; the first row of each account also emits the
+    snapshot's new years for it (one window over the same partitioning), and
+    wholly new accounts come from an anti-join on the account number.
+    """
+    by_account = _snapshot_by_account(snapshot)
+    joined = target.select("account_number", "created_at_year", row_struct().alias("_old")).join(
+        by_account, "account_number", "left"
+    )
+    result, old_image, outcome = _outcome_rows(
+        F.col("_old"),
+        F.try_element_at(F.col("_new"), F.col("created_at_year")),
+        F.col("_new").isNotNull(),
+        as_of,
+        soft_delete,
+        upsert,
     )
+    own = F.array(F.struct(result, old_image, outcome))
+    if upsert:
+        # The first store row of each account also carries the snapshot's rows
+        # for years the store does not hold yet; the window reuses the join's
+        # partitioning by account number.
+        account = Window.partitionBy("account_number")
+        joined = joined.withColumn("_years", F.collect_set("created_at_year").over(account)).withColumn(
+            "_first", F.row_number().over(account.orderBy("created_at_year")) == 1
+        )
+        first = F.col("_first")
+        fresh = F.map_values(F.map_filter("_new", lambda k, v: ~F.array_contains(F.col("_years"), k)))
+        inserted = F.transform(
+            fresh,
+            lambda r: F.struct(
+                r.alias("_row"), F.lit(None).cast(STORE_ROW_TYPE).alias("old_image"), F.lit(INSERTED).alias("outcome")
+            ),
+        )
+        rows = F.when(first & F.col("_new").isNotNull(), F.concat(own, inserted)).otherwise(own)
+    else:
+        rows = own
+    out = joined.select(F.explode(rows).alias("_r")).select("_r.*")
+    if upsert:
+        new_accounts = by_account.join(target.select("account_number"), "account_number", "left_anti").select(
+            F.explode(F.map_values("_new")).alias("_row"),
+            F.lit(None).cast(STORE_ROW_TYPE).alias("old_image"),
+            F.lit(INSERTED).alias("outcome"),
+        )
+        out = out.unionByName(new_accounts)
     return out.select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS], "old_image", "outcome")
 
 

@@ -12,6 +12,8 @@ log entry was lost overwrites the same version folder with the same rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -173,14 +175,24 @@ def apply_snapshot(
     """Sync one snapshot into ``current`` and record it under ``state_dir``.
 
     Writes the new store version (store rows with each key's outcome and
-    previous row) and the change records, then logs the snapshot as applied.
-    Every write replaces its own folder, so repeating a step after a failure
-    is harmless. Returns the new store version's rows.
+    previous row) bucketed and sorted by account number, then the change
+    records, then logs the snapshot as applied. The next sync joins that
+    version without shuffling it. Every write replaces its own folder, so
+    repeating a step after a failure is harmless. Returns the new store
+    version's rows.
     """
     merged = M.merge_snapshot(current, snapshot_rows(spark, root, snapshot_id), as_of)
     version = store_version_path(state_dir, snapshot_id)
-    merged.write.mode("overwrite").parquet(version)
-    merged = spark.read.parquet(version)
+    name = _version_table(spark, state_dir, snapshot_id)
+    (
+        merged.write.mode("overwrite")
+        .format("parquet")
+        .bucketBy(store_buckets(spark), "account_number")
+        .sortBy("account_number", "created_at_year")
+        .option("path", version)
+        .saveAsTable(name)
+    )
+    merged = spark.table(name)
     M.merge_changes(merged).write.mode("overwrite").parquet(f"{state_dir}/changes/snapshot_id={snapshot_id}")
     spark.createDataFrame([(snapshot_id, as_of)], "snapshot_id int, as_of string").write.mode("append").parquet(
         f"{state_dir}/applied"
@@ -192,13 +204,48 @@ def store_version_path(state_dir: str, snapshot_id: int) -> str:
     return f"{state_dir}/store/snapshot_id={snapshot_id}"
 
 
+def store_buckets(spark: SparkSession) -> int:
+    """Buckets of a store version: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _version_table(spark: SparkSession, state_dir: str, snapshot_id: int) -> str:
+    database = "tidemark_state_" + hashlib.md5(state_dir.encode()).hexdigest()[:16]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return f"{database}.store_v{snapshot_id}"
+
+
+def _register_version(spark: SparkSession, state_dir: str, snapshot_id: int) -> str:
+    """Catalog entry, bucketed by account number, over an existing version folder.
+
+    A new session (a restart) has no entry yet; the bucket count is read from
+    the number of data files Spark wrote per bucket id.
+    """
+    name = _version_table(spark, state_dir, snapshot_id)
+    if not spark.catalog.tableExists(name):
+        path = store_version_path(state_dir, snapshot_id)
+        schema = spark.read.parquet(path).schema
+        buckets = (
+            spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+            .select(F.regexp_extract("path", r"_(\d{5})(?:\.c\d+)?\.[^/]*parquet$", 1).alias("b"))
+            .where("b != ''").agg(F.max(F.col("b").cast("int"))).first()[0]
+        )
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (account_number) "
+            f"SORTED BY (account_number, created_at_year) INTO {int(buckets) + 1 if buckets is not None else store_buckets(spark)} BUCKETS "
+            f"LOCATION '{path}'"
+        )
+    return name
+
+
 def current_store(spark: SparkSession, root: str, state_dir: str) -> tuple[DataFrame, int | None]:
     """The newest applied store version and its snapshot id (the initial store if none)."""
     applied = _applied_log(spark, state_dir)
     last = max(applied) if applied else None
     if last is None:
         return tables.account_store(spark, root), None
-    return spark.read.parquet(store_version_path(state_dir, last)).select(*STORE_COLUMNS), last
+    return spark.table(_register_version(spark, state_dir, last)).select(*STORE_COLUMNS), last
 
 
 def replay(
