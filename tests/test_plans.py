@@ -53,3 +53,17 @@ def test_later_syncs_join_the_store_without_a_shuffle(spark, sf001, tmp_path):
         joins = [k for k, p in enumerate(parents) if "Join" in p]
         assert joins, "the store scan feeds a join"
         assert not any("Exchange" in p for p in parents[: joins[0]]), "the store side is shuffled"
+
+
+def test_store_versions_hold_at_most_one_file_per_bucket_and_part(spark, sf001, tmp_path):
+    import os
+
+    from tidemark.plans import sync
+
+    state = str(tmp_path / "state")
+    sync.replay(spark, sf001, state)
+    buckets = sync.store_buckets(spark)
+    for snapshot_id in (1, 2, 3):
+        folder = sync.store_version_path(state, snapshot_id)
+        files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        assert 0 < len(files) <= 2 * buckets, (snapshot_id, len(files))

@@ -70,7 +70,7 @@ def account_numbers(rows: DataFrame) -> DataFrame:
     return rows.select("account_number").where(F.col("account_number").isNotNull()).distinct()
 
 
-def _snapshot_by_account(snapshot: DataFrame) -> DataFrame:
+def snapshot_by_account(snapshot: DataFrame) -> DataFrame:
     """One row per account number of a snapshot with its best row per year.
 
     Rows are first reduced per key with a map-side ``max`` over a struct (the
@@ -115,13 +115,14 @@ def _outcome_rows(old: Column, new: Column, present: Column, as_of: str, soft_de
     return [result.alias("_row"), old.alias("old_image"), outcome.alias("outcome")]
 
 
-def merge_snapshot(
+def merge_snapshot_parts(
     target: DataFrame,
     snapshot: DataFrame,
     as_of: str,
     soft_delete: bool = True,
     upsert: bool = True,
-) -> DataFrame:
+    by_account: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
     """Merge one snapshot's staged rows into ``target`` and report each key.
 
     ``snapshot`` holds the snapshot's rows in store columns, rejects included:
@@ -133,6 +134,13 @@ def merge_snapshot(
     columns, ``old_image`` (the target row or NULL) and ``outcome``
     (inserted, updated, unchanged, revived, soft_deleted or untouched).
 
+    Returns two parts: rows of accounts the target holds, partitioned like the
+    target's join side, and rows of accounts new to the target (None without
+    ``upsert``), partitioned by account number. Writing the parts separately
+    keeps one file per bucket when the store is written bucketed.
+    ``by_account`` may pass :func:`snapshot_by_account` of ``snapshot``
+    already computed (persisted, when both parts are written separately).
+
     Plan: the snapshot is reduced to one row per account (a map from year to
     row) and the target is left-joined to it on the account number. The join
     keeps the target's partitioning, so a target stored bucketed by account
@@ -140,7 +148,7 @@ def merge_snapshot(
     snapshot's new years for it (one window over the same partitioning), and
     wholly new accounts come from an anti-join on the account number.
     """
-    by_account = _snapshot_by_account(snapshot)
+    by_account = snapshot_by_account(snapshot) if by_account is None else by_account
     joined = target.select("account_number", "created_at_year", row_struct().alias("_old")).join(
         by_account, "account_number", "left"
     )
@@ -172,15 +180,32 @@ def merge_snapshot(
         rows = F.when(first & F.col("_new").isNotNull(), F.concat(own, inserted)).otherwise(own)
     else:
         rows = own
-    out = joined.select(F.explode(rows).alias("_r")).select("_r.*")
+    known = joined.select(F.explode(rows).alias("_r")).select("_r.*")
+    new_accounts = None
     if upsert:
         new_accounts = by_account.join(target.select("account_number"), "account_number", "left_anti").select(
             F.explode(F.map_values("_new")).alias("_row"),
             F.lit(None).cast(STORE_ROW_TYPE).alias("old_image"),
             F.lit(INSERTED).alias("outcome"),
         )
-        out = out.unionByName(new_accounts)
-    return out.select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS], "old_image", "outcome")
+
+    def flat(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS], "old_image", "outcome")
+
+    return flat(known), (flat(new_accounts) if new_accounts is not None else None)
+
+
+def merge_snapshot(
+    target: DataFrame,
+    snapshot: DataFrame,
+    as_of: str,
+    soft_delete: bool = True,
+    upsert: bool = True,
+) -> DataFrame:
+    """Merge one snapshot into ``target``: both parts of
+    :func:`merge_snapshot_parts` as one DataFrame."""
+    known, new_accounts = merge_snapshot_parts(target, snapshot, as_of, soft_delete, upsert)
+    return known if new_accounts is None else known.unionByName(new_accounts)
 
 
 def store_rows(merged: DataFrame) -> DataFrame:

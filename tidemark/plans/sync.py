@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -175,23 +176,27 @@ def apply_snapshot(
     """Sync one snapshot into ``current`` and record it under ``state_dir``.
 
     Writes the new store version (store rows with each key's outcome and
-    previous row) bucketed and sorted by account number, then the change
+    previous row) bucketed by account number, then the change
     records, then logs the snapshot as applied. The next sync joins that
     version without shuffling it. Every write replaces its own folder, so
     repeating a step after a failure is harmless. Returns the new store
     version's rows.
     """
-    merged = M.merge_snapshot(current, snapshot_rows(spark, root, snapshot_id), as_of)
+    rows = snapshot_rows(spark, root, snapshot_id)
+    # Both parts read the per-account snapshot aggregate; keep it for the
+    # second write instead of recomputing it (lost blocks are recomputed).
+    by_account = M.snapshot_by_account(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    known, new_accounts = M.merge_snapshot_parts(current, rows, as_of, by_account=by_account)
     version = store_version_path(state_dir, snapshot_id)
     name = _version_table(spark, state_dir, snapshot_id)
-    (
-        merged.write.mode("overwrite")
-        .format("parquet")
-        .bucketBy(store_buckets(spark), "account_number")
-        .sortBy("account_number", "created_at_year")
-        .option("path", version)
-        .saveAsTable(name)
-    )
+    # Each part is already hash-partitioned by account number, so each write
+    # task holds whole buckets and the version gets at most one file per
+    # bucket per part, without a shuffle.
+    for part, mode in ((known, "overwrite"), (new_accounts, "append")):
+        part.write.mode(mode).format("parquet").bucketBy(store_buckets(spark), "account_number").option(
+            "path", version
+        ).saveAsTable(name)
+    by_account.unpersist()
     merged = spark.table(name)
     M.merge_changes(merged).write.mode("overwrite").parquet(f"{state_dir}/changes/snapshot_id={snapshot_id}")
     spark.createDataFrame([(snapshot_id, as_of)], "snapshot_id int, as_of string").write.mode("append").parquet(
@@ -233,7 +238,7 @@ def _register_version(spark: SparkSession, state_dir: str, snapshot_id: int) ->
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (account_number) "
-            f"SORTED BY (account_number, created_at_year) INTO {int(buckets) + 1 if buckets is not None else store_buckets(spark)} BUCKETS "
+            f"INTO {int(buckets) + 1 if buckets is not None else store_buckets(spark)} BUCKETS "
             f"LOCATION '{path}'"
         )
     return name
