@@ -203,3 +203,18 @@ def test_watermarked_counts_emit_closed_hours_and_drop_late_records(spark, sf001
     mark_1 = max(first_rows) - dt.timedelta(minutes=10)
     kept = first_rows + [t for t in times if t >= cut and t >= mark_1]  # records behind the watermark are dropped
     assert got == closed_hours(kept, max(times) - dt.timedelta(minutes=10))
+
+
+def test_resume_in_a_new_session_registers_versions_with_their_buckets(spark, sf001, tmp_path):
+    straight = sync.replay(spark, sf001, str(tmp_path / "straight"))
+    state = str(tmp_path / "stopped")
+    sync.replay(spark, sf001, state, stop_after=1)
+    # forget the catalog entry, as a new session would, and resume with other shuffle settings
+    spark.sql(f"DROP TABLE {sync._version_table(spark, state, 1)}")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        resumed = sync.replay(spark, sf001, state)
+        assert spark_rows(resumed) == spark_rows(straight)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -199,9 +199,9 @@ def apply_snapshot(
     by_account.unpersist()
     merged = spark.table(name)
     M.merge_changes(merged).write.mode("overwrite").parquet(f"{state_dir}/changes/snapshot_id={snapshot_id}")
-    spark.createDataFrame([(snapshot_id, as_of)], "snapshot_id int, as_of string").write.mode("append").parquet(
-        f"{state_dir}/applied"
-    )
+    spark.createDataFrame(
+        [(snapshot_id, as_of, store_buckets(spark))], "snapshot_id int, as_of string, buckets int"
+    ).write.mode("append").parquet(f"{state_dir}/applied")
     return M.store_rows(merged)
 
 
@@ -223,23 +223,19 @@ def _version_table(spark: SparkSession, state_dir: str, snapshot_id: int) -> str
 def _register_version(spark: SparkSession, state_dir: str, snapshot_id: int) -> str:
     """Catalog entry, bucketed by account number, over an existing version folder.
 
-    A new session (a restart) has no entry yet; the bucket count is read from
-    the number of data files Spark wrote per bucket id.
+    A new session (a restart) has no entry yet; the bucket count the version
+    was written with is read from the applied log.
     """
     name = _version_table(spark, state_dir, snapshot_id)
     if not spark.catalog.tableExists(name):
         path = store_version_path(state_dir, snapshot_id)
+        log = spark.read.parquet(f"{state_dir}/applied").where(F.col("snapshot_id") == snapshot_id)
+        buckets = int(log.agg(F.max("buckets")).first()[0])
         schema = spark.read.parquet(path).schema
-        buckets = (
-            spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-            .select(F.regexp_extract("path", r"_(\d{5})(?:\.c\d+)?\.[^/]*parquet$", 1).alias("b"))
-            .where("b != ''").agg(F.max(F.col("b").cast("int"))).first()[0]
-        )
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (account_number) "
-            f"INTO {int(buckets) + 1 if buckets is not None else store_buckets(spark)} BUCKETS "
-            f"LOCATION '{path}'"
+            f"INTO {buckets} BUCKETS LOCATION '{path}'"
         )
     return name
 
