@@ -216,7 +216,7 @@ def store_buckets(spark: SparkSession) -> int:
 
 def _version_table(spark: SparkSession, state_dir: str, snapshot_id: int) -> str:
     database = "tidemark_state_" + hashlib.md5(state_dir.encode()).hexdigest()[:16]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{state_dir}/catalog'")
     return f"{database}.store_v{snapshot_id}"
 
 
