@@ -67,3 +67,26 @@ def test_store_versions_hold_at_most_one_file_per_bucket_and_part(spark, sf001,
         folder = sync.store_version_path(state, snapshot_id)
         files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
         assert 0 < len(files) <= 2 * buckets, (snapshot_id, len(files))
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd, tmp_path):
+    from tests.helpers import spark_rows
+    from tidemark.operators.changes import cut_into_batches
+    from tidemark.plans import cleaning, snapshots, sync
+
+    def run(n):
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        records = tables.change_records(spark, odd)
+        return (
+            spark_rows(cleaning.clean_customer_accounts(spark, odd)),
+            spark_rows(sync.replay(spark, odd, str(tmp_path / f"state{n}"))),
+            spark_rows(cut_into_batches(records, max_window_rows=None).select("event_id", "window_start", "chunk")),
+            spark_rows(snapshots.quarantine_bad_accounts(spark, odd)),
+        )
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = [run(n) for n in (1, 3, 17)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]

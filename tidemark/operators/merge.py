@@ -267,8 +267,8 @@ def merge_history(target: DataFrame, snapshots: DataFrame, as_of: Mapping[int, s
     the row (or, if none, the target row); that row stays live unless a later
     snapshot lacks its account number, in which case the first such snapshot's
     date stamps it. A key's history needs only the snapshot ids holding its
-    account, a set no larger than the number of snapshots, gathered in the
-    same single shuffle by account number as a one-snapshot merge.
+    account, a set no larger than the number of snapshots, gathered with one
+    shuffle of the store and the reduced snapshots by account number.
     """
     ids = sorted(as_of)
     rest = [c for c in STORE_COLUMNS if c not in STORE_KEY and c not in KEEP_ORDER and c != "deleted_at"]
