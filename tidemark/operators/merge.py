@@ -98,6 +98,7 @@ def snapshot_by_account(snapshot: DataFrame) -> DataFrame:
 
 
 def _outcome_rows(old: Column, new: Column, present: Column, as_of: str, soft_delete: bool, upsert: bool) -> list[Column]:
+    """The resulting row, the previous row and the outcome for one key."""
     if not upsert:
         new = F.lit(None).cast(STORE_ROW_TYPE)
     old_live = old.isNotNull() & old.getField("deleted_at").isNull()
@@ -130,9 +131,9 @@ def merge_snapshot_parts(
     number still counts as present. With ``soft_delete``, live target rows
     whose account number the snapshot lacks are stamped with ``as_of``; with
     ``upsert``, the best row per key (see :func:`one_per_key`) replaces or
-    adds the store row. Returns one row per key of the result: the nine store
-    columns, ``old_image`` (the target row or NULL) and ``outcome``
-    (inserted, updated, unchanged, revived, soft_deleted or untouched).
+    adds the store row. Rows of the result carry the nine store columns,
+    ``old_image`` (the target row or NULL) and ``outcome`` (inserted, updated,
+    unchanged, revived, soft_deleted or untouched), one per key.
 
     Returns two parts: rows of accounts the target holds, partitioned like the
     target's join side, and rows of accounts new to the target (None without
@@ -165,9 +166,10 @@ def merge_snapshot_parts(
         # The first store row of each account also carries the snapshot's rows
         # for years the store does not hold yet; the window reuses the join's
         # partitioning by account number.
-        account = Window.partitionBy("account_number")
-        joined = joined.withColumn("_years", F.collect_set("created_at_year").over(account)).withColumn(
-            "_first", F.row_number().over(account.orderBy("created_at_year")) == 1
+        account = Window.partitionBy("account_number").orderBy("created_at_year")
+        whole = account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        joined = joined.withColumn("_years", F.collect_set("created_at_year").over(whole)).withColumn(
+            "_first", F.row_number().over(account) == 1
         )
         first = F.col("_first")
         fresh = F.map_values(F.map_filter("_new", lambda k, v: ~F.array_contains(F.col("_years"), k)))
