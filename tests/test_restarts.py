@@ -97,13 +97,17 @@ def test_dedup_restart_keeps_earliest_delivery_once(spark, data_dir, folder, tmp
     cut = arrivals[len(arrivals) // 2]
     second = landing_with(sf001, folder, "change_records", lambda t: pc.less(t["arrived_at"], cut))
     state = str(tmp_path / "state")
+    bounded = str(tmp_path / "bounded")
     change_streams.run_dedup(spark, folder, state)
+    change_streams.run_dedup(spark, folder, bounded, redelivery_within_seconds=400 * 86400)
     second()
     out = change_streams.run_dedup(spark, folder, state)
+    out_bounded = change_streams.run_dedup(spark, folder, bounded, redelivery_within_seconds=400 * 86400)
     rows = all_rows(spark, folder, "change_records", CHANGE_RECORDS)
     first = rows.groupBy("event_id").agg(F.min("arrived_at").alias("arrived_at"))
     want = rows.join(first, ["event_id", "arrived_at"]).dropDuplicates(["event_id"]).select(*rows.columns)
     assert spark_rows(out) == spark_rows(want)
+    assert spark_rows(out_bounded) == spark_rows(want)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -151,12 +151,21 @@ def daily_change_digest(spark: SparkSession, root: str) -> DataFrame:
     return run_daily_change_digest(spark, root, work_dir(spark, "daily_change_digest"))
 
 
-def run_dedup(spark: SparkSession, root: str, state: str) -> DataFrame:
-    """Pass each change record once, keeping its earliest delivery."""
+def run_dedup(spark: SparkSession, root: str, state: str, redelivery_within_seconds: int | None = None) -> DataFrame:
+    """Pass each change record once, keeping its earliest delivery.
+
+    By default every micro-batch is checked against all event ids passed on
+    before. ``redelivery_within_seconds`` bounds that check to deliveries
+    that arrived within that span before the batch, for streams whose
+    redeliveries are known to come within it.
+    """
     use_utc(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(batch, f"{state}/unique", batch_id, ["event_id"], earliest_by="arrived_at")
+        append_unseen(
+            batch, f"{state}/unique", batch_id, ["event_id"], earliest_by="arrived_at",
+            within_seconds=redelivery_within_seconds,
+        )
 
     for_each_batch(table_stream(spark, root, TABLE, CHANGE_RECORDS), f"{state}/checkpoints/dedup", on_batch)
     return spark.read.parquet(f"{state}/unique").select(*CHANGE_RECORDS.fieldNames())

@@ -84,12 +84,17 @@ def append_unseen(
     batch_id: int,
     key: Sequence[str],
     earliest_by: str | None = None,
+    within_seconds: int | None = None,
 ) -> None:
     """Append the rows of ``batch`` whose key no earlier batch emitted.
 
     Within the batch one row per key is kept: the one with the smallest
     ``earliest_by`` (or any, for exact copies). The earlier output is read
-    with only its key columns, so the check is an anti-join on keys.
+    with only its key columns, so the check is an anti-join on keys. With
+    ``within_seconds`` (and ``earliest_by``), repeats are assumed to arrive
+    within that many seconds of the first delivery: only earlier output whose
+    ``earliest_by`` lies within that span before this batch's earliest value
+    is read, a filter pushed into the scan that skips older files.
     """
     spark = batch.sparkSession
     if earliest_by is not None:
@@ -98,6 +103,10 @@ def append_unseen(
     else:
         first = batch.dropDuplicates(list(key))
     seen = earlier_batches(spark, folder, batch_id)
+    if seen is not None and within_seconds is not None and earliest_by is not None:
+        start = batch.agg(F.min(earliest_by)).first()[0]
+        if start is not None:
+            seen = seen.where(F.col(earliest_by) >= F.lit(start) - F.expr(f"INTERVAL {int(within_seconds)} SECONDS"))
     if seen is not None:
         first = first.join(seen.select(*key), list(key), "left_anti")
     write_batch(first.select(*batch.columns), folder, batch_id)
