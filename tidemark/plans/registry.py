@@ -72,6 +72,7 @@ JOBS = {
     "account_age_histogram": snapshots.account_age_histogram,
     "exact_duplicate_lines": snapshots.exact_duplicate_lines,
     "customer_entity_clusters": snapshots.customer_entity_clusters,
+    "account_type_transitions": snapshots.account_type_transitions,
     # approximate statistics
     "approx_customers_by_state": approx.approx_customers_by_state,
     "heavy_hitter_owners": approx.heavy_hitter_owners,

@@ -270,3 +270,26 @@ def customer_entity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return comps.join(sizes, "component").select(
         "customer_id", F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def account_type_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose single raw type changed between consecutive snapshots.
+
+    An account counts when all its rows in snapshot ``n - 1`` carry one
+    non-NULL type and all its rows in snapshot ``n`` carry one, and the two
+    differ; one row per ``(to_snapshot, from_type, to_type)`` with the number
+    of such accounts.
+    """
+    accounts = tables.account_snapshots(spark, root).where(
+        F.col("account_number").isNotNull() & F.col("type_of_account").isNotNull()
+    )
+    per = accounts.groupBy("snapshot_id", "account_number").agg(
+        F.min("type_of_account").alias("_lo"), F.max("type_of_account").alias("_hi")
+    )
+    single = per.where(F.col("_lo") == F.col("_hi"))
+    before = single.select((F.col("snapshot_id") + 1).alias("to_snapshot"), "account_number", F.col("_lo").alias("from_type"))
+    after = single.select(F.col("snapshot_id").alias("to_snapshot"), "account_number", F.col("_lo").alias("to_type"))
+    moved = before.join(after, ["to_snapshot", "account_number"]).where(F.col("from_type") != F.col("to_type"))
+    return moved.groupBy("to_snapshot", "from_type", "to_type").agg(F.count(F.lit(1)).alias("n_accounts")).select(
+        F.col("to_snapshot").cast("int").alias("to_snapshot"), "from_type", "to_type", "n_accounts"
+    )
