@@ -24,6 +24,7 @@ def one_col(spark, values, dtype="string"):
 
 
 def test_canonical_state_rules(spark):
+    # made-up raw values, several deliberately misspelled or mis-cased
     cases = {
         "WA": "Washington",
         "TEXAS": "Texas",

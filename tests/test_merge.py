@@ -12,6 +12,7 @@ def store_row(acct, year, created="2020-01-01T00:00:00.000Z", cid=1, type_="savi
 
 
 def frames(spark):
+    # made-up store and snapshot rows, one per case of the sync rules
     target = spark.createDataFrame(
         [
             store_row("A1", 2020),  # same row again: unchanged

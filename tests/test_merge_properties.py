@@ -13,6 +13,7 @@ values = st.sampled_from(["x", "y", None])
 deleted = st.sampled_from([None, None, "2026-01-01"])
 
 
+# made-up account numbers and values drawn at random
 @st.composite
 def stores(draw):
     keys = draw(st.sets(st.tuples(accounts, st.sampled_from([2019, 2020])), max_size=6))
