@@ -150,3 +150,19 @@ def test_split_hot_key_join_equals_the_plain_join(spark):
         assert spark_rows(join_on(customers, accounts, keys)) == spark_rows(plain)
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def test_hot_key_split_without_broadcast_and_key_bound(spark):
+    from tidemark.operators.joins import hot_keys, split_hot_key_join
+
+    # made-up rows: three customers share most accounts
+    small = spark.createDataFrame([(c, f"n{c}") for c in range(10)], "customer_id long, name string")
+    large = spark.createDataFrame(
+        [(c % 3, f"A{i}") for i, c in enumerate(range(600))] + [(c, f"B{c}") for c in range(3, 10)],
+        "customer_id long, account_number string",
+    )
+    keys = ["customer_id"]
+    assert hot_keys(large, keys, 0.01).count() <= 100
+    plain = small.join(large, keys, "inner")
+    split = split_hot_key_join(small, large, keys, share=0.2, max_hot_rows=0)
+    assert spark_rows(split) == spark_rows(plain)
