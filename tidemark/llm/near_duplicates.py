@@ -4,14 +4,15 @@
    band keys made of whole minima, and the lowest two bits of every minimum,
    packed. Texts with one digest are copies; the smallest id stands for them.
 2. Texts that share a band key are candidates. First each is held only against
-   the smallest id of its band, so a band of thousands of copies gives as many
-   pairs and not their square.
+   a leader of its band, so a band of thousands of copies gives as many pairs
+   and not their square.
 3. What those links leave apart is looked at again: texts in different
    components that share two bands. A pair at the threshold shares nine of the
    38 bands on average, and fewer than two once in 2,500 such pairs.
-4. Packed signatures estimate a candidate's similarity, corrected for minima
-   whose low bits agree by chance. Candidates five standard deviations below
-   the threshold go; the rest is confirmed on the full shingle sets.
+4. Packed signatures estimate a candidate's similarity by counting bits,
+   corrected for minima whose low bits agree by chance. Candidates five
+   standard deviations below the threshold go; the rest is confirmed on the
+   full shingle sets.
 """
 
 from __future__ import annotations
@@ -33,38 +34,43 @@ THRESHOLD = 0.75
 MINIMA = 192
 BAND_ROWS = 5
 BITS = 2
-# At the threshold, 192 minima estimate with a standard deviation of 0.037 after correction.
-MARGIN = 5 * 0.037
+# Texts that are compared with many others get a finer signature: one bit of each of so many minima.
+FINE_MINIMA = 2048
 
 SKETCH = "n_shingles long, digest long, bands array<long>, signature array<long>"
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    """Minimum of each hash function over the set, in blocks that bound memory."""
-    seeds = mix(np.arange(1, MINIMA + 1, dtype=np.uint64))
+def _minima(shingles: np.ndarray, n: int) -> np.ndarray:
+    """Minimum of each of ``n`` hash functions over the set, in blocks that bound memory."""
+    seeds = mix(np.arange(1, n + 1, dtype=np.uint64))
     factors, shifts = (seeds | np.uint64(1)).astype(np.uint32), (seeds >> np.uint64(32)).astype(np.uint32)
     low, high = shingles.astype(np.uint32), (shingles >> np.uint64(32)).astype(np.uint32)
-    best = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
+    best = np.full(n, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(shingles), 256):
         h = (low[i : i + 256, None] ^ shifts) * factors
         h ^= high[i : i + 256, None]
         h *= np.uint32(0x85EBCA6B)
         np.minimum(best, h.min(axis=0), out=best)
-    return mix(best.astype(np.uint64) + (np.arange(MINIMA, dtype=np.uint64) << np.uint64(32)))
+    return mix(best.astype(np.uint64) + (np.arange(n, dtype=np.uint64) << np.uint64(32)))
+
+
+def _low_bits(minima: np.ndarray, bits: int) -> np.ndarray:
+    """The lowest bits of all minima, packed plane by plane into 64-bit integers."""
+    planes = [np.packbits(((minima >> np.uint64(b)) & np.uint64(1)).astype(bool)) for b in range(bits)]
+    return np.concatenate(planes).view(np.int64)
 
 
 def _sketch(text: str | None, hashes: WordHashes) -> tuple:
     shingles = shingle_set(text, hashes)
     if not len(shingles):
         return 0, None, None, None
-    minima = _minima(shingles)
+    minima = _minima(shingles, MINIMA)
     rows = minima[: MINIMA // BAND_ROWS * BAND_ROWS].reshape(-1, BAND_ROWS)
     bands = np.arange(len(rows), dtype=np.uint64)
     for column in rows.T:
         bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + column)
-    planes = [np.packbits(((minima >> np.uint64(b)) & np.uint64(1)).astype(bool)).view(np.int64) for b in range(BITS)]
     digest = int(mix(np.array([np.bitwise_xor.reduce(mix(shingles)) + np.uint64(len(shingles))]))[0].astype(np.int64))
-    return len(shingles), digest, bands.view(np.int64), np.concatenate(planes)
+    return len(shingles), digest, bands.view(np.int64), _low_bits(minima, BITS)
 
 
 def sketch(text: Column) -> Column:
@@ -80,28 +86,82 @@ def sketch(text: Column) -> Column:
     return run(text)
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Share of equal minima, from packed low bits; chance agreement is taken out."""
-    words = MINIMA // 64
-    differ = lambda i: F.get(a, i).bitwiseXOR(F.get(b, i))
-    unequal = sum(
-        F.bit_count(_any([differ(F.lit(w + plane * words)) for plane in range(BITS)])) for w in range(words)
-    )
-    chance = 0.5**BITS
-    return (1 - unequal / MINIMA - chance) / (1 - chance)
+def fine_signature(text: Column) -> Column:
+    """Packed lowest bits of ``FINE_MINIMA`` minima of a text that has words."""
+
+    @F.pandas_udf("array<long>")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = WordHashes()
+        for texts in batches:
+            yield pd.Series([_low_bits(_minima(shingle_set(t, hashes), FINE_MINIMA), 1) for t in texts])
+
+    return run(text)
+
 
+def may_be_similar(a: Column, b: Column, threshold: float, minima: int = MINIMA, bits: int = BITS) -> Column:
+    """Whether two texts' ``n_shingles`` and ``signature`` leave it open that they are similar enough.
+
+    The share of minima with equal low bits estimates the similarity once the
+    agreement that chance gives is taken out. Estimates up to five standard
+    deviations below the threshold pass.
+    """
+    words = minima // 64
+    differ = lambda i: F.get(a["signature"], i).bitwiseXOR(F.get(b["signature"], i))
+    plane = lambda i: differ(i) if bits == 1 else differ(i).bitwiseOR(differ(i + words))
+    unequal = F.aggregate(F.sequence(F.lit(0), F.lit(words - 1)), F.lit(0), lambda n, i: n + F.bit_count(plane(i)))
+    chance = 0.5**bits
+    equal = threshold + (1 - threshold) * chance
+    least = equal - 5 * math.sqrt(equal * (1 - equal) / minima)
+    smaller, larger = F.least(a["n_shingles"], b["n_shingles"]), F.greatest(a["n_shingles"], b["n_shingles"])
+    return (smaller >= larger * F.lit(threshold - 1e-9)) & (unequal <= math.ceil(minima * (1 - least)))
+
+
+def _with_leader(shared: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b) of each text with the leader of each of its bands.
+
+    The leader is the text that meets most others over all its bands: near the
+    middle of its group, where most members are similar enough.
+    """
+    met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    rank = F.struct(F.col("met"), (-F.col("doc_id")).alias("id"))
+    leaders = shared.join(met, "doc_id").groupBy("band").agg((-F.max(rank)["id"]).alias("leader"))
+    pairs = shared.join(leaders, "band").where("doc_id != leader")
+    return pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
-def _any(columns: list[Column]) -> Column:
-    first, *rest = columns
-    return _any([first.bitwiseOR(rest[0]), *rest[1:]]) if rest else first
+
+def _apart(shared: DataFrame, components: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Likely pairs (a, b) from different components that share two bands.
+
+    Texts of a key's first component are only held against those of others,
+    never against each other. A pair is made for its first two bands alone.
+    """
+    labelled = shared.select("band", "doc_id").join(components, "doc_id")
+    span = [F.min("component").alias("low"), F.max("component").alias("high")]
+    mixed = labelled.groupBy("band").agg(*span).where("low < high").select("band")
+    texts = labelled.join(mixed, "band").groupBy("doc_id", "component")
+    texts = texts.agg(F.sort_array(F.collect_set(F.hash("band"))).alias("bands")).where(F.size("bands") > 1)
+    later = lambda i: F.slice("bands", i + 2, F.size("bands"))
+    twos = F.flatten(F.transform("bands", lambda x, i: F.transform(later(i), lambda y: F.xxhash64(x, y))))
+    texts = cut_lineage(texts)
+    keyed = texts.select("doc_id", "component", F.explode(twos).alias("two"))
+    keys = keyed.groupBy("two").agg(*span).where("low < high").select("two", "low")
+    keyed = cut_lineage(keyed.join(keys, "two").select("two", "low", "doc_id"))
+    sketched = texts.join(keyed.select("doc_id").distinct(), "doc_id").join(docs, "doc_id")
+    sketched = cut_lineage(sketched.select("doc_id", "component", "bands", "n_shingles", fine_signature(F.col("text")).alias("signature")))
+    keyed = keyed.join(sketched, "doc_id")
+    x, y = keyed.where("component != low").alias("x"), keyed.drop("low").alias("y")
+    common = F.array_intersect("x.bands", "y.bands")
+    first = F.xxhash64(F.get(common, F.lit(0)), F.get(common, F.lit(1))) == F.col("x.two")
+    once = (F.col("x.component") > F.col("y.component")) & first
+    sides = [F.struct(f"{t}.n_shingles", f"{t}.signature") for t in "xy"]
+    pairs = x.join(y, (F.col("x.two") == F.col("y.two")) & once & may_be_similar(*sides, threshold, FINE_MINIMA, 1))
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    side = lambda x: sketches.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"s_{x}"))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b")
-    smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    likely = likely.where((smaller >= larger * F.lit(threshold - 1e-9)) & (estimated_similarity(F.col("s_a"), F.col("s_b")) >= threshold - MARGIN))
+    side = lambda x: sketches.select(F.col("doc_id").alias(x), F.struct("n_shingles", "signature").alias(f"s_{x}"))
+    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(may_be_similar(F.col("s_a"), F.col("s_b"), threshold))
     text = lambda x: docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"t_{x}"))
     both = likely.select("a", "b").join(text("a"), "a").join(text("b"), "b")
     per_cent = round(100 * threshold)
@@ -148,31 +208,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     distinct = cut_lineage(known.join(alone, "doc_id", "left_semi"))
 
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    shared = cut_lineage(banded.join(leaders.select("band", "a"), "band").select("band", "a", F.col("doc_id").alias("b")))
-    links = _confirm(shared.where("a < b").select("a", "b").distinct(), distinct, docs, threshold)
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = cut_lineage(banded.join(sizes, "band"))
+    links = _confirm(_with_leader(shared), distinct, docs, threshold)
     components = cut_lineage(_components(links, alone))
-
-    labelled = shared.select("band", F.col("b").alias("doc_id")).join(components, "doc_id")
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = labelled.join(mixed.select("band"), "band", "left_semi")
-    bands = apart.groupBy("doc_id", "component").agg(F.sort_array(F.collect_set("band")).alias("bands"))
-    twos = F.flatten(
-        F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, F.lit(MINIMA)), lambda y: F.xxhash64(x, y)))
-    )
-    keyed = cut_lineage(bands.select("doc_id", "component", F.explode(twos).alias("two")))
-    # One text per component and key stands against the other components' texts first in line.
-    heads = keyed.groupBy("two").agg(F.min("component").alias("lead"), F.max("component").alias("last")).where("lead < last")
-    apart = keyed.join(heads.select("two", "lead"), "two")
-    left, right = apart.where("component != lead"), apart
-    pairs = (
-        left.select("two", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
-        .join(right.select("two", F.col("doc_id").alias("y"), F.col("component").alias("cy")), "two")
-        .where("cx != cy")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
-    more = _confirm(pairs, distinct, docs, threshold)
+    more = _confirm(_apart(shared, components, docs.join(distinct.select("doc_id", "n_shingles"), "doc_id"), threshold), distinct, docs, threshold)
     everything = links.union(more).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a < b"))
     groups = _components(everything, sketches.select("doc_id").where("doc_id IS NOT NULL").distinct())
     return (
