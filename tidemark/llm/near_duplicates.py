@@ -6,9 +6,10 @@
 2. Texts that share a band key are candidates. First each is held only against
    a leader of its band, so a band of thousands of copies gives as many pairs
    and not their square.
-3. What those links leave apart is looked at again: texts in different
-   components that share two bands. A pair at the threshold shares nine of the
-   38 bands on average, and fewer than two once in 2,500 such pairs.
+3. What those links leave apart is looked at again: texts that share two bands
+   with texts of other components get a finer sketch, with more and longer
+   bands. A pair at the threshold shares nine of the 38 bands on average, and
+   fewer than two once in 2,500 such pairs.
 4. Packed signatures estimate a candidate's similarity by counting bits,
    corrected for minima whose low bits agree by chance. Candidates five
    standard deviations below the threshold go; the rest is confirmed on the
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import SHINGLE_WORDS, WordHashes, mix, shingle_set
-from tidemark.llm.text import read
+from tidemark.llm.text import read, stored
 from tidemark.operators.graph import connected_components
 from tidemark.session import cut_lineage
 
@@ -36,6 +37,9 @@ BAND_ROWS = 5
 BITS = 2
 # Texts that are compared with many others get a finer signature: one bit of each of so many minima.
 FINE_MINIMA = 2048
+# They meet in bands of more minima, which fewer dissimilar texts share; a pair at the threshold meets in nine of 120.
+FINE_BAND_ROWS = 9
+FINE_BANDS = 120
 
 SKETCH = "n_shingles long, digest long, bands array<long>, signature array<long>"
 
@@ -60,17 +64,23 @@ def _low_bits(minima: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate(planes).view(np.int64)
 
 
+def _band_keys(minima: np.ndarray, rows: int) -> np.ndarray:
+    """One key for every ``rows`` minima in a row; its place is part of the key."""
+    table = minima.reshape(-1, rows)
+    keys = np.arange(len(table), dtype=np.uint64)
+    for column in table.T:
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+    return keys.view(np.int64)
+
+
 def _sketch(text: str | None, hashes: WordHashes) -> tuple:
     shingles = shingle_set(text, hashes)
     if not len(shingles):
         return 0, None, None, None
     minima = _minima(shingles, MINIMA)
-    rows = minima[: MINIMA // BAND_ROWS * BAND_ROWS].reshape(-1, BAND_ROWS)
-    bands = np.arange(len(rows), dtype=np.uint64)
-    for column in rows.T:
-        bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + column)
+    bands = _band_keys(minima[: MINIMA // BAND_ROWS * BAND_ROWS], BAND_ROWS)
     digest = int(mix(np.array([np.bitwise_xor.reduce(mix(shingles)) + np.uint64(len(shingles))]))[0].astype(np.int64))
-    return len(shingles), digest, bands.view(np.int64), _low_bits(minima, BITS)
+    return len(shingles), digest, bands, _low_bits(minima, BITS)
 
 
 def sketch(text: Column) -> Column:
@@ -86,14 +96,16 @@ def sketch(text: Column) -> Column:
     return run(text)
 
 
-def fine_signature(text: Column) -> Column:
-    """Packed lowest bits of ``FINE_MINIMA`` minima of a text that has words."""
+def fine_sketch(text: Column) -> Column:
+    """Struct of the packed lowest bits of ``FINE_MINIMA`` minima of a text that has words, and keys of long bands."""
 
-    @F.pandas_udf("array<long>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("signature array<long>, bands array<long>")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for texts in batches:
-            yield pd.Series([_low_bits(_minima(shingle_set(t, hashes), FINE_MINIMA), 1) for t in texts])
+            minima = [_minima(shingle_set(t, hashes), FINE_MINIMA) for t in texts]
+            keys = [_band_keys(m[: FINE_BANDS * FINE_BAND_ROWS], FINE_BAND_ROWS) for m in minima]
+            yield pd.DataFrame({"signature": [_low_bits(m, 1) for m in minima], "bands": keys})
 
     return run(text)
 
@@ -129,32 +141,29 @@ def _with_leader(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
-def _apart(shared: DataFrame, components: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs (a, b) from different components that share two bands.
+def _apart(shared: DataFrame, components: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Likely pairs (a, b) from different components, from a finer sketch of texts that share two bands with such.
 
     Texts of a key's first component are only held against those of others,
-    never against each other. A pair is made for its first two bands alone.
+    never against each other. A pair is made for its first common key alone.
     """
     labelled = shared.select("band", "doc_id").join(components, "doc_id")
     span = [F.min("component").alias("low"), F.max("component").alias("high")]
     mixed = labelled.groupBy("band").agg(*span).where("low < high").select("band")
-    texts = labelled.join(mixed, "band").groupBy("doc_id", "component")
-    texts = texts.agg(F.sort_array(F.collect_set(F.hash("band"))).alias("bands")).where(F.size("bands") > 1)
-    later = lambda i: F.slice("bands", i + 2, F.size("bands"))
-    twos = F.flatten(F.transform("bands", lambda x, i: F.transform(later(i), lambda y: F.xxhash64(x, y))))
-    texts = cut_lineage(texts)
-    keyed = texts.select("doc_id", "component", F.explode(twos).alias("two"))
-    keys = keyed.groupBy("two").agg(*span).where("low < high").select("two", "low")
-    keyed = cut_lineage(keyed.join(keys, "two").select("two", "low", "doc_id"))
-    sketched = texts.join(keyed.select("doc_id").distinct(), "doc_id").join(docs, "doc_id")
-    sketched = cut_lineage(sketched.select("doc_id", "component", "bands", "n_shingles", fine_signature(F.col("text")).alias("signature")))
-    keyed = keyed.join(sketched, "doc_id")
+    open_texts = labelled.join(mixed, "band").groupBy("doc_id", "component").count().where("count > 1").drop("count")
+    sketched = open_texts.join(texts, "doc_id").withColumn("fine", fine_sketch(F.col("text")))
+    sketched = cut_lineage(sketched.select("doc_id", "component", "n_shingles", "fine.*"))
+    keyed = sketched.select("doc_id", "component", F.explode("bands").alias("key"))
+    keys = keyed.groupBy("key").agg(*span).where("low < high").select("key", "low")
+    keyed = cut_lineage(keyed.join(keys, "key").select("key", "low", "doc_id"))
+    short = F.transform("bands", lambda k: F.hash(k)).alias("bands")
+    keyed = keyed.join(sketched.select("doc_id", "component", "n_shingles", "signature", short), "doc_id")
     x, y = keyed.where("component != low").alias("x"), keyed.drop("low").alias("y")
-    common = F.array_intersect("x.bands", "y.bands")
-    first = F.xxhash64(F.get(common, F.lit(0)), F.get(common, F.lit(1))) == F.col("x.two")
-    once = (F.col("x.component") > F.col("y.component")) & first
     sides = [F.struct(f"{t}.n_shingles", f"{t}.signature") for t in "xy"]
-    pairs = x.join(y, (F.col("x.two") == F.col("y.two")) & once & may_be_similar(*sides, threshold, FINE_MINIMA, 1))
+    likely = may_be_similar(*sides, threshold, FINE_MINIMA, 1)
+    first = F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) == F.hash("x.key")
+    once = F.col("x.component") > F.col("y.component")
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & once & likely & first)
     return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
 
 
@@ -210,9 +219,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = cut_lineage(banded.join(sizes, "band"))
-    links = _confirm(_with_leader(shared), distinct, docs, threshold)
+    texts = shared.select("doc_id").distinct().join(distinct.select("doc_id", "n_shingles"), "doc_id").join(docs, "doc_id")
+    texts = stored(texts, "candidate_texts")
+    links = _confirm(_with_leader(shared), distinct, texts, threshold)
     components = cut_lineage(_components(links, alone))
-    more = _confirm(_apart(shared, components, docs.join(distinct.select("doc_id", "n_shingles"), "doc_id"), threshold), distinct, docs, threshold)
+    more = _confirm(_apart(shared, components, texts, threshold), distinct, texts, threshold)
     everything = links.union(more).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a < b"))
     groups = _components(everything, sketches.select("doc_id").where("doc_id IS NOT NULL").distinct())
     return (
