@@ -80,7 +80,7 @@ def test_results_do_not_depend_on_partitioning(spark, odd, tmp_path):
         return (
             spark_rows(cleaning.clean_customer_accounts(spark, odd)),
             spark_rows(sync.replay(spark, odd, str(tmp_path / f"state{n}"))),
-            spark_rows(cut_into_batches(records, max_window_rows=None).select("event_id", "window_start", "chunk")),
+            spark_rows(cut_into_batches(records).select("event_id", "window_start", "chunk")),
             spark_rows(snapshots.quarantine_bad_accounts(spark, odd)),
         )
 

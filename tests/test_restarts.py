@@ -86,6 +86,41 @@ def test_change_digest_restart_emits_each_batch_once(spark, data_dir, folder, tm
     assert out.count() == out.select("window_start", "chunk", "table_name").distinct().count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_change_digest_counts_records_that_arrive_after_their_minute(spark, data_dir, folder, tmp_path):
+    root, landing, state = os.path.join(data_dir, folder), str(tmp_path / "in"), str(tmp_path / "state")
+    table = pq.read_table(os.path.join(root, "change_records.parquet"))
+    arrivals = sorted(table.column("arrived_at").to_pylist())
+    cut = arrivals[len(arrivals) // 2]
+    second = landing_with(root, landing, "change_records", lambda t: pc.less(t["arrived_at"], cut))
+    change_streams.run_change_digest(spark, landing, state, lateness_seconds=0)
+    second()
+    out = change_streams.run_change_digest(spark, landing, state, lateness_seconds=0)
+    again = change_streams.run_change_digest(spark, landing, state, lateness_seconds=0)
+    counted = out.agg(F.sum(F.col("inserts") + F.col("removes") + F.col("modifies"))).first()[0]
+    assert counted == sum(e in ("INSERT", "REMOVE", "MODIFY") for e in table.column("event_name").to_pylist())
+    assert out.count() == out.select("window_start", "chunk", "table_name").distinct().count()
+    assert spark_rows(again) == spark_rows(out)
+
+
+def test_ingest_stopped_before_the_log_keeps_the_digest(spark, sf001, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+    write_digest = ingest._digest
+
+    def stop(*args):
+        write_digest(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ingest, "_digest", stop)
+    with pytest.raises(Exception):
+        ingest.run_snapshot_ingest(spark, sf001, state)
+    assert sync._applied_log(spark, state) == []
+    monkeypatch.setattr(ingest, "_digest", write_digest)
+    ingest.run_snapshot_ingest(spark, sf001, state)
+    digests = spark.read.parquet(os.path.join(state, "digests")).collect()
+    assert sorted(r["snapshot_id"] for r in digests) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_dedup_restart_keeps_earliest_delivery_once(spark, data_dir, folder, tmp_path):
     sf001 = os.path.join(data_dir, folder)

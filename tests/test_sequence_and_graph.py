@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidemark.operators.graph import connected_components
+from tidemark.operators import changes as C
 from tidemark.operators.sequence import ordinal_within
 
 
@@ -29,15 +30,24 @@ def brute_ordinals(rows):
     return out
 
 
-def test_ordinal_within_both_plans_match_brute_force(spark):
+def test_ordinals_match_brute_force_also_with_further_columns(spark):
     rows = skewed_rows()
-    df = spark.createDataFrame(rows, "g int, t int, e string")
-    want = brute_ordinals(rows)
-    window_plan = ordinal_within(df, ["g"], ["t", "e"], "pos", max_window_rows=10**9)
-    range_plan = ordinal_within(df, ["g"], ["t", "e"], "pos", max_window_rows=None)
-    assert {r["e"]: r["pos"] for r in window_plan.collect()} == want
-    assert {r["e"]: r["pos"] for r in range_plan.collect()} == want
-    assert range_plan.count() == len(rows)
+    df = spark.createDataFrame(rows, "g int, t int, e string").withColumn("event_name", F.lit("INSERT"))
+    out = ordinal_within(df, ["g"], ["t", "e"], "pos")
+    assert {r["e"]: r["pos"] for r in out.collect()} == brute_ordinals(rows)
+    assert out.count() == len(rows)
+
+
+def test_batches_of_one_hot_minute_hold_a_hundred_records_each(spark):
+    ids = spark.range(50_000)
+    records = ids.select(
+        F.timestamp_micros(F.lit(1_770_000_000_000_000) + F.pmod(F.xxhash64("id"), F.lit(3_000_000))).alias("approx_created_at"),
+        F.sha1(F.col("id").cast("string").cast("binary")).alias("event_id"),
+        F.lit("INSERT").alias("event_name"),
+    )
+    counts = C.batch_counts(C.cut_into_batches(records)).collect()
+    assert sorted(r["chunk"] for r in counts) == list(range(1, 501))
+    assert {r["inserts"] for r in counts} == {100}
 
 
 def union_find(edges):

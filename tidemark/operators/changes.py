@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import table_name_from_source
-from tidemark.operators.sequence import MAX_WINDOW_GROUP_ROWS, ordinal_within
+from tidemark.operators.sequence import ordinal_within
 
 EVENT_NAMES = {"inserts": "INSERT", "removes": "REMOVE", "modifies": "MODIFY"}
 
@@ -47,7 +47,6 @@ def cut_into_batches(
     tie: str = "event_id",
     window: str = "1 minute",
     max_rows: int = 100,
-    max_window_rows: int | None = MAX_WINDOW_GROUP_ROWS,
 ) -> DataFrame:
     """Assign each record to a batch: its event-time window and a chunk number.
 
@@ -56,7 +55,7 @@ def cut_into_batches(
     ``window_start`` and ``chunk``. Every row counts, repeats included.
     """
     with_window = records.withColumn("window_start", F.window(F.col(ts), window).start)
-    numbered = ordinal_within(with_window, ["window_start"], [ts, tie], "_pos", max_window_rows)
+    numbered = ordinal_within(with_window, ["window_start"], [ts, tie], "_pos")
     return numbered.withColumn("chunk", (F.floor((F.col("_pos") - 1) / max_rows) + 1).cast("int")).drop("_pos")
 
 

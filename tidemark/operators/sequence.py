@@ -1,64 +1,40 @@
 """Row numbers within groups that stay safe when one group is huge.
 
-``row_number`` over a window partitioned by the group sends each whole group
-to one task. When the largest group is small that is the cheapest plan. When
-it is not (a burst minute holding a third of a change stream), the rows are
-range-partitioned on the full sort key instead, so a hot group spreads over
-many tasks; each task numbers its slice, and per-slice offsets, computed from
-a small table of slice counts, make the numbers global.
+``row_number`` over a window partitioned by the group would send each whole
+group to one task. Here the rows are range-partitioned on the group and the
+full sort key instead, so a burst minute spreads over many tasks. Each task
+numbers its slice; offsets computed from a small table of slice counts make the
+numbers global.
+
+Range boundaries come from a sample and can differ between two evaluations, so
+the numbered slices are written to the shared checkpoint folder once, and both
+the counts and the result are read from there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest group numbered by a plain window; beyond it the range plan is used.
-MAX_WINDOW_GROUP_ROWS = 5_000_000
+from tidemark.session import cut_lineage
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
-def largest_group(df: DataFrame, group: Sequence[str]) -> int:
-    """Row count of the largest group (0 for no rows); one aggregation pass."""
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    top = sizes.agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
-def ordinal_within(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    name: str = "ordinal",
-    max_window_rows: int | None = MAX_WINDOW_GROUP_ROWS,
-) -> DataFrame:
+def ordinal_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "ordinal") -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order`` (ascending) within each ``group``.
 
     ``order`` must make rows unique within a group for the numbering to be
-    repeatable. ``max_window_rows=None`` forces the range-partitioned plan.
+    repeatable. All columns of ``df`` are checkpointed, so pass only those needed.
     """
-    if max_window_rows is not None and largest_group(df, group) <= max_window_rows:
-        w = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w))
-    return _ordinal_by_ranges(df, group, order, name)
-
-
-def _ordinal_by_ranges(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    spark = df.sparkSession
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order))
-    )
-    counts = ranged.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy("_slice", *group).orderBy(*order)
+    local = cut_lineage(ranged.withColumn("_local", F.row_number().over(within)))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    counts = local.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     l, o = local.alias("l"), offsets.alias("o")
     cond = [F.col("l._slice") == F.col("o._slice")] + [F.col(f"l.{g}").eqNullSafe(F.col(f"o.{g}")) for g in group]
     joined = l.join(o, cond, "inner").select("l.*", "o._offset")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_slice", "_local", "_offset")
+    return joined.withColumn(name, F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset")

@@ -3,10 +3,10 @@
 - ``change_batches`` / ``change_counts_per_batch``: records land from the stream
   exactly once; batches are cut from the landed records (one-minute event-time
   windows, chunks of at most 100 ordered by change time and event id).
-- ``change_digest``: per micro-batch, digests of windows the event-time
-  watermark has closed are appended to an outbox; the end of the stream closes
-  the rest. A window is emitted once; records later than the allowed lateness
-  for an already emitted window are not counted again.
+- ``change_digest``: per micro-batch, digests of minutes that are old enough are
+  appended to an outbox. Records that arrive for such a minute later on are
+  published as further chunks of it. Minutes still open are computed when the
+  result is read.
 - ``daily_change_digest``: a stateful streaming aggregation per UTC day and
   table, complete output per micro-batch.
 - ``dedup_redelivered_changes``: each event id passes once, the earliest
@@ -48,79 +48,92 @@ def landed_change_records(spark: SparkSession, root: str, state: str) -> DataFra
 def change_batches(spark: SparkSession, root: str) -> DataFrame:
     """Batches of at most 100 records per one-minute window, over the whole stream."""
     records = landed_change_records(spark, root, work_dir(spark, "change_batches"))
-    return C.batch_summary(C.cut_into_batches(records))
+    return C.batch_summary(C.cut_into_batches(records.select("approx_created_at", "event_id")))
 
 
 def change_counts_per_batch(spark: SparkSession, root: str) -> DataFrame:
     """INSERT, REMOVE and MODIFY counts per change batch, over the whole stream."""
     records = landed_change_records(spark, root, work_dir(spark, "change_counts_per_batch"))
-    return C.batch_counts(C.cut_into_batches(records))
+    return C.batch_counts(C.cut_into_batches(records.select("approx_created_at", "event_id", "event_name")))
 
 
 DIGEST_COLUMNS = ["window_start", "chunk", "table_name", "inserts", "removes", "modifies", "message"]
 
 
-def _emit_closed_windows(spark: SparkSession, state: str, seq: int, mark) -> None:
-    """Append digests of windows not emitted yet and closed by the watermark.
+DIGEST_INPUT = ["approx_created_at", "event_id", "event_name", "event_source"]
 
-    ``mark`` is the newest change time seen minus the allowed lateness (None
-    closes every window, at the end of the available input). Outbox folders
-    are ordered by ``seq``: micro-batch ``b`` writes ``2b`` and the
-    end-of-input flush after batch ``b`` writes ``2b + 1``, so a flush and the
-    next run's first micro-batch never share a folder. Only landed records of
-    windows not yet emitted are read (a filter pushed into the scan).
+
+def _digest(records: DataFrame) -> DataFrame:
+    rows = C.with_table_name(records.select(*DIGEST_INPUT)).drop("event_source")
+    return C.digest(C.cut_into_batches(rows)).select(*DIGEST_COLUMNS)
+
+
+def _landed(spark: SparkSession, state: str) -> DataFrame:
+    schema = spark.createDataFrame([], CHANGE_RECORDS).select(*DIGEST_INPUT).schema.add("batch_id", "long")
+    return spark.read.schema(schema).parquet(f"{state}/landing")
+
+
+def _publish(spark: SparkSession, state: str, batch_id: int, before: dt.datetime | None, mark: dt.datetime) -> None:
+    """Append digests of all landed records older than ``mark`` that are not published yet.
+
+    Up to the last batch everything older than ``before`` was published; what
+    is new is this batch's records and those between the two marks. Chunks of
+    a minute that was published before go on where it ended.
     """
-    landed = spark.read.schema(CHANGE_RECORDS).parquet(f"{state}/landing")
-    emitted = earlier_batches(spark, f"{state}/outbox", seq, "seq")
-    open_rows = landed
-    if emitted is not None:
-        through = emitted.agg(F.max("window_start")).first()[0]
-        if through is not None:
-            open_rows = landed.where(F.col("approx_created_at") >= F.lit(through) + F.expr("INTERVAL 1 MINUTE"))
-    if mark is not None:
-        open_rows = open_rows.where(F.col("approx_created_at") < F.date_trunc("minute", F.lit(mark)))
-    batched = C.cut_into_batches(C.with_table_name(open_rows))
-    write_batch(C.digest(batched).select(*DIGEST_COLUMNS), f"{state}/outbox", seq, "seq")
-
-
-def _advance_mark(spark: SparkSession, state: str, batch: DataFrame, batch_id: int):
-    """Newest change time seen through ``batch_id``, kept per batch in ``marks``."""
-    newest = batch.agg(F.max("approx_created_at")).first()[0]
-    earlier = earlier_batches(spark, f"{state}/marks", batch_id)
-    before = earlier.agg(F.max("newest")).first()[0] if earlier is not None else None
-    candidates = [t for t in (newest, before) if t is not None]
-    current = max(candidates) if candidates else None
-    write_batch(spark.createDataFrame([(current,)], "newest timestamp"), f"{state}/marks", batch_id)
-    return current
+    created = F.col("approx_created_at")
+    due = _landed(spark, state).where((F.col("batch_id") <= batch_id) & (created < F.lit(mark)))
+    if before is not None:
+        due = due.where((F.col("batch_id") == batch_id) | (created >= F.lit(before)))
+    digest = _digest(due)
+    published = earlier_batches(spark, f"{state}/outbox", batch_id)
+    if published is not None:
+        ends = published.groupBy("window_start").agg(F.max("chunk").alias("_end"))
+        chunk = F.col("chunk") + F.coalesce("_end", F.lit(0))
+        digest = digest.join(ends, "window_start", "left").withColumn("chunk", chunk).select(*DIGEST_COLUMNS)
+    write_batch(digest, f"{state}/outbox", batch_id)
+
+
+def _mark(newest: dt.datetime | None, lateness_seconds: int) -> dt.datetime | None:
+    """Start of the first minute that is still open."""
+    return None if newest is None else (newest - dt.timedelta(seconds=lateness_seconds)).replace(second=0, microsecond=0)
+
+
+def _newest(spark: SparkSession, state: str, before_batch: int | None = None) -> dt.datetime | None:
+    """Newest change time seen in all batches, or in those before ``before_batch``."""
+    marks = read_if_exists(spark, f"{state}/marks")
+    if marks is None:
+        return None
+    if before_batch is not None:
+        marks = marks.where(F.col("batch_id") < before_batch)
+    return marks.agg(F.max("newest")).first()[0]
 
 
 def run_change_digest(spark: SparkSession, root: str, state: str, lateness_seconds: int = 3600) -> DataFrame:
     """Stream change records, publish digests of closed batches to the outbox.
 
-    Each micro-batch lands its records and advances the newest change time
-    seen; digests of minutes older than that time minus ``lateness_seconds``
-    are appended to the outbox. When the available input is consumed, the
-    remaining windows are closed too. A restart resumes from the checkpoint
-    and neither repeats nor skips a published batch. Returns the outbox.
+    Each micro-batch lands its records; minutes older than the newest change
+    time minus ``lateness_seconds`` are published, and so are later records
+    for them, as further chunks. A restart resumes from the checkpoint and
+    neither repeats nor skips a record. Returns the outbox together with the
+    digests of the minutes that are still open, so every landed record counts
+    once.
     """
     use_utc(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{state}/landing", batch_id)
-        newest = _advance_mark(spark, state, batch, batch_id)
-        if newest is not None:
-            mark = newest - dt.timedelta(seconds=lateness_seconds)
-            _emit_closed_windows(spark, state, 2 * batch_id, mark)
-
-    stream = table_stream(spark, root, TABLE, CHANGE_RECORDS)
-    for_each_batch(stream, f"{state}/checkpoints/digest", on_batch)
-    done = read_if_exists(spark, f"{state}/outbox")
-    if done is None:
-        return spark.createDataFrame([], "window_start timestamp, chunk int, table_name string, inserts bigint, "
-                                     "removes bigint, modifies bigint, message string")
-    last = done.agg(F.max("seq")).first()[0]
-    _emit_closed_windows(spark, state, last if last % 2 == 1 else last + 1, None)
-    return spark.read.parquet(f"{state}/outbox").select(*DIGEST_COLUMNS)
+        newest, earlier = batch.agg(F.max("approx_created_at")).first()[0], _newest(spark, state, batch_id)
+        write_batch(spark.createDataFrame([(newest,)], "newest timestamp"), f"{state}/marks", batch_id)
+        known = [t for t in (newest, earlier) if t is not None]
+        if known:
+            _publish(spark, state, batch_id, _mark(earlier, lateness_seconds), _mark(max(known), lateness_seconds))
+
+    for_each_batch(table_stream(spark, root, TABLE, CHANGE_RECORDS), f"{state}/checkpoints/digest", on_batch)
+    mark = _mark(_newest(spark, state), lateness_seconds)
+    if mark is None:
+        return _digest(spark.createDataFrame([], CHANGE_RECORDS))
+    still_open = _digest(_landed(spark, state).where(F.col("approx_created_at") >= F.lit(mark)))
+    return spark.read.parquet(f"{state}/outbox").select(*DIGEST_COLUMNS).union(still_open)
 
 
 def change_digest(spark: SparkSession, root: str) -> DataFrame:
