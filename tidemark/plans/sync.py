@@ -16,6 +16,7 @@ version from the log.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark import StorageLevel
@@ -174,7 +175,13 @@ def _applied_log(spark: SparkSession, state_dir: str) -> list[int]:
 
 
 def apply_snapshot(
-    spark: SparkSession, root: str, state_dir: str, current: DataFrame, snapshot_id: int, as_of: str
+    spark: SparkSession,
+    root: str,
+    state_dir: str,
+    current: DataFrame,
+    snapshot_id: int,
+    as_of: str,
+    before_logging: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Sync one snapshot into ``current`` and record it under ``state_dir``.
 
@@ -182,7 +189,9 @@ def apply_snapshot(
     previous row) bucketed by account number, then the change
     records, then logs the snapshot as applied. The next sync joins that
     version without shuffling it. Every write replaces its own folder, so
-    repeating a step after a failure is harmless. Returns the new store
+    repeating a step after a failure is harmless. ``before_logging`` is called
+    with the snapshot id for whatever else belongs to an applied snapshot: one
+    that is logged is never looked at again. Returns the new store
     version's rows.
     """
     rows = snapshot_rows(spark, root, snapshot_id)
@@ -202,6 +211,8 @@ def apply_snapshot(
     by_account.unpersist()
     merged = spark.table(name)
     M.merge_changes(merged).write.mode("overwrite").parquet(f"{state_dir}/changes/snapshot_id={snapshot_id}")
+    if before_logging is not None:
+        before_logging(snapshot_id)
     spark.createDataFrame(
         [(snapshot_id, as_of, store_buckets(spark))], "snapshot_id int, as_of string, buckets int"
     ).write.mode("append").parquet(f"{state_dir}/applied")

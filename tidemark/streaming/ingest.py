@@ -4,8 +4,9 @@ A manifest is written after both files of a snapshot have landed; it names
 the snapshot and its sync date. Each micro-batch takes the manifests that
 arrived, in snapshot order, and applies every snapshot whose id is greater
 than the last applied one, so re-sent and older manifests are ignored. A
-snapshot without account rows is refused (recorded, not applied), because
-syncing an empty delivery would soft-delete every account.
+snapshot of which cleaning leaves no row, such as one with an empty customers
+file, is refused (recorded, not applied), because syncing it would soft-delete
+every account.
 
 State lives in one folder: store versions per applied snapshot (the newest
 one is current), change records and a digest per applied snapshot, the
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import changes as C
+from tidemark.plans.cleaning import cleaned_rows
 from tidemark.plans.sync import apply_snapshot, current_store
 from tidemark.schemas import SNAPSHOT_MANIFESTS
 from tidemark.session import use_utc, work_dir
-from tidemark.sources import tables
 from tidemark.streaming.common import for_each_batch, table_stream
 
 
@@ -34,9 +35,9 @@ def _digest(spark: SparkSession, state: str, snapshot_id: int) -> None:
     digest.write.mode("overwrite").parquet(f"{state}/digests/snapshot_id={snapshot_id}")
 
 
-def _has_accounts(spark: SparkSession, root: str, snapshot_id: int) -> bool:
-    accounts = tables.account_snapshots(spark, root).where(F.col("snapshot_id") == snapshot_id)
-    return accounts.where(F.col("customer_id").isNotNull() | F.col("account_number").isNotNull()).limit(1).count() > 0
+def _has_rows(spark: SparkSession, root: str, snapshot_id: int) -> bool:
+    """Whether anything is left of the snapshot once its customers and accounts are joined and cleaned."""
+    return cleaned_rows(spark, root).where(F.col("snapshot_id") == snapshot_id).limit(1).count() > 0
 
 
 def run_snapshot_ingest(spark: SparkSession, root: str, state: str) -> DataFrame:
@@ -50,13 +51,13 @@ def run_snapshot_ingest(spark: SparkSession, root: str, state: str) -> DataFrame
         for snapshot_id, as_of in arrived:
             if last is not None and snapshot_id <= last:
                 continue
-            if not _has_accounts(spark, root, snapshot_id):
+            if not _has_rows(spark, root, snapshot_id):
                 spark.createDataFrame([(snapshot_id, as_of, batch_id)], "snapshot_id int, as_of string, batch_id long").write.mode(
                     "overwrite"
                 ).parquet(f"{state}/refused/snapshot_id={snapshot_id}")
                 continue
-            current = apply_snapshot(spark, root, state, current, snapshot_id, as_of)
-            _digest(spark, state, snapshot_id)
+            digest = lambda applied: _digest(spark, state, applied)
+            current = apply_snapshot(spark, root, state, current, snapshot_id, as_of, before_logging=digest)
             last = snapshot_id
 
     stream = table_stream(spark, root, "snapshot_manifests", SNAPSHOT_MANIFESTS)
