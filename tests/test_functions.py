@@ -76,16 +76,11 @@ def test_derived_key_needs_every_part(spark):
 
 def test_null_policy_order_is_visible(spark):
     df = spark.createDataFrame([(8, None, None)], "customer_id long, account_number string, type_of_account string")
-    fill_first = clean.apply_null_policies(
-        df, ["fillna", "coalesce"], ["type_of_account"], "unknown", "account_number", "customer_id", "type_of_account"
-    )
-    derive_first = clean.apply_null_policies(
-        df, ["coalesce", "fillna"], ["type_of_account"], "unknown", "account_number", "customer_id", "type_of_account"
-    )
+    key = ("account_number", "customer_id", "type_of_account")
+    fill_first = clean.fill_derived_key(clean.fill_constant(df, ["type_of_account"], "unknown"), *key)
+    derive_first = clean.fill_constant(clean.fill_derived_key(df, *key), ["type_of_account"], "unknown")
     assert fill_first.first()["account_number"] == "8unknown"
     assert derive_first.first()["account_number"] is None
-    with pytest.raises(ValueError):
-        clean.apply_null_policies(df, ["dropsome"])
 
 
 def test_fill_skips_columns_of_other_types(spark):
@@ -100,9 +95,9 @@ def test_drop_all_and_any(spark):
     assert clean.drop_any_null(df).count() == 1
 
 
-def test_concat_columns_drop_keeps_output_named_like_an_input(spark):
+def test_merged_name_may_replace_one_of_its_parts(spark):
     df = spark.createDataFrame([("a", "b")], "name string, last string")
-    out = clean.concat_columns(df, "name", " ", True, "name", "last")
+    out = clean.merge_into_name(df, ["name", "last"])
     assert out.columns == ["name"] and out.first()["name"] == "a b"
 
 

@@ -43,39 +43,6 @@ def fill_derived_key(df: DataFrame, column: str, *parts: str) -> DataFrame:
     return df.withColumn(column, derived_key(column, *parts))
 
 
-NULL_POLICIES = ("dropall", "dropany", "fillna", "coalesce")
-
-
-def apply_null_policies(
-    df: DataFrame,
-    policies: Sequence[str],
-    fill_columns: Sequence[str] | None = None,
-    fill_value=None,
-    key_column: str | None = None,
-    *key_parts: str,
-) -> DataFrame:
-    """Apply NULL policies in the caller's order, each to the previous result.
-
-    ``dropall`` and ``dropany`` drop rows; ``fillna`` fills ``fill_columns`` with
-    ``fill_value``; ``coalesce`` fills ``key_column`` from ``key_parts``. An
-    unknown policy name raises instead of being ignored.
-    """
-    for policy in policies:
-        if policy == "dropall":
-            df = drop_all_null(df)
-        elif policy == "dropany":
-            df = drop_any_null(df)
-        elif policy == "fillna":
-            df = fill_constant(df, fill_columns or [], fill_value)
-        elif policy == "coalesce":
-            if key_column is None or not key_parts:
-                raise ValueError("the coalesce policy needs a key column and its parts")
-            df = fill_derived_key(df, key_column, *key_parts)
-        else:
-            raise ValueError(f"unknown NULL policy {policy!r}; choose from {NULL_POLICIES}")
-    return df
-
-
 # Rules applied by column name: the column they read and the expression they build.
 COLUMN_RULES: Mapping[str, Callable[[Column], Column]] = {
     "state": canonical_state,
@@ -97,16 +64,10 @@ def apply_column_rule(df: DataFrame, base_col: str, new_col: str | None = None)
     return df.withColumn(new_col or base_col, rule(F.col(base_col)))
 
 
-def concat_columns(df: DataFrame, new_col: str, sep: str = "", drop: bool = False, *columns: str) -> DataFrame:
-    """Add ``new_col`` joining ``columns`` with ``sep`` (NULLs skipped).
-
-    With ``drop`` the inputs are removed afterwards, except one that shares the
-    output's name.
-    """
-    out = df.withColumn(new_col, join_text(sep, *columns))
-    if drop:
-        out = out.drop(*[c for c in columns if c != new_col])
-    return out
+def merge_into_name(df: DataFrame, parts: Sequence[str], name: str = "name") -> DataFrame:
+    """Put one text column in the place of its ``parts``: the non-NULL ones with a space between."""
+    others = [F.col(c) for c in df.columns if c not in {*parts, name}]
+    return df.select(*others, join_text(" ", *parts).alias(name))
 
 
 def conform_lengths(df: DataFrame, lengths: Mapping[str, int]) -> DataFrame:

@@ -19,8 +19,10 @@ from tidemark.functions.columns import iso_millis_text
 from tidemark.operators.joins import join_on
 from tidemark.operators.clean import (
     apply_column_rule,
-    apply_null_policies,
-    concat_columns,
+    drop_all_null,
+    fill_constant,
+    fill_derived_key,
+    merge_into_name,
 )
 
 SNAPSHOT_KEY = ["snapshot_id", "customer_id"]
@@ -52,19 +54,12 @@ def clean_customer_accounts(
     joined row.
     """
     joined = join_on(customers, accounts, keys)
-    filled = apply_null_policies(
-        joined,
-        ["dropall", "fillna", "coalesce"],
-        [first_name, last_name, "gender", "state", "type_of_account"],
-        "unknown",
-        "account_number",
-        "customer_id",
-        "type_of_account",
-    )
+    known = fill_constant(drop_all_null(joined), [first_name, last_name, "gender", "state", "type_of_account"], "unknown")
+    filled = fill_derived_key(known, "account_number", "customer_id", "type_of_account")
     out = (
         filled.transform(apply_column_rule, "type_of_account")
         .transform(apply_column_rule, "state")
-        .transform(concat_columns, "name", " ", True, first_name, last_name)
+        .transform(merge_into_name, [first_name, last_name])
         .transform(apply_column_rule, "created_at", "created_at_year")
     )
     lead = [k for k in keys]

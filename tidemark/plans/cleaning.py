@@ -87,9 +87,8 @@ def derive_account_numbers(spark: SparkSession, root: str) -> DataFrame:
     customer id digits followed by the type.
     """
     accounts = tables.account_snapshots(spark, root)
-    return clean.apply_null_policies(
-        accounts, ["fillna", "coalesce"], ["type_of_account"], "unknown", "account_number", "customer_id", "type_of_account"
-    )
+    typed = clean.fill_constant(accounts, ["type_of_account"], "unknown")
+    return clean.fill_derived_key(typed, "account_number", "customer_id", "type_of_account")
 
 
 def drop_blank_account_rows(spark: SparkSession, root: str) -> DataFrame:
