@@ -1,8 +1,8 @@
 """Approximate statistics for dashboards over very large snapshots.
 
 Each keeps bounded state per group: HyperLogLog++ sketches for distinct
-counts, Bernoulli row samples for NULL shares, and exact map-side combined
-counts (which are themselves within any error bound) for heavy hitters.
+counts, Bernoulli row samples for NULL shares, and frequent-items sketches for
+heavy hitters.
 """
 
 from __future__ import annotations
@@ -31,16 +31,18 @@ def approx_customers_by_state(spark: SparkSession, root: str, rsd: float = 0.01)
 def heavy_hitter_owners(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
     """Customers owning at least ``threshold`` of a snapshot's account rows.
 
-    Counts per owner are combined map-side, so a dominant owner reduces to
-    one partial count per task before the shuffle; the snapshot totals are a
-    one-row-per-snapshot aggregate joined on the snapshot id.
+    One pass keeps a frequent-items sketch of at most 10,000 owners per
+    snapshot, so memory doesn't grow with the number of owners. No more than
+    ``1 / threshold`` owners can qualify; a few more are asked for, since counts
+    are estimates.
     """
     accounts = tables.account_snapshots(spark, root).where(F.col("customer_id").isNotNull())
-    per = accounts.groupBy("snapshot_id", "customer_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    totals = accounts.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_n"))
-    j = per.join(totals, "snapshot_id")
-    share = F.col("est_rows") / F.col("_n")
-    return j.where(share >= threshold).select("snapshot_id", "customer_id", "est_rows", share.alias("share"))
+    most = int(1 / threshold) + 12
+    top = F.expr(f"approx_top_k(customer_id, {most}, 10000)").alias("top")
+    per = accounts.groupBy("snapshot_id").agg(top, F.count(F.lit(1)).alias("n"))
+    owners = per.select("snapshot_id", "n", F.inline("top").alias("customer_id", "est_rows"))
+    share = F.col("est_rows") / F.col("n")
+    return owners.where(share >= threshold).select("snapshot_id", "customer_id", "est_rows", share.alias("share"))
 
 
 def sampled_null_percent(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
