@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,11 +48,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared root."""
-    path = f"{shared_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """Path of a fresh folder for one run of ``job`` under the shared root; the first write makes it."""
+    return f"{shared_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
