@@ -29,8 +29,8 @@ HINTS = {
 LONG_STRING = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
-# Mean log-likelihood ratio for each character pair above which a string counts as random.
-MIN_RATIO = 0.5
+# Mean log-likelihood ratio for each character pair above which a string counts as random: at 0 both models are as likely.
+MIN_RATIO = 0.0
 
 
 def _none() -> Column:
