@@ -56,3 +56,23 @@ def approx_change_lag_quantiles(spark: SparkSession, root: str, accuracy: int =
         "table_name", "n_records",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"),
     )
+
+
+def late_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Records per table and UTC day that missed the digest of their minute.
+
+    A digest is published when its minute ends. ``allowance_99`` is the waiting
+    time after which 99% of the records would have been in time.
+    """
+    use_utc(spark)
+    end = F.date_trunc("minute", "approx_created_at") + F.expr("INTERVAL 1 MINUTE")
+    late_by = F.greatest(F.unix_micros("arrived_at") - F.unix_micros(end), F.lit(0)) / F.lit(1_000_000.0)
+    records = C.with_table_name(tables.change_records(spark, root)).withColumn("late_by", late_by)
+    late = F.col("late_by") > 0
+    return records.groupBy("table_name", F.to_date("approx_created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(late).alias("late_records"),
+        F.count_distinct(F.when(late, F.date_trunc("minute", "approx_created_at"))).alias("late_minutes"),
+        F.max("late_by").alias("max_lateness"),
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY late_by)").alias("allowance_99"),
+    )

@@ -52,6 +52,7 @@ JOBS = {
     "live_accounts_rollup": sync.live_accounts_rollup,
     # change records
     "late_change_records": changes.late_change_records,
+    "late_change_impact": changes.late_change_impact,
     "change_table_materialize": changes.change_table_materialize,
     "approx_change_lag_quantiles": changes.approx_change_lag_quantiles,
     "change_batches": change_streams.change_batches,
