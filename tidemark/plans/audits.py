@@ -44,7 +44,6 @@ def version_integrity(spark: SparkSession, root: str, state_dir: str) -> DataFra
     initial = tables.account_store(spark, root).select(*STORE_COLUMNS).withColumn("snapshot_id", F.lit(0))
     versions = spark.read.parquet(f"{state_dir}/store").select(*STORE_COLUMNS, "snapshot_id")
     allv = initial.unionByName(versions)
-    ids = allv.select("snapshot_id").distinct()
     per_key = allv.groupBy("snapshot_id", *STORE_KEY).agg(F.count(F.lit(1)).alias("_n"))
     dup = per_key.groupBy("snapshot_id").agg(F.count_if(F.col("_n") > 1).alias("duplicate_keys"))
     basic = allv.groupBy("snapshot_id").agg(
@@ -54,7 +53,7 @@ def version_integrity(spark: SparkSession, root: str, state_dir: str) -> DataFra
     )
     prev = allv.select((F.col("snapshot_id") + 1).alias("snapshot_id"), *STORE_KEY, F.col("deleted_at").alias("_was"))
     cur = allv.select("snapshot_id", *STORE_KEY, F.col("deleted_at").alias("_now"), F.lit(True).alias("_here"))
-    pairs = prev.join(cur, ["snapshot_id", *STORE_KEY], "left").join(ids, "snapshot_id", "left_semi")
+    pairs = prev.join(cur, ["snapshot_id", *STORE_KEY], "left")
     moves = pairs.groupBy("snapshot_id").agg(
         F.count_if(F.col("_here").isNull()).alias("lost_keys"),
         F.count_if(F.col("_was").isNotNull() & F.col("_now").isNotNull() & (F.col("_was") != F.col("_now"))).alias(

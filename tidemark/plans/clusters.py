@@ -8,9 +8,10 @@ cluster service and drops repeated deliveries; per-cluster facts are then
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.states import ascii_lower
 from tidemark.operators.events import matches_pattern
 from tidemark.session import use_utc
 from tidemark.sources import tables
@@ -18,6 +19,7 @@ from tidemark.sources import tables
 # The cluster service's state-change events.
 STATE_CHANGES = {"source": ["aws.emr"], "detail_type": ["EMR Cluster State Change"]}
 TERMINAL_STATES = ["TERMINATED", "TERMINATED_WITH_ERRORS"]
+DOWN_STATES = ["TERMINATING", *TERMINAL_STATES]
 
 
 def state_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +79,35 @@ def cluster_failures_daily(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("_end.state") == "TERMINATED_WITH_ERRORS").alias("failed"),
     )
     return daily.withColumn("failure_rate", F.col("failed") / (F.col("terminated") + F.col("failed")))
+
+
+def cluster_idle_time_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: clusters up, seconds they were up, and seconds and share idled in WAITING.
+
+    A cluster stays in an event's state until its next event, and in its last
+    state until the latest event of all clusters. Stretches are split at
+    midnight. Letter case of states is ignored; events without a time are too.
+    """
+    use_utc(spark)
+    placed = F.col("cluster_id").isNotNull() & F.col("state").isNotNull() & F.col("event_time").isNotNull()
+    events = state_changes(spark, root).where(placed)
+    latest = events.select(F.max("event_time")).scalar()
+    following = F.lead("event_time").over(Window.partitionBy("cluster_id").orderBy("event_time", "event_id"))
+    state = ascii_lower(F.col("state"))
+    stretches = events.select(
+        "cluster_id",
+        (state == "waiting").alias("idle"),
+        state.isin([s.lower() for s in DOWN_STATES]).alias("down"),
+        F.col("event_time").alias("since"),
+        F.coalesce(following, latest).alias("until"),
+    ).where("NOT down AND since < until")
+    last_day = F.to_date(F.col("until") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = stretches.withColumn("day", F.explode(F.sequence(F.to_date("since"), last_day)))
+    begin, end = F.col("day").cast("timestamp"), F.date_add("day", 1).cast("timestamp")
+    micros = F.unix_micros(F.least("until", end)) - F.unix_micros(F.greatest("since", begin))
+    daily = days.withColumn("micros", micros).groupBy("day").agg(
+        F.count_distinct("cluster_id").alias("n_clusters"),
+        (F.sum("micros") / F.lit(1_000_000.0)).alias("up_seconds"),
+        (F.coalesce(F.sum(F.when(F.col("idle"), F.col("micros"))), F.lit(0)) / F.lit(1_000_000.0)).alias("idle_seconds"),
+    )
+    return daily.withColumn("idle_share", F.col("idle_seconds") / F.col("up_seconds"))

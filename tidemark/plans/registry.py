@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import approx, audits, changes, cleaning, clusters, feed, layout, profiling, snapshots, sync
+from tidemark.plans import approx, audits, changes, cleaning, clusters, feed, layout, profiling, snapshots, store_history, sync
 from tidemark.streaming import alerts
 from tidemark.streaming import changes as change_streams
 from tidemark.streaming import ingest
@@ -74,6 +74,7 @@ JOBS = {
     "exact_duplicate_lines": snapshots.exact_duplicate_lines,
     "customer_entity_clusters": snapshots.customer_entity_clusters,
     "account_type_transitions": snapshots.account_type_transitions,
+    "customer_master_records": snapshots.customer_master_records,
     # approximate statistics
     "approx_customers_by_state": approx.approx_customers_by_state,
     "heavy_hitter_owners": approx.heavy_hitter_owners,
@@ -88,6 +89,7 @@ JOBS = {
     "cluster_lifecycle_durations": clusters.cluster_lifecycle_durations,
     "clusters_left_waiting": clusters.clusters_left_waiting,
     "cluster_failures_daily": clusters.cluster_failures_daily,
+    "cluster_idle_time_daily": clusters.cluster_idle_time_daily,
     "cluster_state_alerts": alerts.cluster_state_alerts,
     # layout and ingestion
     "accounts_by_year_layout": layout.accounts_by_year_layout,
@@ -96,4 +98,6 @@ JOBS = {
     "snapshot_sync_digest": audits.snapshot_sync_digest,
     "store_integrity_report": audits.store_integrity_report,
     "reconcile_store_with_changes": audits.reconcile_store_with_changes,
+    "account_store_history": store_history.account_store_history,
+    "retract_snapshot_from_store": store_history.retract_snapshot_from_store,
 }

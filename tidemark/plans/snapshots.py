@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.states import canonical_state
+from tidemark.functions.states import UNKNOWN, ascii_lower, canonical_state
 from tidemark.operators.graph import connected_components
 from tidemark.operators.customer_accounts import SNAPSHOT_KEY
 from tidemark.session import use_utc, work_dir
@@ -30,15 +30,6 @@ def _all_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def _consecutive_targets(ids: DataFrame) -> DataFrame:
-    """Snapshot ids whose predecessor exists, as ``to_snapshot``."""
-    return (
-        ids.alias("a")
-        .join(ids.alias("b"), F.col("a.snapshot_id") == F.col("b.snapshot_id") + 1)
-        .select(F.col("a.snapshot_id").alias("to_snapshot"))
-    )
-
-
 def first_copies(df: DataFrame, columns: Sequence[str], flag: str = "is_first") -> DataFrame:
     """Mark one row of each group of rows equal in ``columns`` (NULL-safe).
 
@@ -104,10 +95,11 @@ def _content_sets(df: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     return distinct.groupBy("snapshot_id", key).agg(F.array_sort(F.collect_list("_t")).alias("_set"))
 
 
-def _diff_counts(sets: DataFrame, key: str, targets: DataFrame, label: str) -> DataFrame:
+def _diff_counts(sets: DataFrame, key: str, targets: Sequence[int], label: str) -> DataFrame:
     before = sets.select((F.col("snapshot_id") + 1).alias("to_snapshot"), key, F.col("_set").alias("_old"))
     after = sets.select(F.col("snapshot_id").alias("to_snapshot"), key, F.col("_set").alias("_new"))
-    j = before.join(after, ["to_snapshot", key], "full_outer").join(targets, "to_snapshot", "left_semi")
+    wanted = F.col("to_snapshot").isin(list(targets))
+    j = before.where(wanted).join(after.where(wanted), ["to_snapshot", key], "full_outer")
     return j.groupBy("to_snapshot").agg(
         F.count_if(F.col("_old").isNull()).alias(f"new_{label}"),
         F.count_if(F.col("_new").isNull()).alias(f"gone_{label}"),
@@ -121,10 +113,8 @@ def snapshot_diff_counts(spark: SparkSession, root: str) -> DataFrame:
     """Customers and accounts that arrived, left or changed between consecutive snapshots."""
     customers = tables.customer_snapshots(spark, root).where(F.col("customer_id").isNotNull())
     accounts = tables.account_snapshots(spark, root).where(F.col("account_number").isNotNull())
-    ids = tables.customer_snapshots(spark, root).select("snapshot_id").union(
-        tables.account_snapshots(spark, root).select("snapshot_id")
-    ).distinct()
-    targets = _consecutive_targets(ids)
+    ids = tables.delivered_snapshots(spark, root)
+    targets = [n for n in ids if n - 1 in ids]
     c = _diff_counts(_content_sets(customers, "customer_id", CUSTOMER_ATTRS), "customer_id", targets, "customers")
     a = _diff_counts(
         _content_sets(accounts, "account_number", ["customer_id", "type_of_account", "created_at"]),
@@ -132,7 +122,8 @@ def snapshot_diff_counts(spark: SparkSession, root: str) -> DataFrame:
         targets,
         "accounts",
     )
-    out = targets.join(c, "to_snapshot", "left").join(a, "to_snapshot", "left")
+    out = spark.createDataFrame([(n,) for n in targets], "to_snapshot int")
+    out = out.join(c, "to_snapshot", "left").join(a, "to_snapshot", "left")
     counts = [f"{k}_{t}" for t in ("customers", "accounts") for k in ("new", "gone", "changed")]
     out = out.na.fill(0, counts)
     return out.select(F.col("to_snapshot").cast("int").alias("to_snapshot"), *[F.col(c).cast("long").alias(c) for c in counts])
@@ -205,13 +196,13 @@ def shared_account_numbers(spark: SparkSession, root: str) -> DataFrame:
 def top_customers_by_accounts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the most distinct account numbers in the latest snapshot.
 
-    The latest snapshot is found by a one-row aggregate joined on the id; the
-    top ``k`` is a take-ordered (partial top-k per task, then a merge).
+    The latest snapshot's id is a scalar subquery, so that the scan filters by
+    it; the top ``k`` is a take-ordered (partial top-k per task, then a merge).
     """
     accounts = tables.account_snapshots(spark, root)
-    latest = accounts.agg(F.max("snapshot_id").alias("snapshot_id"))
-    rows = accounts.join(latest, "snapshot_id", "left_semi").where(
-        F.col("customer_id").isNotNull() & F.col("account_number").isNotNull()
+    latest = accounts.select(F.max("snapshot_id")).scalar()
+    rows = accounts.where(
+        (F.col("snapshot_id") == latest) & F.col("customer_id").isNotNull() & F.col("account_number").isNotNull()
     )
     per = rows.select("customer_id", "account_number").distinct().groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_accounts")
@@ -293,3 +284,31 @@ def account_type_transitions(spark: SparkSession, root: str) -> DataFrame:
     return moved.groupBy("to_snapshot", "from_type", "to_type").agg(F.count(F.lit(1)).alias("n_accounts")).select(
         F.col("to_snapshot").cast("int").alias("to_snapshot"), "from_type", "to_type", "n_accounts"
     )
+
+
+def customer_master_records(spark: SparkSession, root: str) -> DataFrame:
+    """One best-known record per customer, each attribute from the latest snapshot that has it.
+
+    Names and genders are usable unless NULL, blank or ``unknown``; states when
+    they have a canonical name. Of several usable values in that snapshot the
+    smallest counts; an attribute without any becomes ``unknown``.
+    ``n_recovered`` counts the values taken from before ``last_snapshot``. Each
+    choice is a ``min`` that Spark combines map-side.
+    """
+    customers = tables.customer_snapshots(spark, root).where(F.col("customer_id").isNotNull())
+    customers = customers.withColumn("state", canonical_state("state"))
+
+    def best(attribute: str) -> Column:
+        usable = (F.trim(attribute) != "") & (ascii_lower(F.col(attribute)) != UNKNOWN)
+        return F.min(F.when(usable, F.struct((-F.col("snapshot_id")).alias("age"), F.col(attribute).alias("value"))))
+
+    per = customers.groupBy("customer_id").agg(
+        F.max("snapshot_id").alias("last_snapshot"), *[best(c).alias(c) for c in CUSTOMER_ATTRS]
+    )
+    older = [F.coalesce((-F.col(f"{c}.age") < F.col("last_snapshot")).cast("int"), F.lit(0)) for c in CUSTOMER_ATTRS]
+    return per.select(
+        "customer_id",
+        *[F.coalesce(F.col(f"{c}.value"), F.lit(UNKNOWN)).alias(c) for c in CUSTOMER_ATTRS],
+        "last_snapshot",
+        sum(older[1:], older[0]).alias("n_recovered"),
+    )

@@ -127,18 +127,19 @@ def snapshot_change_feed(spark: SparkSession, root: str) -> DataFrame:
     Each snapshot is reduced to one row per key; snapshot ``n`` is compared
     with ``n - 1`` for every ``n`` whose predecessor exists, in one plan: the
     earlier side is re-labelled with ``to_snapshot = n`` and both sides are
-    joined on ``(to_snapshot, key)``.
+    joined on ``(to_snapshot, key)``. A snapshot counts as delivered when the
+    raw tables hold it, also if none of its rows can be staged.
     """
     staged, _ = staged_and_rejected(spark, root)
     per_key = M.one_per_key(staged, ["snapshot_id", *STORE_KEY])
-    ids = staged.select("snapshot_id").distinct()
-    pairs = ids.alias("a").join(ids.alias("b"), F.col("a.snapshot_id") == F.col("b.snapshot_id") + 1)
-    targets = pairs.select(F.col("a.snapshot_id").alias("to_snapshot"))
+    ids = tables.delivered_snapshots(spark, root)
+    targets = [n for n in ids if n - 1 in ids]
     image = F.struct(*[F.col(c) for c in STORE_COLUMNS])
     before = per_key.select((F.col("snapshot_id") + 1).alias("to_snapshot"), *STORE_KEY, image.alias("old_image"))
     after = per_key.select(F.col("snapshot_id").alias("to_snapshot"), *STORE_KEY, image.alias("new_image"))
     keys = ["to_snapshot", *STORE_KEY]
-    joined = before.join(after, keys, "full_outer").join(targets, "to_snapshot", "left_semi")
+    wanted = F.col("to_snapshot").isin(targets)
+    joined = before.where(wanted).join(after.where(wanted), keys, "full_outer")
     event = (
         F.when(F.col("old_image").isNull(), F.lit("INSERT"))
         .when(F.col("new_image").isNull(), F.lit("REMOVE"))
@@ -254,9 +255,14 @@ def _register_version(spark: SparkSession, state_dir: str, snapshot_id: int) ->
     return name
 
 
-def current_store(spark: SparkSession, root: str, state_dir: str) -> tuple[DataFrame, int | None]:
-    """The newest applied store version and its snapshot id (the initial store if none)."""
-    applied = _applied_log(spark, state_dir)
+def current_store(
+    spark: SparkSession, root: str, state_dir: str, before: int | None = None
+) -> tuple[DataFrame, int | None]:
+    """The newest applied store version and its snapshot id (the initial store if none).
+
+    With ``before``, only versions of earlier snapshots count.
+    """
+    applied = [n for n in _applied_log(spark, state_dir) if before is None or n < before]
     last = max(applied) if applied else None
     if last is None:
         return tables.account_store(spark, root), None

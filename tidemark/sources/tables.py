@@ -67,3 +67,9 @@ def person_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def person_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "person_feed_lines")
+
+
+def delivered_snapshots(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the snapshots in the raw tables, in order: one per delivery, so the list is short."""
+    ids = customer_snapshots(spark, root).select("snapshot_id").union(account_snapshots(spark, root).select("snapshot_id"))
+    return sorted(r[0] for r in ids.where("snapshot_id IS NOT NULL").distinct().collect())
