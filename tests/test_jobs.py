@@ -194,6 +194,10 @@ def test_feed_matching_finds_variants_and_prefers_close_small_ids(spark, tmp_pat
         (1, 11, "Anna", "Kowalski", "female", "Texas"),
         (1, 12, "Jon", "Miller", "male", "OHIO"),
         (1, 13, "Zed", "Quorn", "male", "Iowa"),
+        (1, 14, "Catherine", "Šović", "female", "Vermont"),
+        (1, 15, "Мария", "Иванова", "female", "NY"),
+        (1, 16, "Мария", "Петрова", "female", "NY"),
+        (1, 17, "Martin", "Olsen", "male", "Ohio"),
     ]
     spark.createDataFrame(customers, TABLE_SCHEMAS["customer_snapshots"]).write.parquet(str(root / "customer_snapshots.parquet"))
 
@@ -210,12 +214,18 @@ def test_feed_matching_finds_variants_and_prefers_close_small_ids(spark, tmp_pat
         person("u2", "John", "Miler", "Ohio"),
         person("u3", "Zed", "Quorn", "Utah"),
         person("u4", "Zed", "Quorn", "nowhere"),
+        person("u5", "Katherine", "Sovic", "Vrmont"),
+        person("u6", "мария", "Петрова", "New York"),
+        person("u7", "Matrin", "Olsen", "Ohio"),
     ]}]
     pq.write_table(pa.Table.from_pylist(pages), str(root / "person_feed.parquet"))
     got = {r["uuid"]: r for r in feed.feed_customer_matching(spark, str(root)).collect()}
     assert got["u1"]["customer_id"] == 10 and got["u1"]["exact"] is True
     assert got["u2"]["customer_id"] == 12 and got["u2"]["name_distance"] == 2
     assert got["u3"]["customer_id"] is None and got["u4"]["customer_id"] is None
+    assert got["u5"]["customer_id"] == 14 and got["u5"]["state_name"] == "Vermont"
+    assert got["u6"]["customer_id"] == 16 and got["u6"]["exact"] is True
+    assert got["u7"]["customer_id"] == 17
 
 
 def test_audits_agree_with_outcome_counts(spark, sf001):

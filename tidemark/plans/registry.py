@@ -85,6 +85,7 @@ JOBS = {
     "person_csv_export": feed.person_csv_export,
     "feed_duplicate_persons": feed.feed_duplicate_persons,
     "feed_customer_matching": feed.feed_customer_matching,
+    "feed_member_matching": feed.feed_member_matching,
     # cluster status events
     "cluster_lifecycle_durations": clusters.cluster_lifecycle_durations,
     "clusters_left_waiting": clusters.clusters_left_waiting,

@@ -65,6 +65,10 @@ def person_feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "person_feed")
 
 
+def person_feed_members(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "person_feed_members")
+
+
 def person_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "person_feed_lines")
 
