@@ -124,45 +124,3 @@ def test_remove_records_from_diff(spark):
     diff = {r["account_number"]: r["event_name"] for r in M.diff_by_key(before, after).collect()}
     assert diff == {"R": "REMOVE", "M": "MODIFY"}
     assert spark_rows(M.apply_changes(before, M.diff_by_key(before, after))) == spark_rows(after)
-
-
-def test_split_hot_key_join_equals_the_plain_join(spark):
-    from tidemark.operators.joins import hot_keys, join_on, split_hot_key_join
-
-    # made-up rows: customer 999 owns most accounts, customer 5 appears twice, one NULL key
-    customers = spark.createDataFrame(
-        [(1, 999, "house"), (1, 5, "a"), (1, 5, "b"), (1, 6, "c"), (1, None, "n")], "snapshot_id int, customer_id long, name string"
-    )
-    accounts = spark.createDataFrame(
-        [(1, 999, f"H{i}") for i in range(300)] + [(1, 5, "x"), (1, 6, "y"), (1, 7, "z"), (1, None, "w")],
-        "snapshot_id int, customer_id long, account_number string",
-    )
-    keys = ["snapshot_id", "customer_id"]
-    assert [tuple(r) for r in hot_keys(accounts, keys, 0.5).collect()] == [(1, 999)]
-    plain = customers.join(accounts, keys, "inner")
-    split = split_hot_key_join(customers, accounts, keys, share=0.5)
-    assert split.columns == plain.columns
-    assert spark_rows(split) == spark_rows(plain)
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
-    try:
-        assert spark_rows(join_on(customers, accounts, keys)) == spark_rows(plain)
-    finally:
-        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-
-
-def test_hot_key_split_without_broadcast_and_key_bound(spark):
-    from tidemark.operators.joins import hot_keys, split_hot_key_join
-
-    # made-up rows: three customers share most accounts
-    small = spark.createDataFrame([(c, f"n{c}") for c in range(10)], "customer_id long, name string")
-    large = spark.createDataFrame(
-        [(c % 3, f"A{i}") for i, c in enumerate(range(600))] + [(c, f"B{c}") for c in range(3, 10)],
-        "customer_id long, account_number string",
-    )
-    keys = ["customer_id"]
-    assert hot_keys(large, keys, 0.01).count() <= 100
-    plain = small.join(large, keys, "inner")
-    split = split_hot_key_join(small, large, keys, share=0.2, max_hot_rows=0)
-    assert spark_rows(split) == spark_rows(plain)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import iso_millis_text
-from tidemark.operators.joins import join_on
 from tidemark.operators.clean import (
     apply_column_rule,
     drop_all_null,
@@ -53,7 +52,7 @@ def clean_customer_accounts(
     type_of_account, created_at, name, created_at_year (text). One row per
     joined row.
     """
-    joined = join_on(customers, accounts, keys)
+    joined = customers.join(accounts, list(keys))
     known = fill_constant(drop_all_null(joined), [first_name, last_name, "gender", "state", "type_of_account"], "unknown")
     filled = fill_derived_key(known, "account_number", "customer_id", "type_of_account")
     out = (

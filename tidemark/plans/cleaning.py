@@ -105,7 +105,7 @@ def customer_account_join(spark: SparkSession, root: str) -> DataFrame:
     """Raw account rows paired with the raw customer rows of the same snapshot and id."""
     customers = tables.customer_snapshots(spark, root)
     accounts = tables.account_snapshots(spark, root)
-    return ca.join_on(customers, accounts, ca.SNAPSHOT_KEY)
+    return customers.join(accounts, ca.SNAPSHOT_KEY)
 
 
 def orphan_accounts(spark: SparkSession, root: str) -> DataFrame:
