@@ -98,7 +98,7 @@ def snapshot_by_account(snapshot: DataFrame) -> DataFrame:
 
 
 def _outcome_rows(old: Column, new: Column, present: Column, as_of: str, soft_delete: bool, upsert: bool) -> list[Column]:
-    """The resulting row, the previous row and the outcome for one key."""
+    """The resulting row, the row it replaces if the two differ, and the outcome for one key."""
     if not upsert:
         new = F.lit(None).cast(STORE_ROW_TYPE)
     old_live = old.isNotNull() & old.getField("deleted_at").isNull()
@@ -113,7 +113,8 @@ def _outcome_rows(old: Column, new: Column, present: Column, as_of: str, soft_de
         .when(missing, F.lit(SOFT_DELETED))
         .otherwise(F.lit(UNTOUCHED))
     )
-    return [result.alias("_row"), old.alias("old_image"), outcome.alias("outcome")]
+    replaced = F.when(outcome.isin(UPDATED, REVIVED, SOFT_DELETED), old)
+    return [result.alias("_row"), replaced.alias("old_image"), outcome.alias("outcome")]
 
 
 def merge_snapshot_parts(
@@ -132,7 +133,7 @@ def merge_snapshot_parts(
     whose account number the snapshot lacks are stamped with ``as_of``; with
     ``upsert``, the best row per key (see :func:`one_per_key`) replaces or
     adds the store row. Rows of the result carry the nine store columns,
-    ``old_image`` (the target row or NULL) and ``outcome`` (inserted, updated,
+    ``old_image`` (the target row if the merge changed it) and ``outcome`` (inserted, updated,
     unchanged, revived, soft_deleted or untouched), one per key.
 
     Returns two parts: rows of accounts the target holds, partitioned like the

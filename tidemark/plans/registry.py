@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
-from tidemark.plans import approx, audits, changes, cleaning, clusters, feed, layout, profiling, snapshots, store_history, sync
+from tidemark.plans import (
+    approx,
+    audits,
+    changes,
+    cleaning,
+    clusters,
+    feed,
+    layout,
+    profiling,
+    snapshots,
+    store_history,
+    sync,
+)
 from tidemark.streaming import alerts
 from tidemark.streaming import changes as change_streams
 from tidemark.streaming import ingest

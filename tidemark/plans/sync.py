@@ -3,7 +3,7 @@ and the ordered replay of every snapshot into the account store.
 
 The replay keeps its state in a folder: one store version per applied
 snapshot (``store/snapshot_id=<n>``: the store rows with each key's outcome
-and previous row, bucketed by account number and registered in a catalog
+and, where it changed, previous row, bucketed by account number and registered in a catalog
 database under ``catalog``), the change records of each sync
 (``changes/snapshot_id=<n>``) and a log of applied snapshots with their
 bucket counts (``applied``). A version is written before its log entry, so a
