@@ -2,14 +2,20 @@
 
 Patterns find assigned passwords and keys, access ids and long hex strings.
 Other long strings are scored by two character Markov models, one of random
-strings and one of ordinary identifiers; where the first makes a string much
-likelier, it is a secret as well. Both models are counts of character pairs,
-smoothed, over labelled samples.
+strings and one of ordinary names, paths and addresses; where the first makes a
+string likelier, it is a secret as well. Each model is the mean of two: one of
+character pairs counted in the documents, and one that holds for any text. For
+ordinary strings the latter comes from ``ordinary_strings.txt``, a sample of
+identifiers, paths and URL parts from software and its documentation, so that
+documents without such strings don't make them look random; for random strings
+all pairs are equally likely.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +36,9 @@ LONG_STRING = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 # Mean log-likelihood ratio for each character pair above which a string counts as random: at 0 both models are as likely.
-MIN_RATIO = 0.0
+# Of long ordinary strings kept out of the sample, fewer than one in a hundred is above. Of random ones with letters and
+# digits, at most two in a hundred are below, and of those with small letters alone one in ten.
+MIN_RATIO = 0.1
 
 
 def _none() -> Column:
@@ -78,23 +86,33 @@ def _pair_codes(s: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.greatest(F.length(s) - 1, F.lit(1))), lambda i: code(i) * len(ALPHABET) + code(i + 1))
 
 
+def _ordinary_pairs() -> Counter:
+    """Counts of neighbouring characters' codes in the sample of ordinary strings."""
+    lines = resources.files(__package__).joinpath("ordinary_strings.txt").read_text().split()
+    codes = ([ALPHABET.index(c) for c in line] for line in lines)
+    return Counter(a * len(ALPHABET) + b for line in codes for a, b in zip(line, line[1:]))
+
+
+def _likelihoods(counts: dict[int, int]) -> list[float]:
+    """Smoothed likelihood of each pair's second character after its first."""
+    n = len(ALPHABET)
+    rows = [n + sum(counts.get(i + k, 0) for k in range(n)) for i in range(0, n * n, n)]
+    return [(counts.get(i, 0) + 1) / rows[i // n] for i in range(n * n)]
+
+
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios, random over ordinary, of each character pair.
 
     ``samples`` has ``string`` and ``is_random``. Only counts of pairs leave the
-    executors, at most two for each of 4,356 pairs. Without samples all
-    ratios are 0, and nothing looks random.
+    executors, at most two for each of 4,489 pairs.
     """
-    n = len(ALPHABET)
     pairs = samples.where("length(string) > 1 AND is_random IS NOT NULL").select("is_random", F.explode(_pair_codes(F.col("string"))).alias("pair"))
-    counts = {True: [1.0] * n * n, False: [1.0] * n * n}
+    counts = {True: {}, False: {}}
     for row in pairs.groupBy("is_random", "pair").count().collect():
-        counts[row["is_random"]][row["pair"]] += row["count"]
-    if min(map(sum, counts.values())) == n * n:
-        return [0.0] * n * n
-    rows = {k: [sum(c[i : i + n]) for i in range(0, n * n, n)] for k, c in counts.items()}
-    log = lambda k, i: math.log(counts[k][i] / rows[k][i // n])
-    return [round(log(True, i) - log(False, i), 4) for i in range(n * n)]
+        counts[row["is_random"]][row["pair"]] = row["count"]
+    mean = lambda a, b: [(x + y) / 2 for x, y in zip(_likelihoods(a), _likelihoods(b))]
+    likelier = zip(mean(counts[True], {}), mean(counts[False], _ordinary_pairs()))
+    return [round(math.log(a / b), 4) for a, b in likelier]
 
 
 def random_spans(text: Column, ratios: list[float]) -> Column:
@@ -144,8 +162,9 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 def labelled_strings(docs: DataFrame, sample_docs: int = 20_000) -> DataFrame:
     """``(string, is_random)`` from about ``sample_docs`` documents.
 
-    Values that the patterns find are random strings; words of eight letters or
-    more are ordinary identifiers. Documents are chosen by a hash of their text.
+    Values that the patterns find are random strings; other strings of eight or
+    more of the characters that are judged are ordinary: words, names, paths
+    and parts of URLs. Documents are chosen by a hash of their text.
     """
     parts = max(1, docs.count() // sample_docs)
     text = F.col("text")
@@ -153,7 +172,8 @@ def labelled_strings(docs: DataFrame, sample_docs: int = 20_000) -> DataFrame:
     cut = lambda s: F.substr(text, s["start"] + 1, s["end"] - s["start"])
     value = lambda s: F.regexp_extract(cut(s), r"[A-Za-z0-9+/_.=-]+$", 0)
     secrets = some.select(F.explode(F.transform(pattern_spans(text), value)).alias("string"))
-    words = some.select(F.explode(F.regexp_extract_all(text, F.lit("[A-Za-z_]{8,}"), F.lit(0))).alias("string"))
+    others = redact(some.withColumn("secret_spans", pattern_spans(text)), mark=" ")
+    words = others.select(F.explode(F.regexp_extract_all(text, F.lit("[A-Za-z0-9+/_-]{8,}"), F.lit(0))).alias("string"))
     return secrets.withColumn("is_random", F.lit(True)).union(words.withColumn("is_random", F.lit(False)))
 
 
