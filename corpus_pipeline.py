@@ -52,8 +52,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources to their target weights and sort the texts by training position."""
-    return training_order(mix_sources(docs))
+    """Mix the sources to their target weights, in whole documents, and sort the texts by training position."""
+    return training_order(mix_sources(docs, whole=True))
 
 
 STAGES = [

@@ -96,7 +96,11 @@ def _position(demand: Column, segments: Column, area: Column, target: Column) ->
 
 
 def mix_sources(
-    docs: DataFrame, schedules=rotating_schedules, max_repeats: int = MAX_REPEATS, size: Column | None = None
+    docs: DataFrame,
+    schedules=rotating_schedules,
+    max_repeats: int = MAX_REPEATS,
+    size: Column | None = None,
+    whole: bool = False,
 ) -> DataFrame:
     """Plan which words of which document come when.
 
@@ -107,7 +111,8 @@ def mix_sources(
     of the source in the mix), ``taken`` (words of this document in it, repeats
     counted) and ``placements``, an array of (position from 0 to 1, repeat,
     words). The last document that a source needs is taken up to the word that
-    fills its target. Documents without words, and those not needed, have no
+    fills its target; if ``whole`` is set, it is taken whole or not at all,
+    whichever comes nearer to the target. Documents without words, and those not needed, have no
     placements. A NULL source is a source; rows that agree in id and size can
     stand for each other. An empty table gives an empty plan.
     """
@@ -142,9 +147,10 @@ def mix_sources(
     place = lambda r: F.struct(
         _position(offset(r), F.col("_segments"), F.col("_area"), F.col("target")).alias("position"),
         r.alias("repeat"),
-        F.least(F.col("size"), goal - offset(r)).alias("words"),
+        (F.col("size") if whole else F.least(F.col("size"), goal - offset(r))).alias("words"),
     )
-    repeats = F.filter(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda r: (F.col("size") > 0) & (offset(r) < goal))
+    needed = lambda r: (goal - offset(r)) * 2 >= F.col("size") if whole else offset(r) < goal
+    repeats = F.filter(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda r: (F.col("size") > 0) & needed(r))
     return (
         placed.withColumn("placements", F.transform(repeats, place))
         .withColumn("taken", F.aggregate("placements", F.lit(0).cast("long"), lambda a, p: a + p["words"]))
