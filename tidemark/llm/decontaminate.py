@@ -11,6 +11,8 @@ every hit is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +26,22 @@ MINIMA = 16
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def shingle_hashes(text: Column) -> Column:
+def _words(text: Column) -> Column:
+    """Runs of letters and digits in lower case, so punctuation and case don't hide a passage."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
+def shingle_hashes(text: Column, shorter: Sequence[int] = ()) -> Column:
     """64-bit hashes of the text's word shingles, in order.
 
-    Words are runs of letters and digits in lower case, so punctuation and case
-    don't hide a passage. A text of fewer words is one shingle; one without
-    words, or NULL, has none.
+    A text of fewer words is one shingle; one without words, or NULL, has none.
+    Passages of as many words as ``shorter`` lists follow.
     """
-    n = SHINGLE_WORDS
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - n + 1, F.lit(1)))
-    hashes = lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, n)))
-    return let(words, lambda w: F.when(F.size(w) > 0, hashes(w)).otherwise(F.array().cast("array<bigint>")))
+    none = F.array().cast("array<bigint>")
+    starts = lambda w, n: F.sequence(F.lit(1), F.greatest(F.size(w) - n + 1, F.lit(1)))
+    hashes = lambda w, n: F.transform(starts(w, n), lambda i: F.xxhash64(F.slice(w, i, n)))
+    every = lambda w: F.concat(*(hashes(w, n) for n in (SHINGLE_WORDS, *shorter))) if shorter else hashes(w, SHINGLE_WORDS)
+    return let(_words(text), lambda w: F.when(F.size(w) > 0, every(w)).otherwise(none))
 
 
 def _item_minima(items: DataFrame) -> DataFrame:
@@ -51,20 +57,23 @@ def find_contained(docs: DataFrame, items: DataFrame, threshold: float = THRESHO
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``.
     ``containment`` is the share of an item's distinct five-word shingles that
     the whole document has; ``threshold`` or more counts. An item of fewer than
-    five words is one shingle and is found only in a text that equals it.
+    five words is one shingle, looked up among the passages of as many words.
     Items and documents without words, or with a NULL id, match nothing.
     Repeated ids give one row per pair, with the best containment.
     """
-    items = items.where("item_id IS NOT NULL").select("item_id", F.array_distinct(shingle_hashes(F.col("text"))).alias("shingles"))
+    items = items.where("item_id IS NOT NULL")
+    n_words = F.size(_words(F.col("text"))).alias("n")
+    shorter = sorted(r["n"] for r in items.select(n_words).where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct().collect())
+    items = items.select("item_id", F.array_distinct(shingle_hashes(F.col("text"))).alias("shingles"))
     items = cut_lineage(items.where(F.size("shingles") > 0))
     minima = cut_lineage(_item_minima(items))
     if minima.count() <= MAX_BROADCAST_ROWS:
         minima = F.broadcast(minima)
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    found = docs.select("doc_id", F.explode(shingle_hashes(F.col("text"))).alias("shingle")).join(minima, "shingle")
+    found = docs.select("doc_id", F.explode(shingle_hashes(F.col("text"), shorter)).alias("shingle")).join(minima, "shingle")
     candidates = cut_lineage(found.select("doc_id", "item_id").distinct())
     per_doc = candidates.join(items, "item_id").join(docs, "doc_id")
-    shared = F.size(F.array_intersect("shingles", shingle_hashes(F.col("text"))))
+    shared = F.size(F.array_intersect("shingles", shingle_hashes(F.col("text"), shorter)))
     return (
         per_doc.select("doc_id", "item_id", shared.alias("shared"), (shared / F.size("shingles")).alias("containment"))
         .where(F.col("containment") >= threshold)
