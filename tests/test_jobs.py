@@ -228,6 +228,19 @@ def test_feed_matching_finds_variants_and_prefers_close_small_ids(spark, tmp_pat
     assert got["u7"]["customer_id"] == 17
 
 
+def test_persons_match_every_customer_within_two_slips(spark):
+    # made-up people, each with two slips that change how the name sounds
+    slips = [("noqui", "fodvar", "noqi", "fordvar"), ("marten", "olsen", "bargen", "olsen"), ("ana", "li", "ana", "litz"), ("bo", "wu", "o", "u")]
+    customers = [(i, first, last, "Ohio") for i, (first, last, _, _) in enumerate(slips)] + [(9, "marte", "nolsen", "Iowa")]
+    persons = [(str(i), first, last, "Ohio") for i, (_, _, first, last) in enumerate(slips)] + [("9", "marten", "olsxyz", "Iowa")]
+    got = feed.match_persons(
+        spark.createDataFrame(persons, "uuid string, first_name string, last_name string, state string"),
+        spark.createDataFrame(customers, "customer_id long, first_name string, last_name string, state string"),
+    )
+    found = {r["uuid"]: (r["customer_id"], r["name_distance"]) for r in got.collect()}
+    assert found == {"0": (0, 2), "1": (1, 2), "2": (2, 2), "3": (3, 2), "9": (None, None)}
+
+
 def test_audits_agree_with_outcome_counts(spark, sf001):
     from tidemark.plans import audits
 
