@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.llm.text import read
+from tidemark.llm.text import read, stored
 
 # On fewer pages, what they share says nothing about the site.
 LEAST_PAGES = 5
@@ -241,7 +241,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", "html", host(F.col("url")).alias("site"))
     noise = style_tree(pages).where(F.col("importance") < LEAST_IMPORTANCE).groupBy("site").agg(F.collect_list("node").alias("noise"))
-    return pages.join(noise, "site", "left").select("page_id", "url", _remaining_text("html", "noise").alias("text"))
+    # Stored lists have a known size, so that Spark sends them to the pages if they are short.
+    return pages.join(stored(noise, "main_text"), "site", "left").select("page_id", "url", _remaining_text("html", "noise").alias("text"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
