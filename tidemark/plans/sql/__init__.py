@@ -3,7 +3,7 @@
 Each ``<job>.sql`` file computes the job's result directly over the raw tables,
 registered as views under their table names. Tests run both and compare. The
 placeholder ``/*US_STATES*/`` expands to a ``VALUES`` list of postal codes and
-canonical state names; ``/*CLEANED_ROWS*/``, ``/*STAGED_ROWS*/``,
+canonical state names; ``/*RAW_PROFILE*/``, ``/*CLEANED_ROWS*/``, ``/*STAGED_ROWS*/``,
 ``/*SYNCED_STORE*/`` and ``/*REPLAYED_STORE*/`` expand to the text of the SQL computing those rows, so the
 later steps of the pipeline build on the earlier ones.
 """
@@ -27,6 +27,7 @@ def available() -> list[str]:
 
 
 INCLUDES = {
+    "/*RAW_PROFILE*/": "raw_profile_report",
     "/*CLEANED_ROWS*/": "clean_customer_accounts",
     "/*STAGED_ROWS*/": "stage_clean_rows",
     "/*SYNCED_STORE*/": "sync_snapshot_into_store",
