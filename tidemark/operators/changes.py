@@ -7,10 +7,12 @@ key and the old and new row images.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.columns import table_name_from_source
 from tidemark.operators.sequence import ordinal_within
@@ -59,6 +61,45 @@ def cut_into_batches(
     return numbered.withColumn("chunk", (F.floor((F.col("_pos") - 1) / max_rows) + 1).cast("int")).drop("_pos")
 
 
+def cut_by_count_or_wait(
+    records: DataFrame, by: str, ts: str, ties: Sequence[str], max_rows: int = 100, wait_seconds: int = 60
+) -> DataFrame:
+    """Assign each record to the batch that a poller would hand it over in.
+
+    The records of each ``by``, ordered by ``ts`` then ``ties``, fill a batch until
+    it holds ``max_rows`` or one comes ``wait_seconds`` or more after its first.
+    Adds ``run`` and ``cut``, which together name and order the batches of a ``by``.
+
+    A span without records that is as long as the wait ends any batch, so what
+    lies between two such spans, a run, is cut by itself: a busy ``by`` is spread
+    over as many tasks as it has runs. The records of a run stream through its
+    task in order.
+    """
+    span = F.floor(F.unix_micros(ts) / F.lit(wait_seconds * 1_000_000)).cast("long")
+    spans = records.select(by, span.alias("span")).distinct()
+    in_order = Window.partitionBy(by).orderBy("span")
+    first = F.when(F.col("span") - F.coalesce(F.lag("span").over(in_order), F.lit(-(2**62))) > 1, F.col("span"))
+    runs = spans.withColumn("first", first).select(F.col(by).alias("_by"), F.col("span").alias("_span"), F.max("first").over(in_order).alias("run"))
+    rows = records.join(runs, records[by].eqNullSafe(runs["_by"]) & (span == runs["_span"])).drop("_by", "_span")
+    rows = rows.repartition(by, "run").sortWithinPartitions(by, "run", ts, *ties)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, number, size, start = None, 0, 0, 0
+        for batch in batches:
+            numbers = []
+            columns = batch.column(by).to_pylist(), batch.column("run").to_pylist(), batch.column(ts).cast(pa.int64()).to_pylist()
+            for key, run, at in zip(*columns):
+                if (key, run) != group:
+                    group, number, size = (key, run), 0, max_rows
+                if size == max_rows or at - start >= wait_seconds * 1_000_000:
+                    number, size, start = number + 1, 0, at
+                size += 1
+                numbers.append(number)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], [*batch.schema.names, "cut"])
+
+    return rows.mapInArrow(cut, T.StructType([*rows.schema.fields, T.StructField("cut", T.LongType())]))
+
+
 def batch_summary(batched: DataFrame, ts: str = "approx_created_at") -> DataFrame:
     """Per batch: record count and first and last change time."""
     return batched.groupBy("window_start", "chunk").agg(

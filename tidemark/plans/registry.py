@@ -17,7 +17,7 @@ from tidemark.plans import (
 )
 from tidemark.streaming import alerts
 from tidemark.streaming import changes as change_streams
-from tidemark.streaming import ingest
+from tidemark.streaming import ingest, polling
 
 JOBS = {
     # cleaning
@@ -73,6 +73,7 @@ JOBS = {
     "daily_change_digest": change_streams.daily_change_digest,
     "dedup_redelivered_changes": change_streams.dedup_redelivered_changes,
     "watermarked_change_counts": change_streams.watermarked_change_counts,
+    "polled_change_digests": polling.polled_change_digests,
     # snapshot analytics
     "account_lifecycle": snapshots.account_lifecycle,
     "customer_attribute_history": snapshots.customer_attribute_history,
