@@ -13,11 +13,12 @@ from tidemark.plans import (
     profiling,
     snapshots,
     store_history,
+    summaries,
     sync,
 )
 from tidemark.streaming import alerts
 from tidemark.streaming import changes as change_streams
-from tidemark.streaming import ingest, polling
+from tidemark.streaming import ingest, matching, polling
 
 JOBS = {
     # cleaning
@@ -74,6 +75,7 @@ JOBS = {
     "dedup_redelivered_changes": change_streams.dedup_redelivered_changes,
     "watermarked_change_counts": change_streams.watermarked_change_counts,
     "polled_change_digests": polling.polled_change_digests,
+    "match_changes_to_snapshots": matching.match_changes_to_snapshots,
     # snapshot analytics
     "account_lifecycle": snapshots.account_lifecycle,
     "customer_attribute_history": snapshots.customer_attribute_history,
@@ -89,6 +91,7 @@ JOBS = {
     "account_type_transitions": snapshots.account_type_transitions,
     "customer_master_records": snapshots.customer_master_records,
     # approximate statistics
+    "snapshot_range_profile": summaries.snapshot_range_profile,
     "approx_customers_by_state": approx.approx_customers_by_state,
     "heavy_hitter_owners": approx.heavy_hitter_owners,
     "sampled_null_percent": approx.sampled_null_percent,
@@ -113,5 +116,6 @@ JOBS = {
     "store_integrity_report": audits.store_integrity_report,
     "reconcile_store_with_changes": audits.reconcile_store_with_changes,
     "account_store_history": store_history.account_store_history,
+    "changes_with_known_account": store_history.changes_with_known_account,
     "retract_snapshot_from_store": store_history.retract_snapshot_from_store,
 }

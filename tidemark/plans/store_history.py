@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import table_name_from_source
 from tidemark.operators.merge import diff_by_key
 from tidemark.plans.sync import apply_snapshot, current_store, replay, snapshot_dates
 from tidemark.schemas import STORE_COLUMNS, STORE_KEY
@@ -42,6 +43,33 @@ def account_store_history(spark: SparkSession, root: str) -> DataFrame:
     return row_versions(spark, root, state)
 
 
+def with_known_account(changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to each change the account's row as the store had it at the time of the change.
+
+    ``versions`` are the rows of ``row_versions``; a version holds from the start
+    of ``valid_from`` (UTC) to the start of ``valid_to``. Versions of a key don't
+    overlap, so every change gives one row, with NULLs where no version held.
+    The keys are compared for equality, which lets Spark split a hot account.
+    """
+    at, v = F.col("approx_created_at"), versions.alias("v")
+    rows = changes.select("event_id", "event_name", "approx_created_at", "keys.account_number", "keys.created_at_year").alias("c")
+    held = (
+        (F.col("c.account_number") == F.col("v.account_number"))
+        & (F.col("c.created_at_year") == F.col("v.created_at_year"))
+        & (F.col("valid_from").isNull() | (at >= F.col("valid_from").cast("timestamp")))
+        & (F.col("valid_to").isNull() | (at < F.col("valid_to").cast("timestamp")))
+    )
+    known = ["version_no", "customer_id", "name", "gender", "state", "type_of_account", "deleted_at"]
+    return rows.join(v, held, "left").select("c.*", *known)
+
+
+def changes_with_known_account(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of the account table with the owner, state and account type of its time."""
+    versions = account_store_history(spark, root)
+    changes = tables.change_records(spark, root)
+    return with_known_account(changes.where(table_name_from_source("event_source") == "customer_account"), versions)
+
+
 def retract_snapshot(spark: SparkSession, root: str, state_dir: str, snapshot_id: int) -> DataFrame:
     """Change records that turn the replayed store into one that never saw ``snapshot_id``.
 
