@@ -8,6 +8,7 @@ from tidemark.plans import (
     changes,
     cleaning,
     clusters,
+    discovery,
     feed,
     layout,
     profiling,
@@ -49,6 +50,8 @@ JOBS = {
     "customers_by_account_type": profiling.customers_by_account_type,
     "conform_profile_types": profiling.conform_profile_types,
     "raw_profile_report": profiling.raw_profile_report,
+    "column_inclusions": discovery.column_inclusions,
+    "keys_and_dependencies": discovery.keys_and_dependencies,
     # sync
     "stage_clean_rows": sync.stage_clean_rows,
     "missing_live_accounts": sync.missing_live_accounts,
