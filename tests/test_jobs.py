@@ -67,6 +67,12 @@ def test_sampled_null_percent_within_three_sigma(spark, data_dir):
         assert abs(r["sampled_rows"] - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
 
 
+def test_a_snapshot_without_sampled_rows_is_listed(spark, sf001):
+    got = approx.sampled_null_percent(spark, sf001, fraction=0.0).collect()
+    assert len(got) == 3 * len(approx.SAMPLED_COLUMNS)
+    assert {(r["sampled_rows"], r["est_null_pct"]) for r in got} == {(0, None)}
+
+
 def test_lag_quantiles_rank_error(spark, sf01):
     got = changes.approx_change_lag_quantiles(spark, sf01).collect()
     con = duck(sf01)

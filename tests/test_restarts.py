@@ -215,7 +215,20 @@ def test_one_plan_history_equals_the_step_by_step_replay(spark, data_dir, tmp_pa
         assert spark_rows(sync.final_store(spark, root)) == spark_rows(stepwise), folder
 
 
-def test_watermarked_counts_emit_closed_hours_and_drop_late_records(spark, sf001, tmp_path):
+def test_ingest_applies_accounts_without_customers_unless_told_not_to(spark, sf001, tmp_path):
+    folder = str(tmp_path / "in")
+    os.makedirs(folder)
+    for name in ("account_snapshots", "account_store", "snapshot_manifests"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    customers = pq.read_table(os.path.join(sf001, "customer_snapshots.parquet"))
+    pq.write_table(customers.filter(pc.not_equal(customers["snapshot_id"], 3)), os.path.join(folder, "customer_snapshots.parquet"))
+    applied = ingest.run_snapshot_ingest(spark, folder, str(tmp_path / "applied"))
+    assert spark_rows(applied) == spark_rows(sync.replay(spark, folder, str(tmp_path / "replayed")))
+    ingest.run_snapshot_ingest(spark, folder, str(tmp_path / "refused"), refuse_uncleanable=True)
+    assert os.path.isdir(tmp_path / "refused" / "refused" / "snapshot_id=3")
+
+
+def test_watermarked_counts_mark_open_hours_and_drop_late_records(spark, sf001, tmp_path):
     import datetime as dt
 
     folder = str(tmp_path / "in")
@@ -225,23 +238,23 @@ def test_watermarked_counts_emit_closed_hours_and_drop_late_records(spark, sf001
     second = landing_with(sf001, folder, "change_records", lambda t: pc.less(t["approx_created_at"], cut))
     state = str(tmp_path / "state")
 
-    def closed_hours(rows, mark):
+    def hours(rows, mark):
         counts = {}
         for t in rows:
             start = t.replace(minute=0, second=0, microsecond=0)
             counts[start] = counts.get(start, 0) + 1
-        return {s: n for s, n in counts.items() if s + dt.timedelta(hours=1) <= mark}
+        return {s: (n, s + dt.timedelta(hours=1) > mark) for s, n in counts.items()}
 
     first_rows = [t for t in times if t < cut]
     out = change_streams.run_watermarked_counts(spark, folder, state)
-    got = {r["window_start"].replace(tzinfo=dt.timezone.utc): r["n_records"] for r in out.collect()}
-    assert got == closed_hours(first_rows, max(first_rows) - dt.timedelta(minutes=10))
+    got = {r["window_start"].replace(tzinfo=dt.timezone.utc): (r["n_records"], r["is_open"]) for r in out.collect()}
+    assert got == hours(first_rows, max(first_rows) - dt.timedelta(minutes=10))
     second()
     out = change_streams.run_watermarked_counts(spark, folder, state)
-    got = {r["window_start"].replace(tzinfo=dt.timezone.utc): r["n_records"] for r in out.collect()}
+    got = {r["window_start"].replace(tzinfo=dt.timezone.utc): (r["n_records"], r["is_open"]) for r in out.collect()}
     mark_1 = max(first_rows) - dt.timedelta(minutes=10)
     kept = first_rows + [t for t in times if t >= cut and t >= mark_1]  # records behind the watermark are dropped
-    assert got == closed_hours(kept, max(times) - dt.timedelta(minutes=10))
+    assert got == hours(kept, max(times) - dt.timedelta(minutes=10))
 
 
 def test_resume_in_a_new_session_registers_versions_with_their_buckets(spark, sf001, tmp_path):

@@ -60,6 +60,21 @@ def test_retracting_a_snapshot_gives_the_store_without_it(spark, replayed, fault
         assert spark.read.parquet(sync.store_version_path(state, n)).count() > 0
 
 
+def test_a_corrected_store_becomes_current_and_later_snapshots_go_on_from_it(spark, sf001):
+    state = work_dir(spark, "test_retraction")
+    rows = stage_rows(cleaned_rows(spark, sf001), keep_rejects=True)
+    dates = dict(sync.snapshot_dates(spark, sf001))
+    without = lambda *away: spark_rows(
+        merge_history(tables.account_store(spark, sf001), rows, {n: d for n, d in dates.items() if n not in away})
+    )
+    sync.replay(spark, sf001, state, stop_after=2)
+    store_history.retract_snapshot(spark, sf001, state, 2, make_current=True)
+    assert spark_rows(sync.current_store(spark, sf001, state)[0]) == without(2, 3)
+    assert spark_rows(sync.replay(spark, sf001, state)) == without(2)
+    store_history.retract_snapshot(spark, sf001, state, 1, make_current=True)
+    assert spark_rows(sync.current_store(spark, sf001, state)[0]) == without(1, 2)
+
+
 def test_master_record_takes_missing_values_from_earlier_snapshots(spark, tmp_path):
     rows = [
         (1, 7, "Ann", "Lee", "female", "tx"),

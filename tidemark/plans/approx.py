@@ -46,12 +46,17 @@ def heavy_hitter_owners(spark: SparkSession, root: str, threshold: float = 0.01)
 
 
 def sampled_null_percent(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """NULL percentages of account columns estimated from a ~1% Bernoulli sample."""
-    sample = tables.account_snapshots(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """NULL percentages of account columns estimated from a ~1% Bernoulli sample.
+
+    A snapshot of which no row is drawn has a sample of 0 rows and no estimate.
+    """
+    accounts = tables.account_snapshots(spark, root)
+    sample = accounts.sample(withReplacement=False, fraction=fraction, seed=seed)
     agg = sample.groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in SAMPLED_COLUMNS],
     )
+    agg = accounts.select("snapshot_id").distinct().join(agg, "snapshot_id", "left").na.fill(0, ["sampled_rows"])
     pct = agg.select(
         "snapshot_id",
         "sampled_rows",

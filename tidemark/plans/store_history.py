@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import table_name_from_source
 from tidemark.operators.merge import diff_by_key
-from tidemark.plans.sync import apply_snapshot, current_store, replay, snapshot_dates
+from tidemark.plans.sync import apply_snapshot, corrected_dir, current_store, replay, retractions, snapshot_dates
 from tidemark.schemas import STORE_COLUMNS, STORE_KEY
 from tidemark.session import work_dir
 from tidemark.sources import tables
@@ -70,20 +70,23 @@ def changes_with_known_account(spark: SparkSession, root: str) -> DataFrame:
     return with_known_account(changes.where(table_name_from_source("event_source") == "customer_account"), versions)
 
 
-def retract_snapshot(spark: SparkSession, root: str, state_dir: str, snapshot_id: int) -> DataFrame:
+def retract_snapshot(spark: SparkSession, root: str, state_dir: str, snapshot_id: int, make_current: bool = False) -> DataFrame:
     """Change records that turn the replayed store into one that never saw ``snapshot_id``.
 
-    The syncs after it are repeated from the version before it. Their versions
-    go to ``<state_dir>/without_snapshot_<id>``, a state folder from which later
-    snapshots can go on; the versions in ``state_dir`` stay. If no later
-    snapshot was applied, the version before it is the corrected store.
+    The syncs after it are repeated from the version before it, without what was
+    retracted earlier. Their versions go to a folder of their own; those in
+    ``state_dir`` stay. With ``make_current`` the corrected store is logged as
+    the current one, from which later snapshots go on.
     """
     current, last = current_store(spark, root, state_dir)
-    corrected, _ = current_store(spark, root, state_dir, before=snapshot_id)
-    folder = f"{state_dir}/without_snapshot_{snapshot_id}"
+    away = {snapshot_id} | {n for n, _ in retractions(spark, state_dir)}
+    corrected, _ = current_store(spark, root, state_dir, before=min(away))
     for later, as_of in snapshot_dates(spark, root):
-        if last is not None and snapshot_id < later <= last:
-            corrected = apply_snapshot(spark, root, folder, corrected, later, as_of)
+        if last is not None and min(away) < later <= last and later not in away:
+            corrected = apply_snapshot(spark, root, corrected_dir(state_dir, away), corrected, later, as_of)
+    if make_current and last is not None:
+        log = spark.createDataFrame([(snapshot_id, last)], "snapshot_id int, last int")
+        log.write.mode("append").parquet(f"{state_dir}/retracted")
     return diff_by_key(current, corrected)
 
 
@@ -91,4 +94,4 @@ def retract_snapshot_from_store(spark: SparkSession, root: str) -> DataFrame:
     """Replay every snapshot, then take the faulty one back out of the store."""
     state = work_dir(spark, "retract_snapshot_from_store")
     replay(spark, root, state)
-    return retract_snapshot(spark, root, state, FAULTY_SNAPSHOT)
+    return retract_snapshot(spark, root, state, FAULTY_SNAPSHOT, make_current=True)

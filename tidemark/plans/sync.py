@@ -255,17 +255,38 @@ def _register_version(spark: SparkSession, state_dir: str, snapshot_id: int) ->
     return name
 
 
+def corrected_dir(state_dir: str, retracted: set[int]) -> str:
+    """State folder of the syncs repeated without the ``retracted`` snapshots."""
+    return f"{state_dir}/without_snapshot_{'_'.join(map(str, sorted(retracted)))}"
+
+
+def retractions(spark: SparkSession, state_dir: str) -> list[tuple[int, int]]:
+    """Retracted snapshots, each with the newest snapshot applied by then."""
+    try:
+        log = spark.read.schema("snapshot_id int, last int").parquet(f"{state_dir}/retracted")
+        return [tuple(r) for r in log.distinct().collect()]
+    except AnalysisException:
+        return []
+
+
 def current_store(
     spark: SparkSession, root: str, state_dir: str, before: int | None = None
 ) -> tuple[DataFrame, int | None]:
     """The newest applied store version and its snapshot id (the initial store if none).
 
-    With ``before``, only versions of earlier snapshots count.
+    If snapshots were retracted since that version was written, it is the
+    corrected one. With ``before``, only versions as first applied count, of
+    earlier snapshots.
     """
     applied = [n for n in _applied_log(spark, state_dir) if before is None or n < before]
     last = max(applied) if applied else None
     if last is None:
         return tables.account_store(spark, root), None
+    retracted = [] if before is not None else retractions(spark, state_dir)
+    if any(after == last for _, after in retracted):
+        away = {n for n, _ in retracted}
+        corrected, later = current_store(spark, root, corrected_dir(state_dir, away))
+        return (current_store(spark, root, state_dir, before=min(away))[0] if later is None else corrected), last
     return spark.table(_register_version(spark, state_dir, last)).select(*STORE_COLUMNS), last
 
 

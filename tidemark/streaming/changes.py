@@ -11,8 +11,8 @@
   table, complete output per micro-batch.
 - ``dedup_redelivered_changes``: each event id passes once, the earliest
   delivery kept.
-- ``watermarked_change_counts``: hourly counts in append mode; records behind
-  the watermark are dropped by Spark.
+- ``watermarked_change_counts``: hourly counts, updated until the watermark
+  closes the hour; records behind it are dropped by Spark.
 """
 
 from __future__ import annotations
@@ -189,20 +189,33 @@ def dedup_redelivered_changes(spark: SparkSession, root: str) -> DataFrame:
     return run_dedup(spark, root, work_dir(spark, "dedup_redelivered_changes"))
 
 
-def run_watermarked_counts(spark: SparkSession, root: str, state: str, delay: str = "10 minutes") -> DataFrame:
-    """Records per event-time hour; append mode drops records behind the watermark."""
+def run_watermarked_counts(spark: SparkSession, root: str, state: str, delay_minutes: int = 10) -> DataFrame:
+    """Records per event-time hour; those behind the watermark are dropped.
+
+    An hour is open as long as the watermark, the newest change time less the
+    delay, hasn't passed its end; its count can still grow.
+    """
     use_utc(spark)
     stream = table_stream(spark, root, TABLE, CHANGE_RECORDS)
     hourly = (
-        stream.withWatermark("approx_created_at", delay)
+        stream.withWatermark("approx_created_at", f"{delay_minutes} minutes")
         .groupBy(F.window("approx_created_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("n_records"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_records")
+        .agg(F.count(F.lit(1)).alias("n_records"), F.max(F.col("approx_created_at").cast("timestamp")).alias("newest"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_records", "newest")
     )
-    land(hourly, f"{state}/hourly", f"{state}/checkpoints/hourly")
-    return spark.read.schema("window_start timestamp, window_end timestamp, n_records bigint").parquet(f"{state}/hourly")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{state}/hourly", batch_id)
+
+    for_each_batch(hourly, f"{state}/checkpoints/hourly", on_batch, mode="update")
+    schema = "window_start timestamp, window_end timestamp, n_records bigint, newest timestamp, batch_id bigint"
+    counts = spark.read.schema(schema).parquet(f"{state}/hourly")
+    latest = counts.groupBy("window_start", "window_end").agg(F.max_by("n_records", "batch_id").alias("n_records"))
+    newest = F.lit(counts.agg(F.max("newest")).first()[0]).cast("timestamp")
+    is_open = F.col("window_end") > newest - F.make_dt_interval(mins=F.lit(delay_minutes))
+    return latest.select("window_start", "window_end", "n_records", is_open.alias("is_open"))
 
 
 def watermarked_change_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly change counts from a watermarked stream (late records dropped)."""
+    """Hourly change counts from a watermarked stream (late records dropped), open hours marked."""
     return run_watermarked_counts(spark, root, work_dir(spark, "watermarked_change_counts"))

@@ -4,9 +4,9 @@ A manifest is written after both files of a snapshot have landed; it names
 the snapshot and its sync date. Each micro-batch takes the manifests that
 arrived, in snapshot order, and applies every snapshot whose id is greater
 than the last applied one, so re-sent and older manifests are ignored. A
-snapshot of which cleaning leaves no row, such as one with an empty customers
-file, is refused (recorded, not applied), because syncing it would soft-delete
-every account.
+snapshot without account rows is refused (recorded, not applied), because
+syncing it would soft-delete every account. On request, so is one of which
+cleaning leaves no row, such as one with an empty customers file.
 
 State lives in one folder: store versions per applied snapshot (the newest
 one is current), change records and a digest per applied snapshot, the
@@ -25,6 +25,7 @@ from tidemark.plans.cleaning import cleaned_rows
 from tidemark.plans.sync import apply_snapshot, current_store
 from tidemark.schemas import SNAPSHOT_MANIFESTS
 from tidemark.session import use_utc, work_dir
+from tidemark.sources import tables
 from tidemark.streaming.common import for_each_batch, table_stream
 
 
@@ -35,13 +36,17 @@ def _digest(spark: SparkSession, state: str, snapshot_id: int) -> None:
     digest.write.mode("overwrite").parquet(f"{state}/digests/snapshot_id={snapshot_id}")
 
 
-def _has_rows(spark: SparkSession, root: str, snapshot_id: int) -> bool:
-    """Whether anything is left of the snapshot once its customers and accounts are joined and cleaned."""
-    return cleaned_rows(spark, root).where(F.col("snapshot_id") == snapshot_id).limit(1).count() > 0
+def _has_rows(spark: SparkSession, root: str, snapshot_id: int, cleaned: bool) -> bool:
+    """Whether the snapshot delivered any account row or, with ``cleaned``, any that joining and cleaning leave."""
+    rows = cleaned_rows(spark, root) if cleaned else tables.account_snapshots(spark, root)
+    return rows.where(F.col("snapshot_id") == snapshot_id).limit(1).count() > 0
 
 
-def run_snapshot_ingest(spark: SparkSession, root: str, state: str) -> DataFrame:
-    """Apply newly arrived snapshots from the manifest stream; return the current store."""
+def run_snapshot_ingest(spark: SparkSession, root: str, state: str, refuse_uncleanable: bool = False) -> DataFrame:
+    """Apply newly arrived snapshots from the manifest stream; return the current store.
+
+    ``refuse_uncleanable`` also refuses snapshots whose accounts have no customers.
+    """
     use_utc(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +56,7 @@ def run_snapshot_ingest(spark: SparkSession, root: str, state: str) -> DataFrame
         for snapshot_id, as_of in arrived:
             if last is not None and snapshot_id <= last:
                 continue
-            if not _has_rows(spark, root, snapshot_id):
+            if not _has_rows(spark, root, snapshot_id, refuse_uncleanable):
                 spark.createDataFrame([(snapshot_id, as_of, batch_id)], "snapshot_id int, as_of string, batch_id long").write.mode(
                     "overwrite"
                 ).parquet(f"{state}/refused/snapshot_id={snapshot_id}")
