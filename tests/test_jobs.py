@@ -247,6 +247,43 @@ def test_persons_match_every_customer_within_two_slips(spark):
     assert found == {"0": (0, 2), "1": (1, 2), "2": (2, 2), "3": (3, 2), "9": (None, None)}
 
 
+def test_matches_equal_comparing_all_names(spark):
+    import random
+
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcd") for _ in range(rng.randint(1, 9)))
+
+    def slip(name):
+        at, letter = rng.randrange(len(name) + 1), rng.choice("abcd")
+        return rng.choice([name[:at] + letter + name[at:], name[:at] + name[at + 1 :] or name, name[:at] + letter + name[at + 1 :]])
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, above = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(row[-1] + 1, above[j] + 1, above[j - 1] + (x != y)))
+        return row[-1]
+
+    customers = [(i, word(), word(), "Ohio") for i in range(300)] + [(900, "x" * 10_000, "long", "Ohio")]
+    persons = []
+    for i in range(300):
+        _, first, last, state = rng.choice(customers[:300])
+        for _ in range(rng.randint(0, 3)):
+            first, last = (slip(first), last) if rng.random() < 0.5 else (first, slip(last))
+        persons.append((str(i), first, last, state))
+    persons.append(("long", "x" * 4_000 + "y" + "x" * 6_000, "lon", "Ohio"))
+    got = feed.match_persons(
+        spark.createDataFrame(persons, "uuid string, first_name string, last_name string, state string"),
+        spark.createDataFrame(customers, "customer_id long, first_name string, last_name string, state string"),
+    )
+    found = {r["uuid"]: (r["name_distance"], r["customer_id"]) for r in got.collect()}
+    assert found.pop("long") == (2, 900)
+    for uuid, first, last, _ in persons[:300]:
+        near = min((distance(first, f) + distance(last, l), i) for i, f, l, _ in customers[:300])
+        assert found[uuid] == (near if near[0] <= 2 else (None, None))
+
+
 def test_audits_agree_with_outcome_counts(spark, sf001):
     from tidemark.plans import audits
 
