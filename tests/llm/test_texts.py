@@ -22,6 +22,30 @@ def test_token_counts_equal_a_unigram_tokenizer(spark):
         assert trie[word] == len(oracle.encode("▁" + word).ids), word
 
 
+def test_counts_stay_the_same_after_a_new_start_and_in_long_words(monkeypatch):
+    from tokenizers import Tokenizer, models
+
+    rng = random.Random(4)
+    letters = "abcdé漢"
+    pieces = {"▁": -2.0, **{c: -rng.uniform(3, 6) for c in letters[:5]}}
+    pieces |= {"".join(rng.choice(letters) for _ in range(rng.randint(2, 6))): -rng.uniform(2, 9) for _ in range(400)}
+    names = list(pieces.items()) + [(f"<0x{i:02X}>", -100.0) for i in range(256)] + [("<unk>", -1000.0)]
+    oracle = Tokenizer(models.Unigram(names, len(names) - 1, byte_fallback=True))
+    words = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 30))) for _ in range(2000)]
+    trie = token_counts.PrefixTrie(pieces)
+    monkeypatch.setattr(token_counts, "MAX_WORDS", 900)
+    expected = {w: len(oracle.encode("▁" + w).ids) for w in words if "漢" not in w}
+    for n, (word, count) in enumerate(expected.items()):
+        assert trie[word] == count == trie._long_word(word)
+        if n % 100 == 99:
+            trie.start_anew()
+            assert trie.nodes == 1 and len(trie) <= 900
+    for word in words:
+        assert trie[word] == trie._long_word(word)
+    long = "abcdé" * 100_000
+    assert trie[long] > 0 and long not in trie and trie.nodes < 50_000
+
+
 def test_token_counts_of_odd_rows(spark):
     pieces = {"▁word": -1.0, "▁": -3.0, "w": -4.0, "o": -4.0}
     rows = odd_documents(spark).select("doc_id", token_counts.token_count(F.col("text"), pieces).alias("n")).collect()

@@ -18,6 +18,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -41,7 +42,7 @@ FINE_MINIMA = 2048
 FINE_BAND_ROWS = 9
 FINE_BANDS = 120
 
-SKETCH = "n_shingles long, digest long, bands array<long>, signature array<long>"
+SKETCH = "n_shingles long, digest binary, bands array<long>, signature array<long>"
 
 
 def _minima(shingles: np.ndarray, n: int) -> np.ndarray:
@@ -79,8 +80,7 @@ def _sketch(text: str | None, hashes: WordHashes) -> tuple:
         return 0, None, None, None
     minima = _minima(shingles, MINIMA)
     bands = _band_keys(minima[: MINIMA // BAND_ROWS * BAND_ROWS], BAND_ROWS)
-    digest = int(mix(np.array([np.bitwise_xor.reduce(mix(shingles)) + np.uint64(len(shingles))]))[0].astype(np.int64))
-    return len(shingles), digest, bands, _low_bits(minima, BITS)
+    return len(shingles), hashlib.sha256(shingles.tobytes()).digest(), bands, _low_bits(minima, BITS)
 
 
 def sketch(text: Column) -> Column:
@@ -91,7 +91,7 @@ def sketch(text: Column) -> Column:
         hashes = WordHashes()
         for texts in batches:
             rows = [_sketch(t, hashes) for t in texts]
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "signature"]).astype({"digest": "Int64"})
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "signature"])
 
     return run(text)
 
@@ -167,12 +167,17 @@ def _apart(shared: DataFrame, components: DataFrame, texts: DataFrame, threshold
     return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
 
 
-def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Those of the candidate ``pairs`` (a, b) whose full shingle sets are similar enough."""
+def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Those of the candidate ``pairs`` (a, b) whose signatures may belong to similar texts."""
     side = lambda x: sketches.select(F.col("doc_id").alias(x), F.struct("n_shingles", "signature").alias(f"s_{x}"))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").where(may_be_similar(F.col("s_a"), F.col("s_b"), threshold))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.where(may_be_similar(F.col("s_a"), F.col("s_b"), threshold)).select("a", "b")
+
+
+def _confirm(likely: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Those of the ``likely`` pairs (a, b) whose full shingle sets are similar enough."""
     text = lambda x: docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"t_{x}"))
-    both = likely.select("a", "b").join(text("a"), "a").join(text("b"), "b")
+    both = likely.join(text("a"), "a").join(text("b"), "b")
     per_cent = round(100 * threshold)
 
     @F.pandas_udf("boolean")
@@ -221,9 +226,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     shared = cut_lineage(banded.join(sizes, "band"))
     texts = shared.select("doc_id").distinct().join(distinct.select("doc_id", "n_shingles"), "doc_id").join(docs, "doc_id")
     texts = stored(texts, "candidate_texts")
-    links = _confirm(_with_leader(shared), distinct, texts, threshold)
+    links = _confirm(_likely(_with_leader(shared), distinct, threshold), texts, threshold)
     components = cut_lineage(_components(links, alone))
-    more = _confirm(_apart(shared, components, texts, threshold), distinct, texts, threshold)
+    more = _confirm(_apart(shared, components, texts, threshold), texts, threshold)
     everything = links.union(more).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a < b"))
     groups = _components(everything, sketches.select("doc_id").where("doc_id IS NOT NULL").distinct())
     return (

@@ -3,8 +3,9 @@
 A text's words are looked up among the words met before. A new word goes into
 a trie of characters: each node holds the score and the number of tokens of
 the best segmentation of its prefix, so prefixes that words share are scored
-once, and the word's count is read at its last node. Everything happens in the
-task that reads the text; nothing is shuffled.
+once, and the word's count is read at its last node. A node also holds the state
+of an automaton over the pieces, which lists those that end there. Everything
+happens in the task that reads the text; nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from tidemark.llm.text import read, split_words
 WORD_START = "▁"
 # Characters outside the vocabulary cost this much more than its rarest piece and count as their UTF-8 bytes.
 UNKNOWN_PENALTY = 10.0
-# The trie starts anew beyond this many nodes, which bounds a task's memory and changes no count.
-MAX_NODES = 400_000
+# The trie starts anew beyond this many nodes, and the counts of words beyond this many. That bounds a task's memory
+# and changes no count. Words that are longer than LONG_WORD are scored by themselves and not kept.
+MAX_NODES = 500_000
+MAX_WORDS = 500_000
+LONG_WORD = 200
 
 
 def piece_scores(path: str) -> dict[str, float]:
@@ -42,44 +46,109 @@ def piece_scores(path: str) -> dict[str, float]:
     return {model.id_to_piece(i): -math.log(r) - total for r, i in enumerate(ids, 1)}
 
 
+class _PieceFinder:
+    """Finds all pieces that end at a character, from the state after the character before it.
+
+    A state stands for the longest beginning of a piece that the text so far
+    ends with. ``found[state]`` lists the pieces ending there, short ones first.
+    """
+
+    def __init__(self, pieces: dict[str, float]):
+        self.next: list[dict[str, int]] = [{}]
+        self.found: list[tuple] = [()]
+        for piece, score in pieces.items():
+            state = 0
+            for char in piece:
+                after = self.next[state].get(char)
+                if after is None:
+                    after = self.next[state][char] = len(self.next)
+                    self.next.append({})
+                    self.found.append(())
+                state = after
+            self.found[state] = ((len(piece), score),)
+        self.shorter = [0] * len(self.next)
+        states = list(self.next[0].values())
+        for state in states:  # grows while it is read: shorter beginnings come first
+            for char, after in self.next[state].items():
+                self.shorter[after] = self._step(self.shorter[state], char)
+                states.append(after)
+            self.found[state] = self.found[self.shorter[state]] + self.found[state]
+
+    def _step(self, state: int, char: str) -> int:
+        while (after := self.next[state].get(char)) is None:
+            if not state:
+                return 0
+            state = self.shorter[state]
+        return after
+
+    def after(self, state: int, char: str) -> int:
+        """The next state; kept, so that it is looked up only once."""
+        known = self.next[state].get(char)
+        if known is None:
+            known = self.next[state][char] = self._step(state, char)
+        return known
+
+
 class PrefixTrie(dict):
     """Token counts by word; a missing word is segmented on first use."""
 
     def __init__(self, pieces: dict[str, float]):
         super().__init__()
-        # Every ending of a piece, with the score of those that are pieces themselves: a look back stops early.
-        self.endings = {p[i:]: pieces.get(p[i:]) for p in pieces for i in range(len(p))}
+        self.finder = _PieceFinder(pieces)
+        self.reach = max(map(len, pieces), default=1)
         self.unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
         self.start_anew()
 
     def start_anew(self) -> None:
-        self.clear()
-        self.nodes = 0
-        self.root = ({}, 0.0, 0)  # children by character, score and tokens of the prefix
+        """Forget the prefixes. The counts of words stay, up to their own bound."""
+        if len(self) > MAX_WORDS:
+            self.clear()
+        self.children: dict[int, int] = {}  # by node and character
+        self.scores, self.tokens, self.states = [0.0], [0], [0]
+
+    @property
+    def nodes(self) -> int:
+        return len(self.scores)
+
+    def _long_word(self, word: str) -> int:
+        """Tokens of a word by itself, from the last scores that a piece can reach back to."""
+        scores, tokens, state = [0.0], [0], 0
+        for char in WORD_START + word:
+            state = self.finder.after(state, char)
+            best, count = scores[-1] + self.unknown, tokens[-1] + len(char.encode("utf-8", "replace"))
+            for length, score in self.finder.found[state]:
+                if score + scores[-length] > best:
+                    best, count = score + scores[-length], tokens[-length] + 1
+            scores.append(best)
+            tokens.append(count)
+            if len(scores) > 2 * self.reach:
+                del scores[: -self.reach], tokens[: -self.reach]
+        return tokens[-1]
 
     def __missing__(self, word: str) -> int:
-        marked = WORD_START + word
-        path = [self.root]
-        for end, char in enumerate(marked, 1):
-            node = path[-1][0].get(char)
-            if node is None:
-                node = path[-1][0][char] = ({}, *self._best(marked, end, path))
-                self.nodes += 1
+        if len(word) > LONG_WORD:
+            return self._long_word(word)
+        children, scores, tokens, states = self.children, self.scores, self.tokens, self.states
+        node, path = 0, [0]
+        for char in WORD_START + word:
+            edge = node << 21 | ord(char)
+            child = children.get(edge)
+            if child is None:
+                state = self.finder.after(states[node], char)
+                best, count = scores[node] + self.unknown, 0
+                for length, score in self.finder.found[state]:
+                    start = path[-length]
+                    score += scores[start]
+                    if score > best:
+                        best, count = score, tokens[start] + 1
+                child = children[edge] = len(scores)
+                scores.append(best)
+                tokens.append(count or tokens[node] + len(char.encode("utf-8", "replace")))
+                states.append(state)
+            node = child
             path.append(node)
-        self[word] = path[-1][2]
-        return path[-1][2]
-
-    def _best(self, word: str, end: int, path: list) -> tuple[float, int]:
-        before, last = path[end - 1], word[end - 1]
-        best, tokens = before[1] + self.unknown, before[2] + len(last.encode("utf-8", "replace"))
-        for start in range(end - 1, -1, -1):
-            ending = word[start:end]
-            if ending not in self.endings:
-                break
-            score = self.endings[ending]
-            if score is not None and path[start][1] + score > best:
-                best, tokens = path[start][1] + score, path[start][2] + 1
-        return best, tokens
+        self[word] = tokens[node]
+        return tokens[node]
 
 
 def token_count(text: Column, pieces: dict[str, float]) -> Column:
