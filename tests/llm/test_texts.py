@@ -125,3 +125,35 @@ def test_languages_of_odd_rows(spark):
     none = docs.select(language.predict_language(F.col("text"), {})["language"]).distinct().collect()
     assert [r[0] for r in none] == ["und"]
     assert language.language_samples(no_documents(spark)) == {}
+
+
+def test_phrases_equal_a_plain_greedy_parse():
+    rng = random.Random(6)
+    samples = (("aa", "abracadabra banana cab " * 3), ("bb", "".join(rng.choice("abcd ") for _ in range(500))))
+    parser = language.CrossParser(samples)
+    texts = ["", "a", "".join(rng.choice("abcdx ") for _ in range(3000)), "ab" * 400, "banana " * 200 + "x"]
+    counts = parser.phrases([language._letters(t) for t in texts])
+    clean = lambda text: "".join(map(chr, language._letters(text)))
+    for row, text in zip(counts, texts):
+        text = clean(text)
+        for count, (_, sample) in zip(row, samples):
+            sample, phrases, at = clean(sample), 0, 0
+            while at < len(text):
+                start = at + (text[at] not in sample)  # such a letter goes with the phrase after it
+                at = max(start, at + 1)
+                while at < len(text) and text[start : at + 1] in sample:
+                    at += 1
+                phrases += 1
+            assert count == phrases
+
+
+def test_texts_without_letters_have_no_language(spark):
+    texts = ["\U0001f600", "\U0001f680 42 \U0001f680", "12:30", None, "\U00020000"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = rows.select(language.predict_language(F.col("text"), {"en": "some words", "fr": "des mots"}).alias("p")).collect()
+    assert [r["p"]["language"] for r in found] == ["und"] * 4 + ["en"]
+
+
+def test_equal_rows_and_missing_ids_give_a_bounded_sample(spark):
+    rows = spark.range(5000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("the same text").alias("text"), F.lit("en").alias("lang"))
+    assert len(language.language_samples(rows).get("en", "")) <= language.SAMPLE_CHARS

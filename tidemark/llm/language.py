@@ -1,8 +1,8 @@
 """Language identification by cross-parsing.
 
 A suffix automaton of each language's sample text recognises every string that
-occurs in the sample. A text is cut greedily into the longest such strings;
-the language that needs the fewest phrases for its length wins. Automata are
+occurs in the sample. A text is cut greedily into the longest such strings; a
+letter that the sample lacks goes with the string after it. The language that needs the fewest phrases for its length wins. Automata are
 stored as tables, so numpy walks many pieces of text through all languages at
 once.
 """
@@ -24,7 +24,7 @@ UNKNOWN = "und"
 # Sample text of each language: at most so many characters in all, and from each of about so many documents.
 SAMPLE_CHARS = 12_000
 SAMPLE_DOCS = 40
-# Texts are walked in pieces of this length; a cut adds at most one phrase, for every language alike.
+# Texts are walked in pieces of this length at once.
 PIECE = 256
 BATCH_CHARS = 4_000_000
 
@@ -32,7 +32,7 @@ BATCH_CHARS = 4_000_000
 def _letters(text: str) -> np.ndarray:
     """Code points in lower case, with every run of other characters as one space."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(_is_letter()[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF), codes, 32)
+    codes = np.where(_is_letter()[codes], codes, 32)
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 32) | (codes[:-1] != 32)
     return codes[keep]
@@ -40,7 +40,7 @@ def _letters(text: str) -> np.ndarray:
 
 @lru_cache(1)
 def _is_letter() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(0x10000)])
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -111,16 +111,27 @@ class CrossParser:
             flat.reshape(-1)[b : b + len(t)] = self.symbol[np.minimum(t, 0x10000)]
         columns = np.ascontiguousarray(flat.T)
         owner = np.repeat(np.arange(len(texts)), pieces)
+        follows = np.append(False, owner[1:] == owner[:-1])
         for k, start in enumerate(self.starts):
-            state = np.full(flat.shape[0], start, np.int64)
-            ended = np.ones(flat.shape[0], np.int64)
-            for column in columns:
-                found = self.table[state + column]
-                ended += found & 1
-                state = found >> 1
-            total[:, k] = np.bincount(owner, ended, len(texts))
+            # A piece goes on in the state that the one before it ends in. That is known only once it has been walked, so
+            # pieces that began in another state are walked again; from most states the phrases soon fall into step.
+            begun = np.full(len(flat), start, np.int64)
+            ended, last = self._walk(columns, begun)
+            while (again := np.flatnonzero(follows & (np.append(start, last[:-1]) != begun))).size:
+                begun[again] = last[again - 1]
+                ended[again], last[again] = self._walk(columns[:, again], begun[again])
+            total[:, k] = np.bincount(owner, ended, len(texts)) + (lengths > 0)
         return total
 
+    def _walk(self, columns: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases that end in each piece, and the state after it."""
+        ended = np.zeros(len(state), np.int64)
+        for column in columns:
+            found = self.table[state + column]
+            ended += found & 1
+            state = found >> 1
+        return ended, state.astype(np.int64)
+
 
 _parser = lru_cache(2)(CrossParser)
 
@@ -168,18 +179,22 @@ def _best(texts: list[np.ndarray], known: tuple) -> list[tuple[str, float]]:
 def language_samples(docs: DataFrame) -> dict[str, str]:
     """Some text of each language in ``docs`` (doc_id, text, lang), for bounded automata.
 
-    Documents are chosen by a hash of their id, about ``SAMPLE_DOCS`` a language.
+    Documents are chosen by a hash of id and text, about ``SAMPLE_DOCS`` a
+    language and never more than ten times as many in all, also where many rows
+    are equal.
     """
     docs = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not sizes:
         return {}
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))])
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < F.element_at(shares, F.col("lang"))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30) < F.element_at(shares, F.col("lang"))
     each = SAMPLE_CHARS // SAMPLE_DOCS
     middle = F.substr("text", F.greatest((F.length("text") - each) / 2, F.lit(1)).cast("int"), F.lit(each))
     samples: dict[str, list[str]] = {}
-    for r in docs.where(drawn).select("lang", middle.alias("part")).orderBy("lang", F.xxhash64("doc_id"), "part").collect():
+    parts = docs.where(drawn).select("lang", middle.alias("part"), F.xxhash64("doc_id", "text").alias("place"))
+    parts = parts.orderBy("place", "lang", "part").limit(10 * SAMPLE_DOCS * len(sizes))
+    for r in parts.collect():
         samples.setdefault(r["lang"], []).append(r["part"])
     return {lang: " ".join(parts)[:SAMPLE_CHARS] for lang, parts in samples.items()}
 

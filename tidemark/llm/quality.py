@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.text import read, split_words
 
 PASSAGE_WORDS = 64
-# Labelled documents that train the model, and passages kept of each; more change the fit little.
+# Labelled documents that train the model; more change the fit little.
 MAX_TRAINING_DOCS = 4_000
-MAX_TRAINING_PASSAGES = 40
 HIDDEN, ATTENTION = 16, 8
 N_FEATURES = 128 + 8
 
@@ -108,17 +107,14 @@ def train(labelled: DataFrame) -> AttentionModel:
     """Fit on ``labelled`` (doc_id, text, label 0 or 1).
 
     At most ``MAX_TRAINING_DOCS`` rows are used, chosen by a hash of the id, and
-    of each at most ``MAX_TRAINING_PASSAGES`` passages at equal distances. Rows
-    with a NULL label are left out. Without labels every score is 0.5.
+    all their passages. Rows with a NULL label are left out. Without labels
+    every score is 0.5.
     """
     chosen = labelled.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCS)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            bags = []
-            for text in b["text"]:
-                rows = encode_passages(text)
-                bags.append(rows[:: -(-len(rows) // MAX_TRAINING_PASSAGES)].tobytes())
+            bags = [encode_passages(text).tobytes() for text in b["text"]]
             yield pd.DataFrame({"doc_id": b["doc_id"], "label": b["label"], "bag": bags})
 
     rows = chosen.mapInPandas(encode, "doc_id long, label double, bag binary").toPandas()

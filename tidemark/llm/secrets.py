@@ -129,15 +129,15 @@ def random_spans(text: Column, ratios: list[float]) -> Column:
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """Add ``base_spans`` (known forms) and ``secret_spans`` (those and random strings apart from them).
+    """Add ``base_spans`` (known forms) and ``secret_spans`` (those and random strings that reach beyond them).
 
     Both are arrays of (start, rank, kind, end), sorted by start. NULL and empty
     texts have none.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    apart = lambda s, b: ~F.exists(b, lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"]))
+    beyond = lambda s, b: ~F.exists(b, lambda x: (x["start"] <= s["start"]) & (s["end"] <= x["end"]))
     every = lambda b: F.struct(
-        b.alias("base"), F.sort_array(F.concat(b, F.filter(random_spans(text, ratios), lambda s: apart(s, b)))).alias("every")
+        b.alias("base"), F.sort_array(F.concat(b, F.filter(random_spans(text, ratios), lambda s: beyond(s, b)))).alias("every")
     )
     found = let(pattern_spans(text), every)
     return docs.drop("base_spans", "secret_spans").select(
