@@ -2,9 +2,9 @@
 
 A suffix automaton of each language's sample text recognises every string that
 occurs in the sample. A text is cut greedily into the longest such strings; a
-letter that the sample lacks goes with the string after it. The language that needs the fewest phrases for its length wins. Automata are
-stored as tables, so numpy walks many pieces of text through all languages at
-once.
+letter that the sample lacks goes with the string after it. The language that
+needs the fewest phrases for its length wins. Automata are stored as tables, so
+numpy walks many pieces of text through all languages at once.
 """
 
 from __future__ import annotations
