@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import changes as C
@@ -76,3 +76,31 @@ def late_change_impact(spark: SparkSession, root: str) -> DataFrame:
         F.max("late_by").alias("max_lateness"),
         F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY late_by)").alias("allowance_99"),
     )
+
+
+def chain_gaps(records: DataFrame) -> DataFrame:
+    """Records whose old image isn't what the record before them left: between the two, others were lost.
+
+    Deliveries of one event count once, as the earliest. The records of one row
+    of one stream form a chain by change time, then event id.
+    """
+    first = records.groupBy("event_id").agg(
+        F.min_by(F.struct("event_source", "keys", "approx_created_at", "old_image", "new_image"), "arrived_at").alias("r")
+    )
+    chain = Window.partitionBy("r.event_source", "r.keys.account_number", "r.keys.created_at_year").orderBy("r.approx_created_at", "event_id")
+    before = F.lag(F.struct("event_id", "r.approx_created_at", "r.new_image")).over(chain)
+    joined = first.withColumn("before", before).where(F.col("before").isNotNull() & ~F.col("r.old_image").eqNullSafe(F.col("before.new_image")))
+    return joined.select(
+        "r.event_source",
+        "r.keys.account_number",
+        "r.keys.created_at_year",
+        F.col("before.event_id").alias("previous_event_id"),
+        "event_id",
+        F.col("before.approx_created_at").alias("gap_start"),
+        F.col("r.approx_created_at").alias("gap_end"),
+    )
+
+
+def change_chain_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Places in the change stream where records of a row are missing."""
+    return chain_gaps(tables.change_records(spark, root))

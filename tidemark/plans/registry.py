@@ -15,6 +15,7 @@ from tidemark.plans import (
     snapshots,
     store_history,
     summaries,
+    survival,
     sync,
 )
 from tidemark.streaming import alerts
@@ -68,6 +69,7 @@ JOBS = {
     "live_accounts_rollup": sync.live_accounts_rollup,
     # change records
     "late_change_records": changes.late_change_records,
+    "change_chain_gaps": changes.change_chain_gaps,
     "late_change_impact": changes.late_change_impact,
     "change_table_materialize": changes.change_table_materialize,
     "approx_change_lag_quantiles": changes.approx_change_lag_quantiles,
@@ -118,6 +120,7 @@ JOBS = {
     "snapshot_sync_digest": audits.snapshot_sync_digest,
     "store_integrity_report": audits.store_integrity_report,
     "reconcile_store_with_changes": audits.reconcile_store_with_changes,
+    "account_survival": survival.account_survival,
     "account_store_history": store_history.account_store_history,
     "changes_with_known_account": store_history.changes_with_known_account,
     "retract_snapshot_from_store": store_history.retract_snapshot_from_store,
