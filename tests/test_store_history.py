@@ -11,7 +11,7 @@ from tidemark.operators.merge import apply_changes, merge_history
 from tidemark.operators.customer_accounts import stage_rows
 from tidemark.plans import clusters, snapshots, store_history, sync
 from tidemark.plans.cleaning import cleaned_rows
-from tidemark.schemas import STORE_COLUMNS
+from tidemark.schemas import STORE, STORE_COLUMNS
 from tidemark.session import work_dir
 from tidemark.sources import tables
 
@@ -75,6 +75,42 @@ def test_a_corrected_store_becomes_current_and_later_snapshots_go_on_from_it(spa
     assert spark_rows(sync.current_store(spark, sf001, state)[0]) == without(1, 2)
 
 
+def test_purged_rows_move_to_the_archive_and_later_syncs_go_on_without_them(spark, sf001):
+    state = work_dir(spark, "test_purge")
+    before = sync.replay(spark, sf001, state, stop_after=2)
+    today = "2026-03-31"
+    age = lambda r: (dt.date.fromisoformat(today) - dt.date.fromisoformat(r[8])).days if r[8] else -1
+    removed = spark_rows(sync.purge_expired(spark, sf001, state, today))
+    remaining = spark_rows(sync.current_store(spark, sf001, state)[0])
+    assert removed == [r for r in spark_rows(before) if age(r) >= 90] and removed
+    assert remaining == [r for r in spark_rows(before) if age(r) < 90]
+    assert sync.purge_expired(spark, sf001, state, today).isEmpty()
+    assert spark_rows(sync.current_store(spark, sf001, state)[0]) == remaining
+    assert spark_rows(spark.read.parquet(f"{state}/archive").select(*STORE_COLUMNS)) == removed
+    rows = stage_rows(cleaned_rows(spark, sf001), keep_rejects=True)
+    third = {n: day for n, day in sync.snapshot_dates(spark, sf001) if n == 3}
+    want = spark_rows(merge_history(sync.current_store(spark, sf001, state)[0], rows, third))
+    assert spark_rows(sync.replay(spark, sf001, state)) == want
+    # Taking the third snapshot back leads to the purged version that it was synced into.
+    store_history.retract_snapshot(spark, sf001, state, 3, make_current=True)
+    assert spark_rows(sync.current_store(spark, sf001, state)[0]) == remaining
+
+
+def test_rows_without_a_valid_deletion_date_are_never_purged(spark, tmp_path, sf001):
+    root, state = str(tmp_path), work_dir(spark, "test_purge_dates")
+    ends = [None, "", "soon", "2020-02-30", "2020-1-01", "2020-01-01 ", "2020-01-01", "2026-01-02", "2026-01-01"]
+    rows = [(n, "male", "Ohio", f"a{n}", "saving", "2019-01-01", "Ann Lee", 2019, end) for n, end in enumerate(ends)]
+    spark.createDataFrame(rows, STORE).write.parquet(f"{root}/account_store.parquet")
+    for name in ("customer_snapshots", "account_snapshots"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{root}/{name}.parquet")
+    store, _ = sync.current_store(spark, root, state)
+    with pytest.raises(ValueError):
+        sync.purge_expired(spark, root, state, "2026-04-01")
+    sync.apply_snapshot(spark, root, state, store, 1, "2026-04-01")
+    removed = sync.purge_expired(spark, root, state, "2026-04-01")
+    assert sorted(r["account_number"] for r in removed.collect()) == ["a6", "a8"]
+
+
 def test_master_record_takes_missing_values_from_earlier_snapshots(spark, tmp_path):
     rows = [
         (1, 7, "Ann", "Lee", "female", "tx"),

@@ -64,6 +64,12 @@ def table_name_from_source(source: Column | str, default: str = "unknown") -> Co
     return F.when(found == "", F.lit(default)).otherwise(found)
 
 
+def iso_date(text: Column | str) -> Column:
+    """Date of a ``yyyy-MM-dd`` text; NULL for anything else."""
+    t = _c(text)
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")).cast("date"))
+
+
 def hash_bucket_choice(key: Column | str, values: Sequence[str], salt: str) -> Column:
     """Pick one of ``values`` repeatably from a key.
 

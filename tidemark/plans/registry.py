@@ -124,4 +124,5 @@ JOBS = {
     "account_store_history": store_history.account_store_history,
     "changes_with_known_account": store_history.changes_with_known_account,
     "retract_snapshot_from_store": store_history.retract_snapshot_from_store,
+    "purge_expired_accounts": store_history.purge_expired_accounts,
 }

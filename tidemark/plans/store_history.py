@@ -1,4 +1,4 @@
-"""Jobs over the account store's past: row versions in time and taking a snapshot back."""
+"""Jobs over the account store's past: row versions in time, taking a snapshot back, purging old deletions."""
 
 from __future__ import annotations
 
@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import table_name_from_source
-from tidemark.operators.merge import diff_by_key
-from tidemark.plans.sync import apply_snapshot, corrected_dir, current_store, replay, retractions, snapshot_dates
+from tidemark.operators.merge import STORE_ROW_TYPE, diff_by_key, row_struct
+from tidemark.plans.sync import (
+    apply_snapshot,
+    corrected_dir,
+    current_store,
+    purge_expired,
+    replay,
+    retractions,
+    snapshot_dates,
+)
 from tidemark.schemas import STORE_COLUMNS, STORE_KEY
 from tidemark.session import work_dir
 from tidemark.sources import tables
@@ -95,3 +103,17 @@ def retract_snapshot_from_store(spark: SparkSession, root: str) -> DataFrame:
     state = work_dir(spark, "retract_snapshot_from_store")
     replay(spark, root, state)
     return retract_snapshot(spark, root, state, FAULTY_SNAPSHOT, make_current=True)
+
+
+def purge_expired_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every snapshot, purge expired rows as of the last snapshot's date, and announce each as a REMOVE record."""
+    state = work_dir(spark, "purge_expired_accounts")
+    replay(spark, root, state)
+    today = tables.snapshot_manifests(spark, root).agg(F.max("as_of").cast("string")).first()[0]
+    removed = purge_expired(spark, root, state, today)
+    return removed.select(
+        F.lit("REMOVE").alias("event_name"),
+        *STORE_KEY,
+        row_struct().alias("old_image"),
+        F.lit(None).cast(STORE_ROW_TYPE).alias("new_image"),
+    )

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import iso_date
 from tidemark.plans.sync import final_store, snapshot_dates
 
 
-def _date(text: Column) -> Column:
-    """Date of a ``yyyy-MM-dd`` text; NULL for anything else."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
-
-
 def survival(accounts: DataFrame, until: str) -> DataFrame:
     """Share of accounts still open at each age in years, per ``type_of_account``.
 
@@ -23,8 +19,8 @@ def survival(accounts: DataFrame, until: str) -> DataFrame:
     invalid date, or an end before the opening, are left out.
     """
     closed = F.col("deleted_at").isNotNull()
-    end = F.when(closed, _date(F.col("deleted_at"))).otherwise(F.lit(until).cast("date"))
-    days = F.date_diff(end, _date(F.substring("created_at", 1, 10)))
+    end = F.when(closed, iso_date("deleted_at")).otherwise(F.lit(until).cast("date"))
+    days = F.date_diff(end, iso_date(F.substring("created_at", 1, 10)))
     aged = accounts.select("type_of_account", F.floor(days / 365).cast("int").alias("age_years"), closed.alias("closed"), days.alias("days"))
     counted = aged.where("days >= 0").groupBy("type_of_account", "age_years").agg(
         F.count("*").alias("n"), F.count_if("closed").alias("closed")

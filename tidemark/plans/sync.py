@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import iso_date
 from tidemark.operators import merge as M
 from tidemark.operators.customer_accounts import stage_rows
 from tidemark.plans.cleaning import cleaned_rows
@@ -31,6 +32,8 @@ from tidemark.session import use_utc, work_dir
 from tidemark.sources import tables
 
 FIRST_SNAPSHOT = 1
+# Days that a soft-deleted row stays in the store before it may be purged.
+KEEP_DELETED_DAYS = 90
 
 
 def staged_and_rejected(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -236,16 +239,16 @@ def _version_table(spark: SparkSession, state_dir: str, snapshot_id: int) -> str
 
 
 def _register_version(spark: SparkSession, state_dir: str, snapshot_id: int) -> str:
-    """Catalog entry, bucketed by account number, over an existing version folder.
+    """Catalog entry of an applied snapshot's store version, with the bucket count that the applied log names."""
+    log = spark.read.parquet(f"{state_dir}/applied").where(F.col("snapshot_id") == snapshot_id)
+    name, path = _version_table(spark, state_dir, snapshot_id), store_version_path(state_dir, snapshot_id)
+    return _register(spark, name, path, lambda: int(log.agg(F.max("buckets")).first()[0]))
 
-    A new session (a restart) has no entry yet; the bucket count the version
-    was written with is read from the applied log.
-    """
-    name = _version_table(spark, state_dir, snapshot_id)
+
+def _register(spark: SparkSession, name: str, path: str, bucket_count: Callable[[], int]) -> str:
+    """Catalog entry, bucketed by account number, over an existing version folder; a new session has none yet."""
     if not spark.catalog.tableExists(name):
-        path = store_version_path(state_dir, snapshot_id)
-        log = spark.read.parquet(f"{state_dir}/applied").where(F.col("snapshot_id") == snapshot_id)
-        buckets = int(log.agg(F.max("buckets")).first()[0])
+        buckets = bucket_count()
         schema = spark.read.parquet(path).schema
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
@@ -275,14 +278,19 @@ def current_store(
     """The newest applied store version and its snapshot id (the initial store if none).
 
     If snapshots were retracted since that version was written, it is the
-    corrected one. With ``before``, only versions as first applied count, of
-    earlier snapshots.
+    corrected one; if rows were purged from it since, it is what remained. With
+    ``before``, corrected versions don't count, nor do those of later snapshots.
     """
     applied = [n for n in _applied_log(spark, state_dir) if before is None or n < before]
     last = max(applied) if applied else None
     if last is None:
         return tables.account_store(spark, root), None
     retracted = [] if before is not None else retractions(spark, state_dir)
+    purged = _purges(spark, state_dir).get((last, len(retracted)))
+    if purged is not None:
+        number, buckets = purged
+        name = _purged_table(spark, state_dir, number)
+        return spark.table(_register(spark, name, f"{state_dir}/purged/{number}", lambda: buckets)).select(*STORE_COLUMNS), last
     if any(after == last for _, after in retracted):
         away = {n for n, _ in retracted}
         corrected, later = current_store(spark, root, corrected_dir(state_dir, away))
@@ -290,6 +298,53 @@ def current_store(
     return spark.table(_register_version(spark, state_dir, last)).select(*STORE_COLUMNS), last
 
 
+def _purges(spark: SparkSession, state_dir: str) -> dict[tuple[int, int], tuple[int, int]]:
+    """Number and bucket count of the newest purge, by the newest snapshot and the retractions it came after."""
+    try:
+        log = spark.read.schema("last int, retractions int, number int, buckets int").parquet(f"{state_dir}/purges").collect()
+        return {(r["last"], r["retractions"]): (r["number"], r["buckets"]) for r in sorted(log, key=lambda r: r["number"])}
+    except AnalysisException:
+        return {}
+
+
+def _purged_table(spark: SparkSession, state_dir: str, number: int) -> str:
+    return _version_table(spark, state_dir, number).replace(".store_v", ".purged_v")
+
+
+def purge_expired(
+    spark: SparkSession, root: str, state_dir: str, today: str, keep_days: int = KEEP_DELETED_DAYS
+) -> DataFrame:
+    """Move rows soft-deleted ``keep_days`` or more before ``today`` out of the current store; return them.
+
+    What remains becomes the current version, from which later syncs go on; the
+    versions before it stay. Live rows remain, as do rows whose ``deleted_at``
+    isn't a ``yyyy-MM-dd`` date. The archive table is ``archive`` in the state
+    folder, with a part for each purge. A purge counts once it is logged, which
+    comes last, so one that was stopped is repeated into the same folders.
+    Retracting a snapshot later repeats syncs from an earlier version, which may
+    bring purged rows back until the next purge.
+    """
+    current, last = current_store(spark, root, state_dir)
+    if last is None:
+        raise ValueError("no snapshot was applied yet")
+    number = 1 + max((n for n, _ in _purges(spark, state_dir).values()), default=0)
+    expired = F.coalesce(F.date_diff(F.lit(today).cast("date"), iso_date("deleted_at")) >= keep_days, F.lit(False))
+    archive = f"{state_dir}/archive/purge={number}"
+    current.where(expired).write.mode("overwrite").parquet(archive)
+    removed = spark.read.schema(STORE).parquet(archive)
+    if removed.isEmpty():
+        return removed
+    name, buckets = _purged_table(spark, state_dir, number), store_buckets(spark)
+    current.where(~expired).write.mode("overwrite").format("parquet").bucketBy(buckets, "account_number").option(
+        "path", f"{state_dir}/purged/{number}"
+    ).saveAsTable(name)
+    entry = [(last, len(retractions(spark, state_dir)), number, buckets)]
+    spark.createDataFrame(entry, "last int, retractions int, number int, buckets int").write.mode("append").parquet(
+        f"{state_dir}/purges"
+    )
+    return removed
+
+
 def replay(
     spark: SparkSession,
     root: str,
