@@ -156,4 +156,16 @@ def test_texts_without_letters_have_no_language(spark):
 
 def test_equal_rows_and_missing_ids_give_a_bounded_sample(spark):
     rows = spark.range(5000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("the same text").alias("text"), F.lit("en").alias("lang"))
-    assert len(language.language_samples(rows).get("en", "")) <= language.SAMPLE_CHARS
+    assert language.language_samples(rows) == {"en": "the same text"}
+
+
+def test_samples_are_whole_texts_within_their_room(spark):
+    texts = [("en", f"text number {n} " * (1 + n % 300)) for n in range(2000)]
+    texts += [("zh", "\u6587\u5b57" * 20_000), ("zh", "\u5b57" * 15_000)]  # all longer than a sample
+    samples = language.language_samples(spark.createDataFrame(texts, "lang string, text string"))
+    assert samples["zh"] == "\u5b57" * 15_000
+    assert language.SAMPLE_BYTES / 2 < len(samples["en"]) <= language.SAMPLE_BYTES + language.SAMPLE_DOCS
+    left = samples["en"]
+    for text in sorted({t for lang, t in texts if lang == "en"}, key=len, reverse=True):
+        left = left.replace(text, "", 1)
+    assert not left.strip()

@@ -1,10 +1,11 @@
 """Language identification by cross-parsing.
 
-A suffix automaton of each language's sample text recognises every string that
-occurs in the sample. A text is cut greedily into the longest such strings; a
-letter that the sample lacks goes with the string after it. The language that
+A suffix automaton of each language's sample texts recognises every string that
+occurs in them. A text is cut greedily into the longest such strings; a
+symbol that the sample lacks goes with the string after it. The language that
 needs the fewest phrases for its length wins. Automata are stored as tables, so
-numpy walks many pieces of text through all languages at once.
+numpy walks many pieces of text through all languages at once. Their symbols
+are bytes of UTF-8, which keeps the tables small for scripts of many letters.
 """
 
 from __future__ import annotations
@@ -21,21 +22,23 @@ from tidemark.llm.quality import held_out
 from tidemark.llm.text import read
 
 UNKNOWN = "und"
-# Sample text of each language: at most so many characters in all, and from each of about so many documents.
-SAMPLE_CHARS = 12_000
-SAMPLE_DOCS = 40
+# Sample texts: whole documents of at most so many bytes for each language, and for all languages together.
+SAMPLE_BYTES = 40_000
+ALL_SAMPLE_BYTES = 400_000
+# About so many different texts of each language are looked at for its sample.
+SAMPLE_DOCS = 100
 # Texts are walked in pieces of this length at once.
 PIECE = 256
-BATCH_CHARS = 4_000_000
+BATCH_BYTES = 4_000_000
 
 
 def _letters(text: str) -> np.ndarray:
-    """Code points in lower case, with every run of other characters as one space."""
+    """UTF-8 of the letters in lower case, with every run of other characters as one space."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
     codes = np.where(_is_letter()[codes], codes, 32)
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 32) | (codes[:-1] != 32)
-    return codes[keep]
+    return np.frombuffer(codes[keep].astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
 
 
 @lru_cache(1)
@@ -78,13 +81,13 @@ class CrossParser:
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in samples]
         texts = [_letters(text) for _, text in samples]
-        known = np.unique(np.concatenate([*texts, np.array([32], np.uint32)]))
-        self.width = len(known) + 2  # and a letter that no sample has, and the end of a piece
-        self.symbol = np.full(0x10001, len(known), np.int64)
-        self.symbol[np.minimum(known, 0x10000)] = np.arange(len(known))
+        known = np.unique(np.concatenate([*texts, np.array([32], np.uint8)]))
+        self.width = len(known) + 2  # and a byte that no sample has, and the end of a piece
+        self.symbol = np.full(256, len(known), np.int64)
+        self.symbol[known] = np.arange(len(known))
         tables, self.starts, offset = [], [], 0
         for text in texts:
-            follow = suffix_automaton(self.symbol[np.minimum(text, 0x10000)].tolist())
+            follow = suffix_automaton(self.symbol[text].tolist())
             table = np.full((len(follow), self.width), -1, np.int64)
             for state, out in enumerate(follow):
                 for s, to in out.items():
@@ -108,7 +111,7 @@ class CrossParser:
         flat = np.full((pieces.sum(), PIECE), self.width - 1, np.int64)
         begin = np.concatenate([[0], np.cumsum(pieces)]) * PIECE
         for t, b in zip(texts, begin):
-            flat.reshape(-1)[b : b + len(t)] = self.symbol[np.minimum(t, 0x10000)]
+            flat.reshape(-1)[b : b + len(t)] = self.symbol[t]
         columns = np.ascontiguousarray(flat.T)
         owner = np.repeat(np.arange(len(texts)), pieces)
         follows = np.append(False, owner[1:] == owner[:-1])
@@ -152,9 +155,9 @@ def predict_language(text: Column, samples: dict[str, str]) -> Column:
         for texts in batches:
             out, part, size = [], [], 0
             for t in texts:
-                part.append(_letters(t) if t else np.empty(0, np.uint32))
+                part.append(_letters(t) if t else np.empty(0, np.uint8))
                 size += len(part[-1])
-                if size > BATCH_CHARS:
+                if size > BATCH_BYTES:
                     out += _best(part, known)
                     part, size = [], 0
             yield pd.DataFrame(out + _best(part, known), columns=["language", "score"])
@@ -177,26 +180,32 @@ def _best(texts: list[np.ndarray], known: tuple) -> list[tuple[str, float]]:
 
 
 def language_samples(docs: DataFrame) -> dict[str, str]:
-    """Some text of each language in ``docs`` (doc_id, text, lang), for bounded automata.
+    """Whole texts of each language in ``docs`` (text, lang), joined, for bounded automata.
 
-    Documents are chosen by a hash of id and text, about ``SAMPLE_DOCS`` a
-    language and never more than ten times as many in all, also where many rows
-    are equal.
+    Different texts are drawn by a hash, so copies count once, and taken in its
+    order as long as they fit into ``SAMPLE_BYTES`` (less if there are more than
+    ten languages). A language of longer texts only is learned from its shortest.
     """
-    docs = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
-    if not sizes:
-        return {}
-    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))])
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30) < F.element_at(shares, F.col("lang"))
-    each = SAMPLE_CHARS // SAMPLE_DOCS
-    middle = F.substr("text", F.greatest((F.length("text") - each) / 2, F.lit(1)).cast("int"), F.lit(each))
+    docs = docs.where("lang IS NOT NULL AND text != ''").select("lang", "text", F.octet_length("text").alias("bytes"))
+    languages = docs.agg(F.count_distinct("lang")).first()[0]
+    room = min(SAMPLE_BYTES, ALL_SAMPLE_BYTES // max(languages, 1))
+    place = F.xxhash64("text")
+    fitting = F.approx_count_distinct(F.when(F.col("bytes") <= room, place))
+    sizes = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(fitting.alias("n")).collect()}
+    shares = [F.lit(x) for lang, n in sizes.items() if n for x in (lang, min(1.0, SAMPLE_DOCS / n))]
     samples: dict[str, list[str]] = {}
-    parts = docs.where(drawn).select("lang", middle.alias("part"), F.xxhash64("doc_id", "text").alias("place"))
-    parts = parts.orderBy("place", "lang", "part").limit(10 * SAMPLE_DOCS * len(sizes))
-    for r in parts.collect():
-        samples.setdefault(r["lang"], []).append(r["part"])
-    return {lang: " ".join(parts)[:SAMPLE_CHARS] for lang, parts in samples.items()}
+    if shares:
+        drawn = F.pmod(place, F.lit(1 << 30)) / (1 << 30) < F.element_at(F.create_map(*shares), F.col("lang"))
+        texts = docs.where((F.col("bytes") <= room) & drawn).select("lang", "text", "bytes").distinct()
+        left = dict.fromkeys(sizes, room)
+        for r in texts.orderBy(place, "lang").collect():
+            if r["bytes"] <= left[r["lang"]]:
+                samples.setdefault(r["lang"], []).append(r["text"])
+                left[r["lang"]] -= r["bytes"]
+    if missing := sizes.keys() - samples.keys():
+        shortest = docs.where(F.col("lang").isin(*missing)).groupBy("lang").agg(F.min(F.struct("bytes", "text")).alias("t"))
+        samples |= {r["lang"]: [r["t"]["text"]] for r in shortest.collect()}
+    return {lang: " ".join(texts) for lang, texts in samples.items()}
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
