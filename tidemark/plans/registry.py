@@ -10,6 +10,7 @@ from tidemark.plans import (
     clusters,
     discovery,
     feed,
+    identity,
     layout,
     profiling,
     snapshots,
@@ -107,6 +108,7 @@ JOBS = {
     "feed_duplicate_persons": feed.feed_duplicate_persons,
     "feed_customer_matching": feed.feed_customer_matching,
     "feed_member_matching": feed.feed_member_matching,
+    "person_identity_index": identity.person_identity_index,
     # cluster status events
     "cluster_lifecycle_durations": clusters.cluster_lifecycle_durations,
     "clusters_left_waiting": clusters.clusters_left_waiting,
