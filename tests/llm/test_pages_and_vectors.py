@@ -1,5 +1,7 @@
 """WARC round trips, URL verdicts and vector search against brute force."""
 
+import base64
+import hashlib
 import math
 import random
 import re
@@ -28,6 +30,21 @@ def test_archives_return_every_payload_byte(spark, tmp_path):
     assert small.count() == 0 and warc.resolve_revisits(records.limit(0)).collect() == []
 
 
+def test_revisits_equal_a_search_of_all_payloads(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice([None, *range(150)]), rng.choice([None, b"", b"everywhere", b"everywhere", bytes([rng.randrange(60)])])) for _ in range(400)]
+    found = warc.resolve_revisits(spark.createDataFrame(rows, "id long, payload binary")).collect()
+    assert len(found) == len(rows)
+    latest = {}
+    for n, payload in rows:
+        latest[payload or b""] = max(latest.get(payload or b"", -1), -1 if n is None else n)
+    for r in found:
+        original = latest[bytes(r["payload"])]
+        refers_to = None if original in (-1, r["id"]) else original
+        assert (r["record_type"], r["refers_to"]) == ("response" if refers_to is None else "revisit", refers_to)
+        assert r["payload_digest"] == base64.b32encode(hashlib.sha1(r["payload"]).digest()).decode()
+
+
 def test_verdicts_equal_running_every_rule(spark):
     random.seed(1)
     hosts = ["example.org", "a.example.org", "notexample.org", "x.COM", "com", "b.com:80", "casino-x.net", "net", ""]

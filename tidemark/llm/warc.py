@@ -42,18 +42,21 @@ def resolve_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     largest id is the response and the others are revisits that refer to it.
     Smaller payloads are all responses. A NULL payload is an empty one. Rows
     that repeat both id and payload are one capture and share their type; rows
-    with a NULL id give way to any other.
+    with a NULL id give way to any other. Only ids and digests are brought
+    together by digest; payloads are joined by id, so that a page which is
+    everywhere doesn't fill a task.
     """
     records = records.withColumn("payload", F.coalesce("payload", F.lit(b""))).withColumn("_sha1", F.sha1("payload"))
-    headers = records.where(F.octet_length("payload") >= least_bytes).select("id", "_sha1")
+    headers = records.where(F.octet_length("payload") >= least_bytes).select("id", "_sha1").distinct()
     originals = headers.groupBy("_sha1").agg(F.max("id").alias("_original"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    revisit = F.col("_original").isNotNull() & ~F.col("id").eqNullSafe(F.col("_original")) & (F.octet_length("payload") >= least_bytes)
+    revisits = headers.join(originals, "_sha1").where(~F.col("id").eqNullSafe(F.col("_original")))
+    revisits = revisits.select(F.col("id").alias("_id"), F.col("_sha1").alias("_same"), "_original")
     return (
-        records.join(originals, "_sha1", "left")
+        records.join(revisits, F.col("id").eqNullSafe(F.col("_id")) & (F.col("_sha1") == F.col("_same")), "left")
         .withColumn("payload_digest", base32("_sha1"))
-        .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
-        .withColumn("refers_to", F.when(revisit, F.col("_original")))
-        .drop("_sha1", "_original", "_n")
+        .withColumn("record_type", F.when(F.col("_original").isNotNull(), "revisit").otherwise("response"))
+        .withColumn("refers_to", F.col("_original"))
+        .drop("_sha1", "_id", "_same", "_original")
     )
 
 
