@@ -22,14 +22,14 @@ def table_stream(
 ) -> DataFrame:
     """Read table ``name`` of folder ``root`` as a stream.
 
-    The table's files are ``<name>.parquet`` and later arrivals
-    ``<name>-<part>.parquet``; each new file is picked up once.
+    The table is ``<name>.parquet`` and later arrivals are
+    ``<name>-<part>.parquet``, each of them a file or a folder of files; each
+    new file is picked up once.
     """
-    pattern = "{" + f"{name}.parquet,{name}-*.parquet" + "}"
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
 
 
 def run_available(writer) -> None:
