@@ -27,3 +27,10 @@ def folder(spark, tmp_path):
 def test_daily_digest_counts_every_file_of_a_folder(spark, folder):
     (day,) = changes.daily_change_digest(spark, folder).collect()
     assert tuple(day)[:5] == (NOON.date(), "accounts", 3, 1, 1)
+
+
+def test_redeliveries_in_other_files_of_a_folder_are_dropped(spark, folder):
+    found = changes.dedup_redelivered_changes(spark, folder).select("event_id", "arrived_at")
+    assert spark_rows(found) == spark_rows(
+        spark.createDataFrame([(f"e{n}", NOON + dt.timedelta(hours=n, seconds=1)) for n in range(4)], found.schema)
+    )
