@@ -34,3 +34,8 @@ def test_redeliveries_in_other_files_of_a_folder_are_dropped(spark, folder):
     assert spark_rows(found) == spark_rows(
         spark.createDataFrame([(f"e{n}", NOON + dt.timedelta(hours=n, seconds=1)) for n in range(4)], found.schema)
     )
+
+
+def test_hourly_counts_cover_every_file_of_a_folder(spark, folder):
+    counts = changes.watermarked_change_counts(spark, folder).orderBy("window_start").collect()
+    assert [r["n_records"] for r in counts] == [1, 2, 1, 1]
