@@ -76,3 +76,14 @@ def test_small_tables(spark):
     assert sorted(operators.keys_and_dependencies(df), key=str) == brute_force(rows, df.columns)
     assert operators.keys_and_dependencies(df.limit(0)) == []
     assert sorted(operators.keys_and_dependencies(df.limit(1)), key=str) == brute_force(rows[:1], df.columns)
+
+
+def test_rows_move_once_for_many_sets(spark):
+    """Else what is moved grows with the number of column sets, which doubles with every column."""
+    rows = [(n, n // 2, n % 7, None if n % 10 else n) for n in range(3000)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    sets = [frozenset(s) for s in (("a", "b"), ("a", "c"), ("a", "b", "c"), ("a", "b", "c", "d"))]
+    plan = operators._stay(operators._groups(df, "a", sets, 3000), "a", sets, [["b"], ["c"], ["b", "c"], ["d"]], df.columns)
+    moved = [line for line in plan._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in line]
+    assert len(moved) == 2  # the rows, and the sums of each set
+    assert sorted(operators.keys_and_dependencies(df), key=str) == brute_force(rows, df.columns)

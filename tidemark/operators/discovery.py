@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations
+from math import comb
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import cut_lineage
+from tidemark.session import work_dir
 
 INTEGERS = {"tinyint", "smallint", "int", "bigint"}
+# Groups that a task counts at a time, so that they fit its memory.
+TASK_GROUPS = 1_000_000
+# Column sets that one pass over the rows may count, if they are of several sizes.
+PASS_SETS = 64
 
 
 def _owners(tables: Mapping[str, DataFrame], kinds: set[str], kind: str) -> tuple[list[str], DataFrame | None]:
@@ -66,29 +73,75 @@ def inclusions(tables: Mapping[str, DataFrame]) -> DataFrame:
     return result.withColumn("missing_share", share)
 
 
-def _measured(rows: DataFrame, tests: dict[frozenset, set[str]]) -> dict[tuple[frozenset, str], tuple[int, int]]:
-    """For sets of columns and a member each: the rows that stay if the others are to determine it, and the set's groups.
+def _groups(rows: DataFrame, by: str | None, sets: list[frozenset], total: int) -> DataFrame:
+    """Number of rows ``_n`` in each group of each of the ``sets``; other columns are NULL.
 
-    Grouping sets count the rows of every set at once. Of the groups that
-    differ only in the member the largest stays.
+    Rows are dealt out once by the column ``by``, which is in every set: the
+    groups of all sets are then counted where the rows are.
     """
     columns = rows.columns
-    sets = [sorted(s, key=columns.index) for s in tests]
-    place = {c: 1 << (len(columns) - 1 - n) for n, c in enumerate(columns)}
-    number = {sum(place[c] for c in columns if c not in s): s for s in map(frozenset, sets)}
-    groups = rows.groupingSets([[F.col(c) for c in s] for s in sets], *map(F.col, columns)).agg(
-        F.grouping_id().alias("_set"), F.count("*").alias("_n")
-    )
-    cases = []
-    for member in columns:
-        wanted = [n for n, s in number.items() if member in tests[s]]
-        if wanted:
-            others = [(F.lit(None).cast(rows.schema[c].dataType) if c == member else F.col(c)).alias(c) for c in columns]
-            cases.append(F.when(F.col("_set").isin(wanted), F.struct(F.lit(member).alias("_member"), *others)))
-    split = groups.select("_set", "_n", F.explode(F.array_compact(F.array(*cases))).alias("_case")).select("_set", "_n", "_case.*")
+    if by is not None:
+        least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(max(least, total * len(sets) // TASK_GROUPS), by)
+    rows = rows.select("*", F.explode(F.array(*map(F.lit, range(len(sets))))).alias("_set"))
+    inside = lambda c: F.when(F.col("_set").isin([n for n, s in enumerate(sets) if c in s]), F.col(c)).alias(c)
+    return rows.select("_set", *[c if c == by else inside(c) for c in columns]).groupBy("_set", *columns).agg(F.count("*").alias("_n"))
+
+
+def _stay(groups: DataFrame, by: str | None, sets: list[frozenset], members: list[list[str]], columns: list[str]) -> DataFrame:
+    """Per set and member: the rows that stay if the others are to determine it, and the set's groups.
+
+    Of the groups that differ only in the member the largest stays. The column
+    ``by`` is no member: groups that were dealt out by it needn't move again.
+    """
+    own = F.array(*[F.array(*[F.lit(columns.index(m)) for m in ms]) for ms in members])[F.col("_set")]
+    others = [c if c == by else F.when(F.col("_member") != n, F.col(c)).alias(c) for n, c in enumerate(columns)]
+    split = groups.select("*", F.explode(own).alias("_member")).select("_set", "_member", "_n", *others)
     largest = split.groupBy("_set", "_member", *columns).agg(F.max("_n").alias("_stay"), F.count("*").alias("_groups"))
-    sums = largest.groupBy("_set", "_member").agg(F.sum("_stay"), F.sum("_groups")).collect()
-    return {(number[r[0]], r[1]): (r[2], r[3]) for r in sums}
+    return largest.groupBy("_set", "_member").agg(F.sum("_stay").alias("stay"), F.sum("_groups").alias("groups")).select(
+        F.array(*[F.array(*map(F.lit, sorted(s))) for s in sets])[F.col("_set")].alias("chosen"),
+        F.array(*map(F.lit, columns))[F.col("_member")].alias("member"), "stay", "groups")
+
+
+def _measured(
+    rows: DataFrame, tests: dict[frozenset, set[str]], spread: dict[str, list], total: int
+) -> list[tuple[frozenset, str, int, int]]:
+    """``_stay`` of all ``tests``, small sets first.
+
+    ``spread`` has the columns by which rows can be dealt out, with their
+    frequent values. Rows with such a value would all go to one task, so their
+    groups are counted before they move, as are those of sets without such a column.
+    """
+    dealt = defaultdict(lambda: defaultdict(list))
+    for chosen, members in tests.items():
+        for member in sorted(members):
+            by = next((c for c in spread if c in chosen - {member}), member if member in spread else None)
+            dealt[by, by == member][chosen].append(member)
+    counts = []
+    for (by, alone), part in dealt.items():
+        sets, members = list(part), list(part.values())
+        if by is None:
+            groups = [(_groups(rows, None, sets, total), None)]
+        else:
+            frequent = reduce(Column.__or__, [F.col(by).eqNullSafe(F.lit(v)) for v in spread[by]], F.lit(False))
+            groups = [(_groups(rows.where(~frequent), by, sets, total), by)]
+            if spread[by]:
+                groups.append((_groups(rows.where(frequent), None, sets, total), None))
+            if alone:  # without the member, rows of its frequent and other values fall into the same groups
+                groups = [(reduce(DataFrame.union, [g for g, _ in groups]), None)]
+        counts += [_stay(g, at, sets, members, rows.columns) for g, at in groups]
+    sums = reduce(DataFrame.union, counts).groupBy("chosen", "member").agg(F.sum("stay"), F.sum("groups")).collect()
+    return sorted(((frozenset(r[0]), *r[1:]) for r in sums), key=lambda r: (len(r[0]), sorted(r[0]), r[1]))
+
+
+def _spread(rows: DataFrame, varied: list[str], total: int) -> dict[str, list]:
+    """Columns of ``varied`` whose frequent values, at most a hundred, cover less than a fifth of the rows."""
+    found = {}
+    for c in varied:
+        frequent = rows.groupBy(F.col(c).alias("value")).agg(F.count("*").alias("n")).where(F.col("n") * 100 > total).collect()
+        if sum(r["n"] for r in frequent) * 5 < total:
+            found[c] = [r["value"] for r in frequent]
+    return found
 
 
 def keys_and_dependencies(df: DataFrame, tolerance: str = "0.01") -> list[tuple[str, str, str | None, int, float]]:
@@ -96,34 +149,46 @@ def keys_and_dependencies(df: DataFrame, tolerance: str = "0.01") -> list[tuple[
 
     Returns ``(kind, determinant, dependent, exceptions, exception_share)``. A set
     qualifies if removing at most ``tolerance`` of the rows makes it hold; those
-    rows are its exceptions. The search goes from small sets to large ones, one
-    pass over the rows for each size, and leaves out sets that contain a
-    smaller one with the same property. Their number can double with every
-    column, so pass the columns that matter of a wide table.
+    rows are its exceptions. The search goes from small sets to large ones and
+    leaves out sets that contain a smaller one with the same property. A pass
+    over the rows takes several sizes if they have few sets, because moving the
+    rows costs more than counting some sets in vain. The number of sets can
+    double with every column, so pass the columns that matter of a wide table.
     """
-    rows = cut_lineage(df.distinct())
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "keys_and_dependencies")
+    df.distinct().write.parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path)
     total = rows.count()
     if not total:
         return []
     most = Fraction(tolerance) * total
     keys: dict[frozenset, int] = {frozenset(): total - 1} if total - 1 <= most else {}
     determined: dict[str, dict[frozenset, int]] = {c: {} for c in df.columns}
-    for size in range(1, len(df.columns) + 1):
+    spread: dict[str, list] = {}
+    size = 0
+    while size < len(df.columns):
         tests = {}
-        for chosen in map(frozenset, combinations(df.columns, size)):
-            members = {c for c in chosen if not any(d <= chosen - {c} for d in determined[c])}
-            if not any(k <= chosen for k in keys):
-                members = members or {min(chosen)}  # one member tells the set's groups
-            if members:
-                tests[chosen] = members
+        while size < len(df.columns) and (not tests or size > 1 and len(tests) + comb(len(df.columns), size + 1) <= PASS_SETS):
+            size += 1
+            for chosen in map(frozenset, combinations(df.columns, size)):
+                members = {c for c in chosen if not any(d <= chosen - {c} for d in determined[c])}
+                if not any(k <= chosen for k in keys):
+                    members = members or {min(chosen)}  # one member tells the set's groups
+                if members:
+                    tests[chosen] = members
+            if not tests:
+                break
         if not tests:
             break
-        for (chosen, member), (stay, groups) in _measured(rows, tests).items():
+        found = _measured(rows, tests, spread, total)
+        for chosen, member, stay, groups in found:
             if total - groups <= most and not any(k < chosen for k in keys):
                 keys[chosen] = total - groups
             others = chosen - {member}
             if total - stay <= most and not any(d <= others for d in determined[member]):
                 determined[member][others] = total - stay
+        if size == 1:  # columns with most values first
+            spread = _spread(rows, [m for _, m, _, groups in sorted(found, key=lambda r: -r[3]) if groups > 100], total)
     name = lambda s: ",".join(sorted(s))
     found = [("key", name(k), None, n, n / total) for k, n in keys.items()]
     return found + [("dependency", name(d), c, n, n / total) for c, sets in determined.items() for d, n in sets.items()]
