@@ -1,8 +1,9 @@
 """Inclusions, keys and dependencies against brute force."""
 
 import os
+import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -87,3 +88,37 @@ def test_rows_move_once_for_many_sets(spark):
     moved = [line for line in plan._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in line]
     assert len(moved) == 2  # the rows, and the sums of each set
     assert sorted(operators.keys_and_dependencies(df), key=str) == brute_force(rows, df.columns)
+
+
+def mixed_table(seed):
+    """``a`` follows from three narrow columns together, with a frequent value, missing ones and a few exceptions; ``b`` follows from ``a``."""
+    draw, rows = random.Random(seed), []
+    for place in product(range(11), repeat=3):
+        a = draw.choice([None, 0, 1]) if draw.random() < 0.15 else draw.randrange(2, 400)
+        for s in range(draw.randrange(1, 3)):
+            seen = a if draw.random() < 0.998 else 5
+            rows.append((*place, s, seen, None if seen is None else str(seen % 150)))
+    return rows
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_frequent_and_missing_values_equal_brute_force(spark, seed):
+    rows = mixed_table(seed)
+    df = spark.createDataFrame(rows + rows[:50], "x int, y int, z int, s int, a int, b string")
+    found = sorted(operators.keys_and_dependencies(df), key=str)
+    assert found == brute_force(rows, df.columns)
+    assert ("dependency", "x,y,z", "a") in [r[:3] for r in found]
+
+
+def test_sets_that_smaller_ones_rule_out_are_not_counted(spark, monkeypatch):
+    """Each counted set costs as much as the rows it is counted on, and most follow from smaller ones."""
+    rows = [(n // 3, n // 3 % 50, n // 3 % 5, n % 3, n * 7919 % 1000) for n in range(3000)]
+    df = spark.createDataFrame(rows, "id int, name int, kind int, part int, other int")
+    passes, measured, groups, still = [], operators._measured, operators._groups, []
+    monkeypatch.setattr(operators, "_measured", lambda rows, tests, *rest: passes.append(tests) or measured(rows, tests, *rest))
+    monkeypatch.setattr(operators, "_groups", lambda rows, by, *rest: still.append(by) or groups(rows, by, *rest))
+    assert sorted(operators.keys_and_dependencies(df), key=str) == brute_force(rows, df.columns)
+    # An id has one name and one kind, so adding them to a set with the id tells nothing new.
+    larger = [s for tests in passes for s in tests if len(s) > 2]
+    assert not [s for s in larger if {"id", "name", "kind"} <= s]
+    assert still.count(None) <= 1 + len(passes)  # one pass over rows that stay where they are

Leave out column sets that smaller ones rule out in keys_and_dependencies

Symptom: keys_and_dependencies read its rows about fifteen times and counted the groups of nearly every set of two or more columns.
Evidence: On ten times sf0.1 it read 32.0 million rows, shuffled 776 MB and took 5347 CPU seconds a GB; one task held 822 MB. Most sets counted could not qualify by the figures of sets with a column less.
Fix: Pairs are counted first, and larger sets only if the counts of smaller ones leave them a chance. Values, their frequent ones included, come from one pass for all columns, and rows with frequent values are counted in one pass for all sets.
Effect: at 1 GB of input CPU 4297 -> 1757 s, shuffle 8.13 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 5.24 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 940 -> 604 MB; at 6 GB of input CPU 18023 -> 8206 s, shuffle 47.88 -> 42.11 GB, spill 3.37 -> 3.37 GB, read 41.56 -> 33.02 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 2215 -> 1007 MB; with hot keys, at 1 GB of input CPU 3500 -> 1598 s, shuffle 10.37 -> 8.05 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 5.26 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 940 -> 604 MB.

@@ -73,17 +73,18 @@ def inclusions(tables: Mapping[str, DataFrame]) -> DataFrame:
     return result.withColumn("missing_share", share)
 
 
-def _groups(rows: DataFrame, by: str | None, sets: list[frozenset], total: int) -> DataFrame:
+def _groups(rows: DataFrame, by: str | None, sets: list[frozenset], total: int, counted: Column | None = None) -> DataFrame:
     """Number of rows ``_n`` in each group of each of the ``sets``; other columns are NULL.
 
     Rows are dealt out once by the column ``by``, which is in every set: the
-    groups of all sets are then counted where the rows are.
+    groups of all sets are then counted where the rows are. ``counted`` may list
+    the places of the sets that a row counts for, if not all.
     """
     columns = rows.columns
     if by is not None:
         least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = rows.repartition(max(least, total * len(sets) // TASK_GROUPS), by)
-    rows = rows.select("*", F.explode(F.array(*map(F.lit, range(len(sets))))).alias("_set"))
+    rows = rows.select("*", F.explode(F.array(*map(F.lit, range(len(sets)))) if counted is None else counted).alias("_set"))
     inside = lambda c: F.when(F.col("_set").isin([n for n, s in enumerate(sets) if c in s]), F.col(c)).alias(c)
     return rows.select("_set", *[c if c == by else inside(c) for c in columns]).groupBy("_set", *columns).agg(F.count("*").alias("_n"))
 
@@ -110,38 +111,67 @@ def _measured(
 
     ``spread`` has the columns by which rows can be dealt out, with their
     frequent values. Rows with such a value would all go to one task, so their
-    groups are counted before they move, as are those of sets without such a column.
+    groups are counted before they move, as are those of sets without such a
+    column: all of them in one pass over the rows.
     """
     dealt = defaultdict(lambda: defaultdict(list))
     for chosen, members in tests.items():
         for member in sorted(members):
             by = next((c for c in spread if c in chosen - {member}), member if member in spread else None)
             dealt[by, by == member][chosen].append(member)
-    counts = []
+    counts, still, still_members, counted = [], [], [], []
     for (by, alone), part in dealt.items():
         sets, members = list(part), list(part.values())
-        if by is None:
-            groups = [(_groups(rows, None, sets, total), None)]
-        else:
-            frequent = reduce(Column.__or__, [F.col(by).eqNullSafe(F.lit(v)) for v in spread[by]], F.lit(False))
-            groups = [(_groups(rows.where(~frequent), by, sets, total), by)]
-            if spread[by]:
-                groups.append((_groups(rows.where(frequent), None, sets, total), None))
-            if alone:  # without the member, rows of its frequent and other values fall into the same groups
-                groups = [(reduce(DataFrame.union, [g for g, _ in groups]), None)]
-        counts += [_stay(g, at, sets, members, rows.columns) for g, at in groups]
+        frequent = reduce(Column.__or__, [F.col(by).eqNullSafe(F.lit(v)) for v in spread[by]], F.lit(False)) if by else F.lit(True)
+        groups = _groups(rows.where(~frequent), by, sets, total) if by else None
+        if alone:  # without the member, rows of its frequent and other values fall into the same groups
+            groups = groups.union(_groups(rows.where(frequent), None, sets, total)) if spread[by] else groups
+            counts.append(_stay(groups, None, sets, members, rows.columns))
+            continue
+        if by:
+            counts.append(_stay(groups, by, sets, members, rows.columns))
+        if not by or spread[by]:
+            places = F.array(*map(F.lit, range(len(still), len(still) + len(sets))))
+            counted.append(F.when(frequent, places).otherwise(F.array().cast("array<int>")))
+            still, still_members = still + sets, still_members + members
+    if still:
+        groups = _groups(rows, None, still, total, F.concat(*counted))
+        counts.append(_stay(groups, None, still, still_members, rows.columns))
     sums = reduce(DataFrame.union, counts).groupBy("chosen", "member").agg(F.sum("stay"), F.sum("groups")).collect()
     return sorted(((frozenset(r[0]), *r[1:]) for r in sums), key=lambda r: (len(r[0]), sorted(r[0]), r[1]))
 
 
-def _spread(rows: DataFrame, varied: list[str], total: int) -> dict[str, list]:
-    """Columns of ``varied`` whose frequent values, at most a hundred, cover less than a fifth of the rows."""
-    found = {}
-    for c in varied:
-        frequent = rows.groupBy(F.col(c).alias("value")).agg(F.count("*").alias("n")).where(F.col("n") * 100 > total).collect()
-        if sum(r["n"] for r in frequent) * 5 < total:
-            found[c] = [r["value"] for r in frequent]
-    return found
+def _single(rows: DataFrame, total: int) -> dict[str, tuple[int, int, list]]:
+    """Per column: the number of its values, the rows of the most frequent, and all values that more than 1% of the rows have."""
+    sets = [frozenset({c}) for c in rows.columns]
+    frequent = F.collect_list(F.when(F.col("_n") * 100 > total, F.struct("_n", *rows.columns)))
+    values = _groups(rows, None, sets, total).groupBy("_set").agg(F.count("*"), F.max("_n"), frequent).collect()
+    return {rows.columns[n]: (groups, largest, [(r["_n"], r[rows.columns[n]]) for r in often]) for n, groups, largest, often in values}
+
+
+def _bound(chosen: frozenset, groups: dict, exceptions: dict, total: int) -> None:
+    """Add the least and most ``groups`` of a set, and ``exceptions`` if its others are to determine a member.
+
+    They follow from what is known of the sets with a column less:
+
+    - What determines a column goes on to do so with more columns, and a set
+      that is nearly a key determines every other column nearly as well.
+    - If ``x`` is nearly determined by a set, adding ``x`` hardly helps the set
+      to determine others: it spares no more exceptions than ``x`` has itself.
+    - A column adds at most one group for each of its exceptions.
+    """
+    for c in chosen:
+        less = [(chosen - {c, x}, x) for x in chosen - {c}]
+        least = max(exceptions[s, c][0] - exceptions[s, x][1] for s, x in less)
+        exceptions[chosen - {c}, c] = least, min(min(exceptions[s, c][1], total - groups[s][0]) for s, _ in less)
+    rests = [(chosen - {c}, c) for c in chosen]
+    groups[chosen] = (
+        max(groups[s][0] for s, _ in rests),
+        min(min(groups[s][1] * groups[frozenset({c})][1], groups[s][1] + exceptions[s, c][1]) for s, c in rests),
+    )
+    for s, c in rests:
+        least, most = exceptions[s, c]
+        exceptions[s, c] = max(least, groups[chosen][0] - groups[s][1]), most
 
 
 def keys_and_dependencies(df: DataFrame, tolerance: str = "0.01") -> list[tuple[str, str, str | None, int, float]]:
@@ -150,9 +180,11 @@ def keys_and_dependencies(df: DataFrame, tolerance: str = "0.01") -> list[tuple[
     Returns ``(kind, determinant, dependent, exceptions, exception_share)``. A set
     qualifies if removing at most ``tolerance`` of the rows makes it hold; those
     rows are its exceptions. The search goes from small sets to large ones and
-    leaves out sets that contain a smaller one with the same property. A pass
-    over the rows takes several sizes if they have few sets, because moving the
-    rows costs more than counting some sets in vain. The number of sets can
+    leaves out sets that contain a smaller one with the same property, or that
+    can't qualify by the figures of smaller ones. Pairs have a pass over the rows
+    of their own, as they rule out most larger sets. Later passes take several
+    sizes if they have few sets, because moving the rows costs more than
+    counting some sets in vain. The number of sets can
     double with every column, so pass the columns that matter of a wide table.
     """
     spark, path = df.sparkSession, work_dir(df.sparkSession, "keys_and_dependencies")
@@ -162,33 +194,39 @@ def keys_and_dependencies(df: DataFrame, tolerance: str = "0.01") -> list[tuple[
     if not total:
         return []
     most = Fraction(tolerance) * total
-    keys: dict[frozenset, int] = {frozenset(): total - 1} if total - 1 <= most else {}
-    determined: dict[str, dict[frozenset, int]] = {c: {} for c in df.columns}
-    spread: dict[str, list] = {}
-    size = 0
+    single = _single(rows, total)
+    # Columns by which rows can be dealt out, those with most values first.
+    varied = sorted((c for c in single if single[c][0] > 100), key=lambda c: -single[c][0])
+    spread = {c: [v for _, v in single[c][2]] for c in varied if sum(n for n, _ in single[c][2]) * 5 < total}
+    # What is known of each set: the least and the most that its figures can be.
+    groups = {frozenset(): (1, 1)} | {frozenset({c}): (n, n) for c, (n, _, _) in single.items()}
+    exceptions = {(frozenset(), c): (total - n, total - n) for c, (_, n, _) in single.items()}
+    keys = {s: total - n for s, (n, _) in groups.items() if total - n <= most}
+    if total - 1 <= most:
+        keys = {frozenset(): total - 1}
+    determined = {c: {frozenset(): n} if n <= most else {} for (_, c), (n, _) in exceptions.items()}
+    size = 1
     while size < len(df.columns):
-        tests = {}
-        while size < len(df.columns) and (not tests or size > 1 and len(tests) + comb(len(df.columns), size + 1) <= PASS_SETS):
+        tests: dict[frozenset, set[str]] = {}
+        while size < len(df.columns) and (not tests or size > 2 and len(tests) + comb(len(df.columns), size + 1) <= PASS_SETS):
             size += 1
             for chosen in map(frozenset, combinations(df.columns, size)):
-                members = {c for c in chosen if not any(d <= chosen - {c} for d in determined[c])}
-                if not any(k <= chosen for k in keys):
+                _bound(chosen, groups, exceptions, total)
+                members = {c for c in chosen if exceptions[chosen - {c}, c][0] <= most < exceptions[chosen - {c}, c][1]}
+                if total - groups[chosen][1] <= most and not any(k <= chosen for k in keys):
                     members = members or {min(chosen)}  # one member tells the set's groups
                 if members:
                     tests[chosen] = members
-            if not tests:
-                break
         if not tests:
             break
-        found = _measured(rows, tests, spread, total)
-        for chosen, member, stay, groups in found:
-            if total - groups <= most and not any(k < chosen for k in keys):
-                keys[chosen] = total - groups
+        for chosen, member, stay, n in _measured(rows, tests, spread, total):
+            groups[chosen] = n, n
+            if total - n <= most and not any(k < chosen for k in keys):
+                keys[chosen] = total - n
             others = chosen - {member}
+            exceptions[others, member] = total - stay, total - stay
             if total - stay <= most and not any(d <= others for d in determined[member]):
                 determined[member][others] = total - stay
-        if size == 1:  # columns with most values first
-            spread = _spread(rows, [m for _, m, _, groups in sorted(found, key=lambda r: -r[3]) if groups > 100], total)
     name = lambda s: ",".join(sorted(s))
     found = [("key", name(k), None, n, n / total) for k, n in keys.items()]
     return found + [("dependency", name(d), c, n, n / total) for c, sets in determined.items() for d, n in sets.items()]
