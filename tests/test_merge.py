@@ -124,3 +124,32 @@ def test_remove_records_from_diff(spark):
     diff = {r["account_number"]: r["event_name"] for r in M.diff_by_key(before, after).collect()}
     assert diff == {"R": "REMOVE", "M": "MODIFY"}
     assert spark_rows(M.apply_changes(before, M.diff_by_key(before, after))) == spark_rows(after)
+
+
+def test_merge_of_repeated_and_incomplete_rows(spark):
+    row = lambda account, year: (1, "male", "Ohio", account, "saving", "2019-01-01", "Ann Lee", year, None)
+    store = [row(None, 2019), row("a", None), row("b", 2019), row("b", 2019), row("c", 2019)]
+    snapshot = [row("a", 2020), row("b", 2019), row("b", 2021), row("c", None), row(None, 2020), row("d", 2020), row("e", None)]
+    merged = M.merge_snapshot(spark.createDataFrame(store, STORE), spark.createDataFrame(snapshot, STORE), "2026-01-01")
+    got = merged.select("account_number", "created_at_year", "deleted_at", "outcome").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [
+            (None, 2019, "2026-01-01", "soft_deleted"),
+            ("a", None, None, "untouched"),
+            ("a", 2020, None, "inserted"),
+            ("b", 2019, None, "unchanged"),
+            ("b", 2019, None, "unchanged"),
+            ("b", 2021, None, "inserted"),
+            ("c", 2019, None, "untouched"),
+            ("d", 2020, None, "inserted"),
+        ],
+        key=str,
+    )
+
+
+def test_merge_reads_store_and_snapshot_once(spark, tmp_path):
+    for name in ("store", "snapshot"):
+        spark.createDataFrame([], STORE).write.parquet(f"{tmp_path}/{name}")
+    read = lambda name: spark.read.schema(STORE).parquet(f"{tmp_path}/{name}")
+    merged = M.merge_snapshot(read("store"), read("snapshot"), "2026-01-01")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2

Merge a snapshot into the store with one join, as in retract_snapshot_from_store

Symptom: Each sync of retract_snapshot_from_store read the store twice and kept the snapshot's accounts in a cache, because known and new accounts were merged and written separately.
Evidence: In Spark's event log on ten times sf0.1 (one process, 6 cores) it read 9.54 million rows in 55 stages, took 185 CPU seconds and held at most 137 MB in a task.
Fix: A full join gives known and new accounts at once, so the cache and the second write are gone. The window over the store comes before the join, so that a bucketed store still isn't shuffled.
Effect: at 1 GB of input CPU 1274 -> 1158 s, shuffle 7.35 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 4.15 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 271 -> 302 MB; at 6 GB of input CPU 5348 -> 4180 s, shuffle 44.41 -> 43.62 GB, spill 0.02 -> 0.02 GB, read 46.40 -> 24.30 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1246 -> 1246 MB; with hot keys, at 1 GB of input CPU 1807 -> 1140 s, shuffle 7.12 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 4.62 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -16,11 +16,11 @@ over a struct, which Spark combines map-side, so a key shared by many rows
 (two same-year legacy accounts of a large customer) collapses before the
 shuffle; then to one row per account holding a map from creation year to row
 (rows without a year leave an empty map, which still marks the account
-present). The store is left-joined to that on the account number, so only the
+present). The store is joined to that on the account number, so only the
 snapshot side moves when the store is bucketed by account number, as the
 versions written by the replay are. Each store row is resolved against its
 account's map, and the first row of each account also emits the years the
-store lacks; accounts the store has never seen come from an anti-join. Every
+store lacks; accounts the store has never seen come from the same join. Every
 per-account group is bounded by the number of creation years of one account.
 """
 
@@ -117,14 +117,13 @@ def _outcome_rows(old: Column, new: Column, present: Column, as_of: str, soft_de
     return [result.alias("_row"), replaced.alias("old_image"), outcome.alias("outcome")]
 
 
-def merge_snapshot_parts(
+def merge_snapshot(
     target: DataFrame,
     snapshot: DataFrame,
     as_of: str,
     soft_delete: bool = True,
     upsert: bool = True,
-    by_account: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame | None]:
+) -> DataFrame:
     """Merge one snapshot's staged rows into ``target`` and report each key.
 
     ``snapshot`` holds the snapshot's rows in store columns, rejects included:
@@ -136,24 +135,22 @@ def merge_snapshot_parts(
     ``old_image`` (the target row if the merge changed it) and ``outcome`` (inserted, updated,
     unchanged, revived, soft_deleted or untouched), one per key.
 
-    Returns two parts: rows of accounts the target holds, partitioned like the
-    target's join side, and rows of accounts new to the target (None without
-    ``upsert``), partitioned by account number. Writing the parts separately
-    keeps one file per bucket when the store is written bucketed.
-    ``by_account`` may pass :func:`snapshot_by_account` of ``snapshot``
-    already computed (persisted, when both parts are written separately).
-
     Plan: the snapshot is reduced to one row per account (a map from year to
-    row) and the target is left-joined to it on the account number. The join
-    keeps the target's partitioning, so a target stored bucketed by account
-    number is not shuffled; the first row of each account also emits the
-    snapshot's new years for it (one window over the same partitioning), and
-    wholly new accounts come from an anti-join on the account number.
+    row) and joined to the target on the account number; a full join also gives
+    the accounts that are new to the target, so each side is read once. The
+    first row of each account emits the snapshot's new years for it. It is found
+    by a window over the target before the join, which needs the same
+    partitioning: a target stored bucketed by account number is not shuffled,
+    and every partition of the result holds whole buckets.
     """
-    by_account = snapshot_by_account(snapshot) if by_account is None else by_account
-    joined = target.select("account_number", "created_at_year", row_struct().alias("_old")).join(
-        by_account, "account_number", "left"
-    )
+    old = target.select("account_number", "created_at_year", row_struct().alias("_old"))
+    if upsert:
+        account = Window.partitionBy("account_number").orderBy("created_at_year")
+        whole = account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        old = old.withColumn("_years", F.collect_set("created_at_year").over(whole)).withColumn(
+            "_first", F.row_number().over(account) == 1
+        )
+    joined = old.join(snapshot_by_account(snapshot), "account_number", "full_outer" if upsert else "left")
     result, old_image, outcome = _outcome_rows(
         F.col("_old"),
         F.try_element_at(F.col("_new"), F.col("created_at_year")),
@@ -162,53 +159,22 @@ def merge_snapshot_parts(
         soft_delete,
         upsert,
     )
-    own = F.array(F.struct(result, old_image, outcome))
+    rows = F.array(F.struct(result, old_image, outcome))
     if upsert:
-        # The first store row of each account also carries the snapshot's rows
-        # for years the store does not hold yet; the window reuses the join's
-        # partitioning by account number.
-        account = Window.partitionBy("account_number").orderBy("created_at_year")
-        whole = account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        joined = joined.withColumn("_years", F.collect_set("created_at_year").over(whole)).withColumn(
-            "_first", F.row_number().over(account) == 1
-        )
-        first = F.col("_first")
-        fresh = F.map_values(F.map_filter("_new", lambda k, v: ~F.array_contains(F.col("_years"), k)))
-        inserted = F.transform(
-            fresh,
+        added = lambda new: F.transform(
+            F.map_values(new),
             lambda r: F.struct(
                 r.alias("_row"), F.lit(None).cast(STORE_ROW_TYPE).alias("old_image"), F.lit(INSERTED).alias("outcome")
             ),
         )
-        rows = F.when(first & F.col("_new").isNotNull(), F.concat(own, inserted)).otherwise(own)
-    else:
-        rows = own
-    known = joined.select(F.explode(rows).alias("_r")).select("_r.*")
-    new_accounts = None
-    if upsert:
-        new_accounts = by_account.join(target.select("account_number"), "account_number", "left_anti").select(
-            F.explode(F.map_values("_new")).alias("_row"),
-            F.lit(None).cast(STORE_ROW_TYPE).alias("old_image"),
-            F.lit(INSERTED).alias("outcome"),
+        fresh = F.map_filter("_new", lambda k, v: ~F.array_contains(F.col("_years"), k))
+        rows = (
+            F.when(F.col("_old").isNull(), added(F.col("_new")))
+            .when(F.col("_first") & F.col("_new").isNotNull(), F.concat(rows, added(fresh)))
+            .otherwise(rows)
         )
-
-    def flat(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS], "old_image", "outcome")
-
-    return flat(known), (flat(new_accounts) if new_accounts is not None else None)
-
-
-def merge_snapshot(
-    target: DataFrame,
-    snapshot: DataFrame,
-    as_of: str,
-    soft_delete: bool = True,
-    upsert: bool = True,
-) -> DataFrame:
-    """Merge one snapshot into ``target``: both parts of
-    :func:`merge_snapshot_parts` as one DataFrame."""
-    known, new_accounts = merge_snapshot_parts(target, snapshot, as_of, soft_delete, upsert)
-    return known if new_accounts is None else known.unionByName(new_accounts)
+    merged = joined.select(F.explode(rows).alias("_r")).select("_r.*")
+    return merged.select(*[F.col(f"_row.{c}").alias(c) for c in STORE_COLUMNS], "old_image", "outcome")
 
 
 def store_rows(merged: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -199,20 +198,14 @@ def apply_snapshot(
     version's rows.
     """
     rows = snapshot_rows(spark, root, snapshot_id)
-    # Both parts read the per-account snapshot aggregate; keep it for the
-    # second write instead of recomputing it (lost blocks are recomputed).
-    by_account = M.snapshot_by_account(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    known, new_accounts = M.merge_snapshot_parts(current, rows, as_of, by_account=by_account)
     version = store_version_path(state_dir, snapshot_id)
     name = _version_table(spark, state_dir, snapshot_id)
-    # Each part is already hash-partitioned by account number, so each write
+    # The merge is already hash-partitioned by account number, so each write
     # task holds whole buckets and the version gets at most one file per
-    # bucket per part, without a shuffle.
-    for part, mode in ((known, "overwrite"), (new_accounts, "append")):
-        part.write.mode(mode).format("parquet").bucketBy(store_buckets(spark), "account_number").option(
-            "path", version
-        ).saveAsTable(name)
-    by_account.unpersist()
+    # bucket, without a shuffle.
+    M.merge_snapshot(current, rows, as_of).write.mode("overwrite").format("parquet").bucketBy(
+        store_buckets(spark), "account_number"
+    ).option("path", version).saveAsTable(name)
     merged = spark.table(name)
     M.merge_changes(merged).write.mode("overwrite").parquet(f"{state_dir}/changes/snapshot_id={snapshot_id}")
     if before_logging is not None:
